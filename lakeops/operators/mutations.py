@@ -8,9 +8,12 @@ a table while reading it. These operators use a staged rewrite instead:
   properties. On a partitioned table only the affected partitions are read and
   rewritten (dynamic partition overwrite), and partitions left empty are
   dropped. The staging data is removed only after the overwrite succeeded.
-* new schema (rename or retype a column): a new table is saved with the same
-  partitioning and properties, the old one is renamed to a backup, the new one
-  takes its name, and the backup is dropped.
+* new schema (rename or retype a column): the new rows are staged first, then
+  the table is dropped and recreated under its name from the staged rows with
+  the same partitioning and properties. If recreating fails, the staged rows
+  are kept and their folder is named in the error. (Renaming a partitioned
+  table keeps its partition entries pointing at the old folder, so a
+  rename-based swap is not used.)
 
 Neither path is atomic or safe under concurrent writers.
 """
@@ -24,7 +27,7 @@ from pyspark.sql import functions as F
 
 from lakeops.functions.dims import sized_broadcast
 from lakeops.operators.tables import _with_overwrite_mode, partition_clause, sql_literal
-from lakeops.session import new_work_dir, quote_ident, unique_name
+from lakeops.session import new_work_dir, quote_ident
 
 
 def _partition_columns(spark: SparkSession, name: str) -> list[str]:
@@ -157,24 +160,18 @@ def _replace_with_schema_change(spark: SparkSession, name: str, new_rows: DataFr
         raise ValueError(f"{name} is external; rewriting it would move its location")
     part_cols = _partition_columns(spark, name)
     props = _table_properties(spark, name)
-    db = info.namespace[0] if info.namespace else spark.catalog.currentDatabase()
     staged, path = _stage(new_rows, "staging")
-    tmp = f"{db}.{unique_name('swap')}"
-    writer = staged.write.format("parquet")
-    if part_cols:
-        writer = writer.partitionBy(*part_cols)
-    writer.saveAsTable(tmp)
-    if props:
-        assigns = ", ".join(f"{sql_literal(k)} = {sql_literal(v)}" for k, v in props.items())
-        spark.sql(f"ALTER TABLE {quote_ident(tmp)} SET TBLPROPERTIES ({assigns})")
-    backup = f"{db}.{unique_name('backup')}"
-    spark.sql(f"ALTER TABLE {quote_ident(name)} RENAME TO {quote_ident(backup)}")
+    spark.sql(f"DROP TABLE {quote_ident(name)}")
     try:
-        spark.sql(f"ALTER TABLE {quote_ident(tmp)} RENAME TO {quote_ident(name)}")
-    except Exception:
-        spark.sql(f"ALTER TABLE {quote_ident(backup)} RENAME TO {quote_ident(name)}")
-        raise
-    spark.sql(f"DROP TABLE {quote_ident(backup)}")
+        writer = staged.write.format("parquet")
+        if part_cols:
+            writer = writer.partitionBy(*part_cols)
+        writer.saveAsTable(name)
+        if props:
+            assigns = ", ".join(f"{sql_literal(k)} = {sql_literal(v)}" for k, v in props.items())
+            spark.sql(f"ALTER TABLE {quote_ident(name)} SET TBLPROPERTIES ({assigns})")
+    except Exception as exc:
+        raise RuntimeError(f"recreating {name} failed; its rows are kept in {path}") from exc
     _remove_folder(spark, path)
 
 

@@ -5,7 +5,8 @@ task. This numbering instead range-partitions on the sort key, sorts within
 partitions, tags each row with ``monotonically_increasing_id`` (partition index
 in the high bits, position in the low bits), counts rows per partition (a tiny
 aggregate) and adds each partition's running offset through a broadcast join.
-Both sides reuse one range exchange, so the data is shuffled once.
+The tagged rows are checkpointed once, so the counts and the rows come from the
+same partitioning, and the data is shuffled once.
 """
 
 from __future__ import annotations
@@ -15,6 +16,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lakeops.session import work_root
+
 _POS_BITS = 33
 
 
@@ -28,6 +31,10 @@ def with_ordinal(df: DataFrame, order_by: Sequence[Column], name: str = "ordinal
         .withColumn("_part", F.shiftright("_mid", _POS_BITS))
         .withColumn("_pos", F.col("_mid").bitwiseAND((1 << _POS_BITS) - 1))
     )
+    # Materialize once (to the shared checkpoint folder): the per-partition
+    # counts and the rows must come from the very same partitioning.
+    work_root(df.sparkSession)
+    tagged = tagged.checkpoint(eager=True)
     counts = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     # One row per partition: a single-task running sum is the right plan here.
     offsets = counts.select(

@@ -20,7 +20,7 @@ from lakeops.operators import access, arrivals, calendars, checks, paths, relati
 from lakeops.operators import archives as code
 from lakeops.session import new_work_dir, read_table, scratch_database
 from lakeops.sources import archives as zips
-from lakeops.sources.files import read_csv, write_csv_report
+from lakeops.sources import files
 
 YEAR_2024 = (dt.date(2024, 1, 1), dt.date(2024, 12, 31))
 
@@ -161,7 +161,7 @@ def check_report_publish(spark: SparkSession, folder: str, run_ts: dt.datetime =
     for label, df in reports.items():
         table = f"{db}.{label.lower().replace(' ', '_')}"
         df.write.format("parquet").saveAsTable(table)
-        write_csv_report(spark.table(table), out_dir, label, run_ts)
+        files.write_csv_report(spark.table(table), out_dir, label, run_ts)
     return spark.table(f"{db}.check_summary")
 
 
@@ -258,8 +258,8 @@ def mail_arrival_check(spark: SparkSession, folder: str, as_of: dt.datetime = dt
     """One day's arrival report, also written as header CSV named from the label
     and run time; returns the report read back from the CSV folder."""
     report = arrivals.arrival_check(_t(spark, folder, "mail_messages"), _t(spark, folder, "expected_subjects"), as_of, day)
-    out = write_csv_report(report, new_work_dir(spark, "arrival_reports"), label, as_of)
-    return read_csv(spark, out, ARRIVAL_REPORT_SCHEMA)
+    out = files.write_csv_report(report, new_work_dir(spark, "arrival_reports"), label, as_of)
+    return files.read_csv(spark, out, ARRIVAL_REPORT_SCHEMA)
 
 
 def daily_ops_entry(spark: SparkSession, folder: str, n: int = 5, year: int = 2024) -> DataFrame:
