@@ -175,3 +175,55 @@ def validate_messages(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def days_in_year(spark: SparkSession, year: int) -> DataFrame:
     return date_range(spark, dt.date(year, 1, 1), dt.date(year, 12, 31))
+
+
+# Reply and forward markers stripped from the start of a subject, in any case.
+_REPLY_PREFIX = r"^(?i)(\s*(re|fw|fwd)\s*:\s*)+"
+# A trailing date such as ' - 2024-01-01' or ' 2024/01/01'.
+_TRAILING_DATE = r"[\s\-_:]*\d{4}[-/.]\d{2}[-/.]\d{2}\s*$"
+
+
+def subject_stem(subject) -> F.Column:
+    """A subject reduced to its recurring part: reply/forward prefixes and a
+    trailing date removed, digits runs collapsed, white space squeezed, lower case."""
+    s = F.regexp_replace(subject, _REPLY_PREFIX, "")
+    s = F.regexp_replace(s, _TRAILING_DATE, "")
+    s = F.regexp_replace(s, r"\s+", " ")
+    return F.lower(F.trim(s))
+
+
+def subject_pattern_discovery(messages: DataFrame, expected: DataFrame, min_days: int = 20, min_share: float = 0.0) -> DataFrame:
+    """Suggest expected-subject patterns from recurring mail no expectation covers.
+
+    Messages matched by an expectation of their mailbox are set aside (broadcast
+    theta join, as in the arrival check); the rest are grouped by mailbox and
+    subject stem. A stem seen on at least ``min_days`` distinct days (and on at
+    least ``min_share`` of the mailbox's mail days) is suggested, with its day
+    count, message count, first and last time and one sample subject.
+    Columns: mailbox, suggested_pattern, days_seen, share_of_days, messages,
+    first_seen, last_seen, sample_subject.
+    """
+    msgs = messages.where(F.col("subject").isNotNull() & F.col("received_at").isNotNull()).dropDuplicates(["message_id"])
+    exp = sized_broadcast(expected.select(F.col("mailbox").alias("_exp_mailbox"), "pattern"))
+    covered = msgs.join(
+        exp, (F.col("mailbox") == F.col("_exp_mailbox")) & contains_ci(F.col("subject"), F.col("pattern")), "left_semi"
+    )
+    uncovered = msgs.join(covered.select("message_id"), "message_id", "left_anti")
+    stems = uncovered.withColumn("stem", subject_stem(F.col("subject"))).where(F.length("stem") >= 3)
+    mail_days = msgs.groupBy("mailbox").agg(F.count_distinct(F.to_date("received_at")).alias("_mail_days"))
+    per_stem = stems.groupBy("mailbox", "stem").agg(
+        F.count_distinct(F.to_date("received_at")).alias("days_seen"),
+        F.count(F.lit(1)).alias("messages"),
+        F.min("received_at").alias("first_seen"),
+        F.max("received_at").alias("last_seen"),
+        F.min("subject").alias("sample_subject"),
+    )
+    return (
+        per_stem.join(mail_days, "mailbox")
+        .withColumn("share_of_days", F.col("days_seen") / F.col("_mail_days"))
+        .where((F.col("days_seen") >= min_days) & (F.col("share_of_days") >= min_share))
+        .select(
+            "mailbox", F.col("stem").alias("suggested_pattern"), "days_seen", "share_of_days", "messages",
+            "first_seen", "last_seen", "sample_subject",
+        )
+    )

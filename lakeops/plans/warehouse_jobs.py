@@ -397,3 +397,28 @@ def preview_top_n(spark: SparkSession, folder: str, n: int = 100) -> DataFrame:
     """The newest n messages with their rank."""
     order = [F.col("received_at").desc_nulls_last(), F.col("message_id").desc()]
     return relational.preview(_t(spark, folder, "mail_messages"), n, order, rank_col="rank")
+
+
+# ---------------------------------------------------------------- insights
+
+def subject_pattern_discovery(spark: SparkSession, folder: str, min_days: int = 20) -> DataFrame:
+    """Recurring daily subjects that no expectation covers yet."""
+    return arrivals.subject_pattern_discovery(
+        _t(spark, folder, "mail_messages"), _t(spark, folder, "expected_subjects"), min_days
+    )
+
+
+def denied_event_model(spark: SparkSession, folder: str, cutoff: dt.datetime = dt.datetime(2024, 10, 1)) -> DataFrame:
+    """Train on events before the cut-off, score the events after it, and record
+    the area under the ROC curve; returns event_id and p_denied per scored event."""
+    from lakeops.operators import model
+
+    feats = model.denied_features(
+        _t(spark, folder, "file_events"), _t(spark, folder, "teams"), _t(spark, folder, "path_inventory")
+    )
+    scored, auc = model.train_and_score(feats, cutoff)
+    db = scratch_database(spark, "denied_model")
+    scored.write.format("parquet").saveAsTable(f"{db}.scores")
+    spark.createDataFrame([(cutoff, auc)], "cutoff timestamp_ntz, auc double").write.format("parquet").saveAsTable(f"{db}.metrics")
+    print(f"denied_event_model: area under ROC = {auc}")
+    return spark.table(f"{db}.scores").select("event_id", "p_denied")
