@@ -5,13 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_EPOCH = F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'")
+def _epoch() -> Column:
+    return F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'")
 
 
 def ntz_micros(col: Column) -> Column:
     """Microseconds since 1970-01-01 00:00 of a zone-less timestamp, independent of
     the session time zone."""
-    return F.timestamp_diff("MICROSECOND", _EPOCH, col.cast("timestamp_ntz"))
+    return F.timestamp_diff("MICROSECOND", _epoch(), col.cast("timestamp_ntz"))
 
 
 def ntz_lit(value) -> Column:
@@ -32,7 +33,7 @@ def ntz_from_micros(micros: Column) -> Column:
     """The zone-less timestamp at ``micros`` microseconds after 1970-01-01 00:00."""
     days = F.floor(micros / F.lit(_DAY_MICROS)).cast("int")
     rest = (micros - days.cast("long") * F.lit(_DAY_MICROS)) / F.lit(1_000_000)
-    return _EPOCH + F.make_dt_interval(days, F.lit(0), F.lit(0), rest.cast("decimal(18,6)"))
+    return _epoch() + F.make_dt_interval(days, F.lit(0), F.lit(0), rest.cast("decimal(18,6)"))
 
 
 def ntz_from_event_time(col: Column) -> Column:

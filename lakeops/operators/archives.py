@@ -13,6 +13,7 @@ from __future__ import annotations
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from lakeops.functions.paths import base_name
 from lakeops.functions.text import clean_code_text
@@ -99,7 +100,7 @@ def _first_text_element(blob: bytes):
     return None
 
 
-@F.pandas_udf("struct<tag:string,sample:string>")
+@F.pandas_udf(T.StructType([T.StructField("tag", T.StringType()), T.StructField("sample", T.StringType())]))
 def _xml_probe(content: pd.Series) -> pd.DataFrame:
     tags, samples = [], []
     for blob in content:
