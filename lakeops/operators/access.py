@@ -22,7 +22,7 @@ from lakeops.functions.times import ntz_micros
 # Largest team list the access matrix enumerates per resource.
 MAX_GRID_TEAMS = 10_000
 
-# Bound on breadth-first steps through the group graph; a deeper chain is an error.
+# Bound on path-doubling rounds through the group graph.
 MAX_GROUP_DEPTH = 64
 
 
@@ -46,33 +46,44 @@ def group_closure(group_parents: DataFrame) -> DataFrame:
     """Every (group_name, ancestor, distance) reachable by one or more edges, with the
     fewest edges. A group reaches itself only through a cycle.
 
-    Breadth-first search over the group graph, one join per level: each level
-    keeps only pairs not reached before, so cycles and repeated edges end the
-    search. The graph is a dimension (groups, not users); every level is
-    checkpointed to the shared checkpoint folder to keep the plan short, and the
-    loop runs once per level of nesting.
+    Path doubling over the group graph: each round joins the known pairs with
+    themselves (g reaches a in d1, a reaches b in d2, so g reaches b in
+    d1 + d2) and keeps the shortest distance per pair, so after k rounds every
+    shortest path of up to 2^k edges is known. Rounds stop when neither the
+    pair count nor the distance total changes; cycles and repeated edges end
+    the same way. The graph is a dimension (groups, not users), each round is
+    checkpointed to the shared checkpoint folder, and a nesting depth of n needs
+    about log2(n) + 1 rounds.
     """
-    spark = group_parents.sparkSession
     from lakeops.session import work_root
 
-    work_root(spark)
-    edges = group_edges(group_parents).cache()
-    edge_b = sized_broadcast(edges.select(F.col("group_name").alias("_via"), F.col("parent").alias("_next")))
-    reached = edges.select("group_name", F.col("parent").alias("ancestor"), F.lit(1).alias("distance")).checkpoint()
-    frontier = reached
-    for depth in range(2, MAX_GROUP_DEPTH + 2):
-        step = (
-            frontier.join(edge_b, frontier["ancestor"] == F.col("_via"))
-            .select("group_name", F.col("_next").alias("ancestor"))
-            .distinct()
+    work_root(group_parents.sparkSession)
+    reached = group_edges(group_parents).select(
+        "group_name", F.col("parent").alias("ancestor"), F.lit(1).alias("distance")
+    ).checkpoint()
+    state = reached.agg(F.count(F.lit(1)), F.sum("distance")).first()
+    rounds = 0
+    while True:
+        rounds += 1
+        if rounds > MAX_GROUP_DEPTH:
+            raise RuntimeError(f"group nesting deeper than 2^{MAX_GROUP_DEPTH} levels")
+        right = sized_broadcast(reached.select(
+            F.col("group_name").alias("_via"), F.col("ancestor").alias("_next"), F.col("distance").alias("_d2")
+        ))
+        longer = reached.join(right, reached["ancestor"] == right["_via"]).select(
+            "group_name", F.col("_next").alias("ancestor"), (F.col("distance") + F.col("_d2")).alias("distance")
         )
-        new = step.join(reached.select("group_name", "ancestor"), ["group_name", "ancestor"], "left_anti")
-        new = new.withColumn("distance", F.lit(depth)).checkpoint()
-        if new.isEmpty():
+        merged = (
+            reached.unionByName(longer)
+            .groupBy("group_name", "ancestor")
+            .agg(F.min("distance").cast("int").alias("distance"))
+            .checkpoint()
+        )
+        new_state = merged.agg(F.count(F.lit(1)), F.sum("distance")).first()
+        reached = merged
+        if tuple(new_state) == tuple(state):
             return reached
-        reached = reached.unionByName(new)
-        frontier = new
-    raise RuntimeError(f"group nesting deeper than {MAX_GROUP_DEPTH} levels")
+        state = new_state
 
 
 def effective_groups(memberships: DataFrame, group_parents: DataFrame) -> DataFrame:
