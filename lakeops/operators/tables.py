@@ -103,7 +103,7 @@ def insert_values(spark: SparkSession, name: str, rows: Sequence[Sequence[object
     if not rows:
         return
     fields = spark.table(name).schema.fields
-    tuples, args = [], []
+    tuples, args = [], {}
     for row in rows:
         if len(row) != len(fields):
             raise ValueError(f"row has {len(row)} values, table {name} has {len(fields)} columns")
@@ -113,8 +113,9 @@ def insert_values(spark: SparkSession, name: str, rows: Sequence[Sequence[object
                 if now is None:
                     raise ValueError("NOW used without a supplied current time")
                 value = now
-            marks.append(f"CAST(? AS {field.dataType.simpleString()})")
-            args.append(value)
+            key = f"p{len(args)}"
+            marks.append(f"CAST(:{key} AS {field.dataType.simpleString()})")
+            args[key] = value
         tuples.append("(" + ", ".join(marks) + ")")
     spark.sql(f"INSERT INTO {quote_ident(name)} VALUES " + ", ".join(tuples), args=args)
 
