@@ -175,14 +175,18 @@ def denied_alerts(spark: SparkSession, out: str) -> DataFrame:
 
 def run_event_landing(spark: SparkSession, source: str, schema: StructType, out: str, checkpoint: str,
                       max_files: int | None = None) -> None:
-    """Land distinct events as Parquet partitioned by event_date, exactly once."""
+    """Land distinct events as Parquet partitioned by event_date, exactly once.
+
+    Rows are clustered by date before the sink, so each date of a micro-batch
+    is written by one task instead of one small file per task and date.
+    """
     events = stream_source(spark, source, schema, max_files)
     unique = (
         events.withColumn("_et", event_time(F.col("ts")))
         .withWatermark("_et", LATENESS)
         .dropDuplicatesWithinWatermark(["event_id"])
     )
-    landed = unique.drop("_et").withColumn("event_date", F.to_date("ts"))
+    landed = unique.drop("_et").withColumn("event_date", F.to_date("ts")).repartition("event_date")
     _run(
         landed.writeStream.format("parquet").outputMode("append").partitionBy("event_date").option("path", out),
         checkpoint,
