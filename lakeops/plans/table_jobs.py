@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from lakeops.operators import catalog, mutations, tables
 from lakeops.plans.check_suite import run_check_suite
 from lakeops.operators import checks
-from lakeops.session import new_work_dir, quote_ident, read_table, scratch_database, table_path, unique_name
+from lakeops.session import new_work_dir, quote_ident, read_table, scratch_database, table_path, unique_name, work_root
 from lakeops.sources import files
 
 PAYROLL_PARTITIONS = ("year", "month")
@@ -371,12 +371,19 @@ def cluster_permission_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Run the check suite in every database of the catalog and report, per
     database, what the running user may do.
 
+    Scratch databases this library made under the work root are not audited.
+    The suite's tables carry unique names, so no existing table is touched.
     Columns: database, run_id, total, passed, failed, verdict and one flag per
     category (can_access, can_create, can_write, can_read, can_update,
     can_delete), true when every check of the category passed.
     """
     dataset = _t(spark, folder, "payroll")
-    databases = sorted(r.name for r in spark.catalog.listDatabases())
+    own = f"{work_root(spark)}/lakeops/"
+    own_uri = own if "://" in own or own.startswith("file:") else f"file:{own}"
+    databases = sorted(
+        r.name for r in spark.catalog.listDatabases()
+        if not (r.locationUri or "").startswith((own, own_uri))
+    )
     logs = None
     run_of = []
     for run_id, db in enumerate(databases, start=1):
