@@ -278,6 +278,12 @@ def write_parquet(spark: SparkSession, folder: str) -> DataFrame:
     files.write_parquet(messages, out, "overwrite")
     files.write_parquet(messages, out, "append")
     files.write_parquet(messages, out, "ignore")
+    try:
+        files.write_parquet(messages, out, "error")
+    except Exception:
+        pass  # an existing folder is refused in error mode, as intended
+    else:
+        raise RuntimeError(f"writing with mode 'error' over {out} was not refused")
     return spark.read.parquet(out)
 
 
