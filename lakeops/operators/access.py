@@ -183,14 +183,19 @@ def effective_access(events: DataFrame, inventory: DataFrame, user_groups: DataF
     group (the resource's group is among the account's groups), then other.
     Events on paths not in the inventory get class 'missing' and NULL allowed;
     a NULL mode gives the class and NULL allowed.
+
+    The events meet the inventory on path (a shuffle join; adaptive execution
+    splits the partitions of very hot paths) and then the (account, group)
+    memberships on both keys. The membership side is not forced into a
+    broadcast: adaptive execution broadcasts it when its measured size is
+    under the threshold, and otherwise joins by shuffle, so no extra pass over
+    the events is needed to find their accounts.
     """
     res = inventory.select(
         F.col("path").alias("_rpath"), F.col("owner"), F.col("group_name").alias("_rgroup"), F.col("mode")
     )
-    accounts = events.select(F.col("account").alias("_acct")).distinct()
-    acct_groups = sized_broadcast(
-        user_groups.join(accounts, user_groups["user_name"] == accounts["_acct"], "left_semi")
-        .select(F.col("user_name").alias("_gacct"), F.col("group_name").alias("_ggroup"))
+    acct_groups = (
+        user_groups.select(F.col("user_name").alias("_gacct"), F.col("group_name").alias("_ggroup"))
         .distinct()
         .withColumn("_in_group", F.lit(True))
     )
