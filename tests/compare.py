@@ -9,6 +9,7 @@ import os
 from collections import Counter
 
 import duckdb
+import pytest
 
 TABLES = (
     "calendar_dates check_log expected_subjects file_events group_parents mail_messages memberships "
@@ -16,6 +17,14 @@ TABLES = (
 ).split()
 
 
+def data_root() -> str:
+    """The folder holding the test table sets, from TEST_DATA_DIR."""
+    root = os.environ.get("TEST_DATA_DIR")
+    if not root:
+        pytest.skip("TEST_DATA_DIR is not set")
+    return root
+
+
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     for t in TABLES:

@@ -8,7 +8,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from conftest import data_root
+from compare import data_root
 from lakeops.operators import access, paths
 from lakeops.plans import table_jobs, warehouse_jobs
 from lakeops.session import read_table

@@ -7,8 +7,7 @@ import os
 
 import pytest
 
-from compare import diff, duck
-from conftest import data_root
+from compare import data_root, diff, duck
 from lakeops.plans import stream_jobs, table_jobs, warehouse_jobs
 from lakeops.plans.sql import reference_sql
 
