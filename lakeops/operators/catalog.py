@@ -55,12 +55,13 @@ def _describe_json(spark: SparkSession, name: str) -> dict:
 
 
 def describe_details(spark: SparkSession, names: Sequence[str]) -> DataFrame:
-    """Provider, table type, partition columns, properties and location per table."""
+    """Provider, table type, partition columns, properties and location per table
+    (table_name is the name within its database)."""
     rows = []
     for name in names:
         meta = _describe_json(spark, name)
         rows.append((
-            name,
+            meta.get("table_name") or name.split(".")[-1],
             (meta.get("provider") or "").lower(),
             (meta.get("type") or "").upper(),
             list(meta.get("partition_columns") or []),
