@@ -23,10 +23,6 @@ CODE_SUFFIX = "code.sas"
 BLOCK_HEADER = "/* --- SAS Code Block %d --- */"
 
 
-def _is_code(name: str) -> bool:
-    return name.endswith(CODE_SUFFIX)
-
-
 def extract_code_blocks(archives: DataFrame, suffix: str = CODE_SUFFIX) -> DataFrame:
     """Cleaned code blocks numbered 1.. per archive in stored member order.
 

@@ -9,15 +9,15 @@ never touched.
 from __future__ import annotations
 
 import datetime as dt
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeops.operators import catalog, mutations, tables
+from lakeops.operators import catalog, checks, mutations, tables
 from lakeops.plans.check_suite import run_check_suite
-from lakeops.operators import checks
-from lakeops.session import new_work_dir, quote_ident, read_table, scratch_database, table_path, unique_name, work_root
+from lakeops.session import (
+    new_work_dir, path_kind, quote_ident, read_table, scratch_database, table_path, unique_name, work_root,
+)
 from lakeops.sources import files
 
 PAYROLL_PARTITIONS = ("year", "month")
@@ -34,8 +34,7 @@ def table_folder(spark: SparkSession, folder: str, name: str) -> str:
     first landed as a folder of its own under the work root.
     """
     path = table_path(folder, name)
-    local = path[5:] if path.startswith("file:") else path
-    if "://" not in path and os.path.isdir(local):
+    if path_kind(spark, path) == "dir":
         return path
     out = new_work_dir(spark, f"{name}_folder")
     _t(spark, folder, name).write.mode("error").parquet(out)

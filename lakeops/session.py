@@ -72,6 +72,22 @@ def scratch_database(spark: SparkSession, label: str) -> str:
     return name
 
 
+def _file_status(spark: SparkSession, path: str):
+    """Hadoop FileStatus of ``path`` (any file system Spark can read), or None."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.getFileStatus(hpath) if fs.exists(hpath) else None
+
+
+def path_kind(spark: SparkSession, path: str) -> str | None:
+    """'dir', 'file' or None (missing), through Spark's Hadoop file system."""
+    status = _file_status(spark, path)
+    if status is None:
+        return None
+    return "dir" if status.isDirectory() else "file"
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read the Parquet data of table ``name`` kept in ``folder``.
 
@@ -80,8 +96,7 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """
     base = folder.rstrip("/")
     path = f"{base}/{name}.parquet"
-    local = path[5:] if path.startswith("file:") else path
-    if "://" not in path and not os.path.exists(local) and os.path.exists(f"{base}/{name}"):
+    if path_kind(spark, path) is None and path_kind(spark, f"{base}/{name}") == "dir":
         path = f"{base}/{name}"
     return spark.read.parquet(path)
 

@@ -16,14 +16,13 @@ whose commit log makes them exactly once.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lakeops.functions.text import contains_ci, normalize_status
 from lakeops.functions.times import event_time, ntz_from_event_time
+from lakeops.session import path_kind
 
 LATENESS = "3 days"
 
@@ -33,10 +32,10 @@ def stream_source(spark: SparkSession, path: str, schema: StructType, max_files:
     reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    local = path[5:] if path.startswith("file:") else path
-    if "://" not in path and os.path.isfile(local):
-        reader = reader.option("pathGlobFilter", os.path.basename(local))
-        path = os.path.dirname(path)
+    if path_kind(spark, path) == "file":
+        folder, _, base = path.rstrip("/").rpartition("/")
+        reader = reader.option("pathGlobFilter", base)
+        path = folder
     return reader.parquet(path)
 
 

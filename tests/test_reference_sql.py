@@ -22,11 +22,6 @@ def job(name):
     raise LookupError(name)
 
 
-def folders():
-    root = os.environ.get("TEST_DATA_DIR", "")
-    return [os.path.join(root, "odd"), os.path.join(root, "sf0.001")]
-
-
 @pytest.mark.parametrize("folder_name", ["odd", "sf0.001"])
 @pytest.mark.parametrize("name", sorted(SQL))
 def test_job_matches_reference_sql(spark, name, folder_name):
