@@ -275,8 +275,13 @@ def daily_ops_entry(spark: SparkSession, folder: str, n: int = 5, year: int = 20
         return gates.select("d", "gate_wd5", "gate_allowed", F.lit(0).cast("long").alias("found"), F.lit(0).cast("long").alias("not_found"))
     report = arrivals.arrivals_on_days(_t(spark, folder, "mail_messages"), _t(spark, folder, "expected_subjects"), gated)
     out_dir = new_work_dir(spark, "daily_ops_reports")
-    report.write.partitionBy("day").option("header", True).option("escape", '"').csv(out_dir)
-    counts = report.groupBy(F.col("day").alias("d")).agg(
+    report.write.partitionBy("day").option("header", True).option("escape", '"').option(
+        "ignoreTrailingWhiteSpace", False
+    ).option("ignoreLeadingWhiteSpace", False).csv(out_dir)
+    # Count from the reports as written (one folder per gated date), so the
+    # figures and the published files cannot disagree and the mail is read once.
+    written = spark.read.option("header", True).option("escape", '"').csv(out_dir)
+    counts = written.groupBy(F.col("day").cast("date").alias("d")).agg(
         F.count_if(F.col("status") == "Found").alias("found"),
         F.count_if(F.col("status") == "Not Found").alias("not_found"),
     )
