@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakeops.functions import modes, paths
-from lakeops.functions.dims import sized_broadcast
+from lakeops.functions.dims import DEFAULT_BROADCAST_ROWS, sized_broadcast
 from lakeops.functions.groups import parse_group_list
 from lakeops.functions.times import ntz_micros
 
@@ -67,9 +67,12 @@ def group_closure(group_parents: DataFrame) -> DataFrame:
         rounds += 1
         if rounds > MAX_GROUP_DEPTH:
             raise RuntimeError(f"group nesting deeper than 2^{MAX_GROUP_DEPTH} levels")
-        right = sized_broadcast(reached.select(
+        right = reached.select(
             F.col("group_name").alias("_via"), F.col("ancestor").alias("_next"), F.col("distance").alias("_d2")
-        ))
+        )
+        # The pair count is known from the previous round: broadcast only under the bound.
+        if state[0] <= DEFAULT_BROADCAST_ROWS:
+            right = F.broadcast(right)
         longer = reached.join(right, reached["ancestor"] == right["_via"]).select(
             "group_name", F.col("_next").alias("ancestor"), (F.col("distance") + F.col("_d2")).alias("distance")
         )
