@@ -141,3 +141,33 @@ def test_upsert_is_idempotent(spark):
     mutations.upsert_by_key(spark, name, changes, ["id"])
     assert sorted(spark.table(name).collect()) == once
     assert {r.id: r.age for r in once}[1] == 31 and -7 in {r.id for r in once}
+
+
+def test_failed_overwrite_leaves_the_table_untouched(spark, monkeypatch):
+    name = stored(spark)
+    before = sorted(spark.table(name).collect())
+
+    def boom(*_args, **_kwargs):
+        raise RuntimeError("injected failure")
+
+    monkeypatch.setattr(mutations, "_with_overwrite_mode", boom)
+    with pytest.raises(RuntimeError, match="injected"):
+        mutations.update_where(spark, name, {"salary": F.col("salary") * 2}, F.col("age") > 0)
+    assert sorted(spark.table(name).collect()) == before
+
+
+def test_failed_schema_change_keeps_the_staged_rows(spark, monkeypatch):
+    from pyspark.sql.readwriter import DataFrameWriter
+
+    name = stored(spark)
+    before = sorted(tuple(r) for r in spark.table(name).collect())
+
+    def boom(*_args, **_kwargs):
+        raise RuntimeError("injected failure")
+
+    monkeypatch.setattr(DataFrameWriter, "saveAsTable", boom)
+    with pytest.raises(RuntimeError) as info:
+        mutations.rename_column(spark, name, "salary", "base_salary")
+    staged_path = str(info.value).split("kept in ")[-1]
+    recovered = spark.read.parquet(staged_path)
+    assert sorted(tuple(r) for r in recovered.select(*spark.createDataFrame([], PEOPLE).columns[:3], "base_salary", "created_date", "year", "month").collect()) == before
