@@ -17,13 +17,14 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeops.functions.dims import sized_broadcast
 from lakeops.functions.text import contains_ci
 from lakeops.functions.times import ntz_lit
 from lakeops.operators.calendars import _as_date, date_range
+from lakeops.operators.ordinal import with_ordinal
 
 
 def resolve_day(as_of, day: str = "today") -> dt.date:
@@ -47,8 +48,10 @@ def messages_for_day(messages: DataFrame, mailbox: str, as_of, day: str = "today
     """One mailbox's messages of a day, newest first, with ``position`` 1, 2, ...
 
     Order: received_at descending, then message_id descending. Items without a
-    time are skipped. A mailbox-day is a bounded slice, so ranking it in one
-    window partition is fine.
+    time are skipped. The time range reaches the Parquet scan as a pushed
+    filter; positions come from the distributed ordinal (range partitioning
+    and per-partition offsets), so even a very busy mailbox-day is not ranked
+    in a single task.
     """
     target = resolve_day(as_of, day)
     lo, hi = _day_bounds(target, target)
@@ -56,8 +59,8 @@ def messages_for_day(messages: DataFrame, mailbox: str, as_of, day: str = "today
         (F.col("mailbox") == mailbox) & (F.col("received_at") >= lo) & (F.col("received_at") < hi)
     )
     order = [F.col("received_at").desc(), F.col("message_id").desc()]
-    ranked = rows.withColumn("position", F.row_number().over(Window.orderBy(*order)).cast("int"))
-    return ranked.select("position", *messages.columns)
+    ranked = with_ordinal(rows, order, name="position")
+    return ranked.select(F.col("position").cast("int").alias("position"), *messages.columns)
 
 
 def daily_matches(messages: DataFrame, expected: DataFrame, first_day, last_day) -> DataFrame:
