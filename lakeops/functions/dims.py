@@ -19,3 +19,56 @@ def sized_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> Da
     if df.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
     return df
+
+
+# Share of the big side's rows above which a key is treated as hot, the sample
+# used to find such keys, and the number of ways a hot key is split.
+HOT_KEY_SHARE = 0.01
+HOT_KEY_SAMPLE = 0.01
+SALT_WAYS = 32
+# A key is only worth splitting once it has this many rows (estimated), and
+# the estimate needs at least this many sampled rows of the key.
+HOT_KEY_MIN_ROWS = 1_000_000
+HOT_KEY_MIN_SAMPLED = 30
+
+
+def hot_keys(df: DataFrame, key: str, share: float = HOT_KEY_SHARE, sample: float = HOT_KEY_SAMPLE,
+             min_rows: int = HOT_KEY_MIN_ROWS, seed: int = 17) -> list:
+    """Keys holding at least ``share`` of the rows and about ``min_rows`` rows or
+    more, estimated from a sample of the key column.
+
+    At most 1/share keys can qualify, so the list is small by construction.
+    """
+    sampled = df.select(key).sample(fraction=sample, seed=seed)
+    counts = sampled.groupBy(key).count()
+    total = sampled.count()
+    if total == 0:
+        return []
+    need = max(share * total, min_rows * sample, HOT_KEY_MIN_SAMPLED)
+    limit = int(1 / share) + 1
+    rows = counts.where(F.col("count") >= need).orderBy(F.col("count").desc()).limit(limit).collect()
+    return [r[0] for r in rows if r[0] is not None]
+
+
+def salted_join(big: DataFrame, small: DataFrame, big_key: str, small_key: str, how: str = "left",
+                ways: int = SALT_WAYS, hot: list | None = None) -> DataFrame:
+    """Join ``big`` to ``small`` (one row per key on the small side is typical)
+    with hot keys of ``big`` split ``ways`` ways.
+
+    Rows of a hot key get a random salt; the matching ``small`` rows are copied
+    once per salt, so each hot key is spread over ``ways`` tasks. Other keys use
+    salt 0 and are joined as usual. The random salt only decides where a row is
+    joined, never whether it matches, so task retries give the same result.
+    """
+    hot = hot_keys(big, big_key) if hot is None else hot
+    if not hot:
+        return big.join(small, big[big_key] == small[small_key], how)
+    is_hot_big = F.col(big_key).isin(hot)
+    is_hot_small = F.col(small_key).isin(hot)
+    b = big.withColumn("_salt", F.when(is_hot_big, (F.rand() * ways).cast("int")).otherwise(F.lit(0)))
+    s = small.withColumn(
+        "_salt_s",
+        F.explode(F.when(is_hot_small, F.sequence(F.lit(0), F.lit(ways - 1))).otherwise(F.array(F.lit(0)))),
+    )
+    joined = b.join(s, (b[big_key] == s[small_key]) & (b["_salt"] == s["_salt_s"]), how)
+    return joined.drop("_salt", "_salt_s")

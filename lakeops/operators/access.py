@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakeops.functions import modes, paths
-from lakeops.functions.dims import DEFAULT_BROADCAST_ROWS, sized_broadcast
+from lakeops.functions.dims import DEFAULT_BROADCAST_ROWS, salted_join, sized_broadcast
 from lakeops.functions.groups import parse_group_list
 from lakeops.functions.times import ntz_micros
 
@@ -187,8 +187,9 @@ def effective_access(events: DataFrame, inventory: DataFrame, user_groups: DataF
     Events on paths not in the inventory get class 'missing' and NULL allowed;
     a NULL mode gives the class and NULL allowed.
 
-    The events meet the inventory on path (a shuffle join; adaptive execution
-    splits the partitions of very hot paths) and then the (account, group)
+    The events meet the inventory on path in a shuffle join whose hot paths
+    (found from a sample of the events) are salted and split many ways, and
+    then the (account, group)
     memberships on both keys. The membership side is not forced into a
     broadcast: adaptive execution broadcasts it when its measured size is
     under the threshold, and otherwise joins by shuffle, so no extra pass over
@@ -202,7 +203,7 @@ def effective_access(events: DataFrame, inventory: DataFrame, user_groups: DataF
         .distinct()
         .withColumn("_in_group", F.lit(True))
     )
-    with_res = events.join(res, events["path"] == res["_rpath"], "left")
+    with_res = salted_join(events, res, "path", "_rpath", "left")
     with_grp = with_res.join(
         acct_groups,
         (F.col("account") == F.col("_gacct")) & (F.col("_rgroup") == F.col("_ggroup")),
@@ -260,7 +261,8 @@ def inherited_group(inventory: DataFrame) -> DataFrame:
     parents = inventory.where(modes.has_setgid(F.col("mode"))).select(
         F.col("path").alias("_ppath"), F.col("group_name").alias("expected_group")
     )
-    return child.join(parents, child["_parent"] == parents["_ppath"]).select(
+    # A directory with a large share of all entries is a hot key: salted.
+    return salted_join(child, parents, "_parent", "_ppath", "inner").select(
         "path", "group_name", "expected_group", (F.col("group_name") == F.col("expected_group")).alias("matches")
     )
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakeops.functions import paths as P
-from lakeops.functions.dims import sized_broadcast
+from lakeops.functions.dims import salted_join, sized_broadcast
 from lakeops.operators.ordinal import with_ordinal
 
 
@@ -47,7 +47,7 @@ def tree_listing(inventory: DataFrame, root: str, max_depth: int | None = None,
         raise ValueError(f"kinds must be 'both', 'dir' or 'file', got {kinds!r}")
     listed = listed.withColumn("parent", P.parent_path(F.col("path"))).withColumn("_name", F.element_at("_below", -1))
     last_names = listed.groupBy(F.col("parent").alias("_p")).agg(F.max("_name").alias("_last"))
-    flagged = listed.join(last_names, listed["parent"] == last_names["_p"], "left").withColumn(
+    flagged = salted_join(listed, last_names, "parent", "_p", "left").withColumn(
         "is_last", F.col("_name") == F.col("_last")
     )
     ordered = with_ordinal(flagged, [F.col("_below")], name="ordinal")
