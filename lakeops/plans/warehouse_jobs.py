@@ -254,12 +254,20 @@ def mail_message_validation(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def mail_arrival_check(spark: SparkSession, folder: str, as_of: dt.datetime = dt.datetime(2024, 6, 11, 9, 30),
-                       day: str = "yesterday", label: str = "Arrival Check") -> DataFrame:
-    """One day's arrival report, also written as header CSV named from the label
-    and run time; returns the report read back from the CSV folder."""
-    report = arrivals.arrival_check(_t(spark, folder, "mail_messages"), _t(spark, folder, "expected_subjects"), as_of, day)
-    out = files.write_csv_report(report, new_work_dir(spark, "arrival_reports"), label, as_of)
-    return files.read_csv(spark, out, ARRIVAL_REPORT_SCHEMA)
+                       day: str = "yesterday") -> DataFrame:
+    """One day's arrival report, written as one header CSV folder per mailbox,
+    named from the mailbox label and the run time; returns the report read back
+    from those folders."""
+    expected = _t(spark, folder, "expected_subjects")
+    report = arrivals.arrival_check(_t(spark, folder, "mail_messages"), expected, as_of, day)
+    out_dir = new_work_dir(spark, "arrival_reports")
+    report = report.checkpoint()
+    # Mailboxes of the expectations: a small, fixed dimension.
+    mailboxes = [r[0] for r in expected.select("mailbox").distinct().collect()]
+    paths = [
+        files.write_csv_report(report.where(F.col("mailbox") == m), out_dir, m, as_of) for m in sorted(mailboxes)
+    ]
+    return files.read_csv(spark, paths, ARRIVAL_REPORT_SCHEMA)
 
 
 def daily_ops_entry(spark: SparkSession, folder: str, n: int = 5, year: int = 2024) -> DataFrame:
