@@ -90,3 +90,14 @@ def test_denied_model_ranks_well(spark):
     scored, auc = model.train_and_score(feats, dt.datetime(2024, 10, 1))
     assert auc is not None and auc >= 0.75
     assert scored.where("p_denied < 0 OR p_denied > 1").count() == 0
+
+
+def test_suggested_patterns_are_recurring_and_uncovered(spark):
+    f = os.path.join(data_root(), "sf0.01")
+    suggestions = warehouse_jobs.subject_pattern_discovery(spark, f).collect()
+    assert suggestions
+    expected = read_table(spark, f, "expected_subjects").collect()
+    for s in suggestions:
+        assert s.days_seen >= 20 and 0 < s.share_of_days <= 1 and s.messages >= s.days_seen
+        covered = [e for e in expected if e.mailbox == s.mailbox and e.pattern.lower() in s.sample_subject.lower()]
+        assert not covered
