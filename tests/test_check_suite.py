@@ -48,3 +48,27 @@ def test_existing_database_mode_keeps_other_tables(spark):
     log = run_check_suite(spark, dataset(spark), db, 2, create_database=False).collect()
     assert len(log) == 20 and all(r.status == "PASS" for r in log)
     assert [t.name for t in spark.catalog.listTables(db)] == ["keep_me"]
+
+
+def test_failed_first_step_skips_the_rest_of_its_category(spark, monkeypatch):
+    from lakeops.operators import tables
+
+    def refuse(*_args, **_kwargs):
+        raise PermissionError("CREATE refused")  # made up for the test: a session without create rights
+
+    monkeypatch.setattr(tables, "create_table", refuse)
+    db = unique_name("suite_denied")
+    rows = sorted(run_check_suite(spark, dataset(spark), db, 3).collect(), key=lambda r: r.seq)
+    by_cat = {}
+    for r in rows:
+        by_cat.setdefault(r.category, []).append((r.name, r.status))
+    assert by_cat["Database Access"] == [("list_databases", "PASS"), ("use_database", "PASS"), ("list_tables", "PASS")]
+    assert by_cat["Create Permissions"] == [("create_table", "FAIL")]
+    assert by_cat["Write Permissions"] == [("insert_rows", "FAIL")]
+    assert by_cat["Read Permissions"] == [("select_count", "FAIL")]
+    assert by_cat["Update Permissions"] == [("overwrite_table", "FAIL")]
+    assert by_cat["Delete Permissions"] == [("truncate_table", "FAIL")]
+    assert [r.seq for r in rows] == list(range(1, len(rows) + 1))
+    assert spark.sql(f"SHOW TABLES IN {db}").count() == 0
+    summary = checks.run_summary(checks.log_frame(spark, [tuple(r) for r in rows])).first()
+    assert summary.verdict == "FAIL" and summary.failed == 5
