@@ -36,8 +36,14 @@ def dedupe_log(log: DataFrame) -> DataFrame:
     return log.dropDuplicates(["run_id", "seq"])
 
 
-def normalized_log(log: DataFrame) -> DataFrame:
-    """The log with one line per (run_id, seq) and statuses trimmed and upper-cased."""
+def normalized_log(log: DataFrame, normalized: bool = False) -> DataFrame:
+    """The log with one line per (run_id, seq) and statuses trimmed and upper-cased.
+
+    ``normalized`` says the log already is, so several reports can share one
+    normalized (and checkpointed) copy instead of each deduplicating again.
+    """
+    if normalized:
+        return log
     return dedupe_log(log).withColumn("status", normalize_status(F.col("status")))
 
 
@@ -76,13 +82,14 @@ def _summary_columns(first: str, last: str):
     ]
 
 
-def check_summary(log: DataFrame, by: Sequence[str] | None = None, first: str = "first_ts", last: str = "last_ts") -> DataFrame:
+def check_summary(log: DataFrame, by: Sequence[str] | None = None, first: str = "first_ts", last: str = "last_ts",
+                  normalized: bool = False) -> DataFrame:
     """Totals by status, pass rate, first and last time, duration and verdict per group.
 
     ``by`` defaults to the day of ``ts`` (column ``day``). Warnings do not fail
     the verdict; statuses other than PASS, FAIL and WARNING count only in total.
     """
-    norm = normalized_log(log)
+    norm = normalized_log(log, normalized)
     if not by:
         norm = norm.withColumn("day", F.to_date("ts"))
         by = ["day"]
@@ -94,22 +101,22 @@ def check_summary(log: DataFrame, by: Sequence[str] | None = None, first: str =
     )
 
 
-def run_summary(log: DataFrame) -> DataFrame:
+def run_summary(log: DataFrame, normalized: bool = False) -> DataFrame:
     """check_summary per run: started, ended and duration of each run."""
-    return check_summary(log, ["run_id"], first="started", last="ended")
+    return check_summary(log, ["run_id"], first="started", last="ended", normalized=normalized)
 
 
-def check_status_pivot(log: DataFrame, by: Sequence[str] = ("run_id",)) -> DataFrame:
+def check_status_pivot(log: DataFrame, by: Sequence[str] = ("run_id",), normalized: bool = False) -> DataFrame:
     """Checks per group and category by status, 0 where a status is absent."""
     s = F.col("status")
-    return normalized_log(log).groupBy(*by, "category").agg(
+    return normalized_log(log, normalized).groupBy(*by, "category").agg(
         F.count_if(s == "PASS").alias("pass_count"),
         F.count_if(s == "FAIL").alias("fail_count"),
         F.count_if(s == "WARNING").alias("warning_count"),
     )
 
 
-def check_checklist(log: DataFrame, categories=CHECK_CATEGORIES) -> DataFrame:
+def check_checklist(log: DataFrame, categories=CHECK_CATEGORIES, normalized: bool = False) -> DataFrame:
     """Every run times every required category: PASS, FAIL or NOT RUN, passed/total
     and purpose.
 
@@ -117,7 +124,7 @@ def check_checklist(log: DataFrame, categories=CHECK_CATEGORIES) -> DataFrame:
     grid is then produced by exploding a literal array of categories, so there is
     no join and no cross product with the category list.
     """
-    norm = normalized_log(log)
+    norm = normalized_log(log, normalized)
     aggs = []
     for i, (cat, _label, _purpose) in enumerate(categories):
         in_cat = F.col("category") == cat
@@ -144,9 +151,9 @@ def check_checklist(log: DataFrame, categories=CHECK_CATEGORIES) -> DataFrame:
     )
 
 
-def check_failed_categories(log: DataFrame) -> DataFrame:
+def check_failed_categories(log: DataFrame, normalized: bool = False) -> DataFrame:
     """Failing categories of each run with failure counts, ranked by first failure."""
-    fails = normalized_log(log).where(F.col("status") == "FAIL")
+    fails = normalized_log(log, normalized).where(F.col("status") == "FAIL")
     per_cat = fails.groupBy("run_id", "category").agg(
         F.count(F.lit(1)).alias("failures"), F.min("seq").alias("first_seq")
     )

@@ -149,14 +149,15 @@ def check_failure_trend(spark: SparkSession, folder: str) -> DataFrame:
 def check_report_publish(spark: SparkSession, folder: str, run_ts: dt.datetime = dt.datetime(2024, 12, 31, 23, 59, 59)) -> DataFrame:
     """Publish the per-run reports as tables and header CSV folders; return the
     per-run summary table."""
-    log = _t(spark, folder, "check_log")
     db = scratch_database(spark, "check_reports")
     out_dir = new_work_dir(spark, "check_reports_csv")
+    # Deduplicate and normalize once, checkpointed, and build every report from it.
+    log = checks.normalized_log(_t(spark, folder, "check_log")).checkpoint()
     reports = {
-        "Check Summary": checks.run_summary(log),
-        "Category Status": checks.check_status_pivot(log),
-        "Manager Checklist": checks.check_checklist(log),
-        "Failed Categories": checks.check_failed_categories(log),
+        "Check Summary": checks.run_summary(log, normalized=True),
+        "Category Status": checks.check_status_pivot(log, normalized=True),
+        "Manager Checklist": checks.check_checklist(log, normalized=True),
+        "Failed Categories": checks.check_failed_categories(log, normalized=True),
     }
     for label, df in reports.items():
         table = f"{db}.{label.lower().replace(' ', '_')}"
