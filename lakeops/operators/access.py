@@ -139,7 +139,16 @@ def headcount_rollup(memberships: DataFrame, teams: DataFrame) -> DataFrame:
         "user_name", "user_kind", F.explode(parse_group_list(F.col("member_of"))).alias("group_name")
     )
     team_groups = sized_broadcast(teams.select("division", "team", F.col("group_name").alias("_team_group")))
-    per_team = team_groups.join(member_groups, F.col("_team_group") == F.col("group_name"), "left")
+    # Inner join against the broadcast teams (memberships are streamed, never
+    # shuffled for the lookup), plus one empty row per team so that teams and
+    # divisions without members still appear with zeros.
+    members = member_groups.join(team_groups, F.col("_team_group") == F.col("group_name")).select(
+        "division", "team", "user_name", "user_kind"
+    )
+    empty = teams.select(
+        "division", "team", F.lit(None).cast("string").alias("user_name"), F.lit(None).cast("string").alias("user_kind")
+    )
+    per_team = members.unionByName(empty)
     rolled = per_team.rollup("division", "team").agg(
         F.count_distinct(F.when(F.col("user_kind") == "person", F.col("user_name"))).alias("persons"),
         F.count_distinct(F.when(F.col("user_kind") == "service", F.col("user_name"))).alias("services"),
