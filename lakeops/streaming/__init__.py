@@ -1,0 +1 @@
+"""Structured Streaming jobs with checkpoints, watermarks and replay-safe sinks."""
