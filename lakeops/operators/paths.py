@@ -207,3 +207,37 @@ def file_size_quantiles(inventory: DataFrame, teams: DataFrame, accuracy: int =
         F.col("_q")[1].cast("long").alias("p90"),
         F.col("_q")[2].cast("long").alias("p99"),
     )
+
+
+def stale_directories(inventory: DataFrame, teams: DataFrame, cutoff) -> DataFrame:
+    """Directories in team areas whose whole subtree (the directory included) was
+    last modified before ``cutoff``: candidates for archiving.
+
+    Columns: team, path, newest_modified, files, total_bytes. Like the size
+    rollup, each entry contributes to its ancestors with partial aggregation, so
+    a directory holding most of the lake is no skew.
+    """
+    from lakeops.functions.times import ntz_lit
+
+    segs = P.segments(F.col("path"))
+    n = F.size(segs)
+    contrib = inventory.select(
+        "kind", "size_bytes", "modified_at", n.alias("_n"), segs.alias("_segs"),
+        F.explode(F.sequence(F.lit(1), n)).alias("_k"),
+    ).select(
+        P.join_segments(F.slice("_segs", 1, F.col("_k"))).alias("_anc"),
+        (F.col("_k") < F.col("_n")).alias("_below"),
+        "kind", "size_bytes", "modified_at",
+    )
+    agg = contrib.groupBy("_anc").agg(
+        F.max("modified_at").alias("newest_modified"),
+        F.count_if(F.col("_below") & (F.col("kind") == "file")).alias("files"),
+        F.sum(F.when(F.col("_below") & (F.col("kind") == "file"), F.col("size_bytes"))).alias("total_bytes"),
+    )
+    dirs = team_area(inventory.where(F.col("kind") == "dir"), teams, include_root=True).where(F.col("team").isNotNull())
+    return (
+        dirs.select("team", "path")
+        .join(agg, F.col("path") == F.col("_anc"))
+        .where(F.col("newest_modified") < ntz_lit(cutoff))
+        .select("team", "path", "newest_modified", "files", F.coalesce("total_bytes", F.lit(0)).cast("long").alias("total_bytes"))
+    )

@@ -436,3 +436,9 @@ def denied_event_model(spark: SparkSession, folder: str, cutoff: dt.datetime = d
     spark.createDataFrame([(cutoff, auc)], "cutoff timestamp_ntz, auc double").write.format("parquet").saveAsTable(f"{db}.metrics")
     print(f"denied_event_model: area under ROC = {auc}")
     return spark.table(f"{db}.scores").select("event_id", "p_denied")
+
+
+def stale_paths_report(spark: SparkSession, folder: str, cutoff: dt.datetime = dt.datetime(2024, 10, 1)) -> DataFrame:
+    """Team directories whose whole subtree is older than the cut-off, with the
+    files and bytes they hold."""
+    return paths.stale_directories(_t(spark, folder, "path_inventory"), _t(spark, folder, "teams"), cutoff)
