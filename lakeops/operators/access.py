@@ -425,3 +425,48 @@ def hot_paths(events: DataFrame, k: int = 20) -> DataFrame:
     top = per_path.orderBy(*order).limit(k)
     # k rows at most reach this window.
     return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"), "path", "events", "denied", "accounts")
+
+
+def account_activity_sessions(events: DataFrame, gap_seconds: int = 1800, bucket_seconds: int = 3600) -> DataFrame:
+    """Sessionize each account's distinct file events: a gap over ``gap_seconds``
+    starts a new session. Columns: account, session_no (1.. per account in time
+    order), session_start, session_end, events, denied.
+
+    A plain window over each account's whole history would put a busy account
+    in one task. Instead events are ordered within (account, time bucket)
+    windows; a per-bucket summary (one row per active account-bucket, so small)
+    decides whether a bucket's first event continues the previous bucket's last
+    session and how many sessions start before each bucket. Session numbers are
+    the bucket offset plus the running count inside the bucket.
+    """
+    gap = gap_seconds * 1_000_000
+    width = bucket_seconds * 1_000_000
+    e = distinct_events(events).select("account", "ts", "denied", ntz_micros(F.col("ts")).alias("_us"))
+    e = e.withColumn("_b", F.floor(F.col("_us") / F.lit(width)))
+    in_bucket = Window.partitionBy("account", "_b").orderBy("_us")
+    e = e.withColumn("_prev", F.lag("_us").over(in_bucket))
+    e = e.withColumn("_local_new", F.col("_prev").isNotNull() & ((F.col("_us") - F.col("_prev")) > gap))
+    per_bucket = e.groupBy("account", "_b").agg(
+        F.min("_us").alias("_first"), F.max("_us").alias("_last"),
+        F.count_if(F.col("_local_new")).alias("_local_starts"),
+    )
+    # One row per active account-bucket: small even for a busy account.
+    by_bucket = Window.partitionBy("account").orderBy("_b")
+    per_bucket = per_bucket.withColumn("_prev_last", F.lag("_last").over(by_bucket)).withColumn(
+        "_first_new", F.col("_prev_last").isNull() | ((F.col("_first") - F.col("_prev_last")) > gap)
+    ).withColumn("_starts", F.col("_local_starts") + F.col("_first_new").cast("long"))
+    per_bucket = per_bucket.withColumn(
+        "_offset",
+        F.coalesce(F.sum("_starts").over(by_bucket.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)),
+    ).select("account", "_b", "_first_new", "_offset")
+    tagged = e.join(per_bucket, ["account", "_b"])
+    is_new = F.when(F.col("_prev").isNull(), F.col("_first_new")).otherwise(F.col("_local_new"))
+    tagged = tagged.withColumn("_new", is_new.cast("long"))
+    running = Window.partitionBy("account", "_b").orderBy("_us").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    tagged = tagged.withColumn("session_no", F.col("_offset") + F.sum("_new").over(running))
+    return tagged.groupBy("account", "session_no").agg(
+        F.min("ts").alias("session_start"),
+        F.max("ts").alias("session_end"),
+        F.count(F.lit(1)).alias("events"),
+        F.count_if(F.col("denied") == F.lit(True)).alias("denied"),
+    )

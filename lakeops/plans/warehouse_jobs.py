@@ -442,3 +442,9 @@ def stale_paths_report(spark: SparkSession, folder: str, cutoff: dt.datetime = d
     """Team directories whose whole subtree is older than the cut-off, with the
     files and bytes they hold."""
     return paths.stale_directories(_t(spark, folder, "path_inventory"), _t(spark, folder, "teams"), cutoff)
+
+
+def account_activity_sessions(spark: SparkSession, folder: str, gap_seconds: int = 1800) -> DataFrame:
+    """Sessions of file activity per service account (a gap over 30 minutes
+    starts a new session), with event and denial counts."""
+    return access.account_activity_sessions(_t(spark, folder, "file_events"), gap_seconds)

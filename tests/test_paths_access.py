@@ -89,3 +89,16 @@ def test_session_overlaps_respect_the_tolerance(spark):
     )
     pairs = {(r.session_a, r.session_b, r.gap_seconds) for r in access.session_overlaps(sessions).collect()}
     assert pairs == {(1, 2, 3600), (2, 3, 60), (2, 4, 3600)}
+
+
+def test_activity_sessions_continue_across_time_buckets(spark):
+    t = dt.datetime(2024, 3, 1, 0, 50, 0)
+    # Every 20 minutes for five hours (one session over several hour buckets),
+    # then a 31-minute gap, a repeated row and a second account.
+    rows = [(i, t + dt.timedelta(minutes=20 * i), "svc", i % 2 == 0) for i in range(16)]
+    last = rows[-1][1]
+    rows += [(100, last + dt.timedelta(minutes=31), "svc", False), (100, last + dt.timedelta(minutes=31), "svc", False)]
+    rows += [(200, t, "other", None)]
+    events = spark.createDataFrame(rows, "event_id long, ts timestamp_ntz, account string, denied boolean")
+    out = sorted((r.account, r.session_no, r.events, r.denied) for r in access.account_activity_sessions(events).collect())
+    assert out == [("other", 1, 1, 0), ("svc", 1, 16, 8), ("svc", 2, 1, 0)]
