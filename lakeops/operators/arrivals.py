@@ -230,3 +230,43 @@ def subject_pattern_discovery(messages: DataFrame, expected: DataFrame, min_days
             "first_seen", "last_seen", "sample_subject",
         )
     )
+
+
+def arrival_time_profile(messages: DataFrame, expected: DataFrame, days: DataFrame) -> DataFrame:
+    """When in the day each expectation first arrives, over the given days
+    (column ``d``, e.g. working days): days_seen and the median, 90th
+    percentile, earliest and latest first-arrival minute after midnight.
+
+    The first matching message per (expectation, day) comes from the same
+    broadcast match as the arrival check; the percentiles are exact over at most
+    one value per day, so each group is bounded by the calendar.
+    """
+    bounds = days.agg(F.min("d").alias("lo"), F.max("d").alias("hi")).first()
+    if bounds is None or bounds["lo"] is None:
+        raise ValueError("no days given")
+    lo, hi = _day_bounds(bounds["lo"], bounds["hi"])
+    msgs = messages.select("mailbox", "subject", "received_at").where(
+        F.col("subject").isNotNull() & (F.col("received_at") >= lo) & (F.col("received_at") < hi)
+    )
+    exp = sized_broadcast(expected.select("expectation_id", F.col("mailbox").alias("_exp_mailbox"), "pattern"))
+    cond = (F.col("mailbox") == F.col("_exp_mailbox")) & contains_ci(F.col("subject"), F.col("pattern"))
+    day_set = sized_broadcast(days.select(F.col("d").alias("day")).distinct())
+    first = (
+        msgs.join(exp, cond)
+        .groupBy("expectation_id", F.to_date("received_at").alias("day"))
+        .agg(F.min("received_at").alias("_first"))
+        .join(day_set, "day", "left_semi")
+        .withColumn("_minute", F.hour("_first") * 60 + F.minute("_first") + F.second("_first") / 60.0)
+    )
+    profile = first.groupBy("expectation_id").agg(
+        F.count(F.lit(1)).alias("days_seen"),
+        F.percentile("_minute", 0.5).alias("median_minute"),
+        F.percentile("_minute", 0.9).alias("p90_minute"),
+        F.min("_minute").alias("earliest_minute"),
+        F.max("_minute").alias("latest_minute"),
+    )
+    return expected.select("expectation_id", "pattern", "mailbox").join(profile, "expectation_id", "left").select(
+        "expectation_id", "pattern", "mailbox",
+        F.coalesce("days_seen", F.lit(0)).cast("long").alias("days_seen"),
+        "median_minute", "p90_minute", "earliest_minute", "latest_minute",
+    )

@@ -448,3 +448,10 @@ def account_activity_sessions(spark: SparkSession, folder: str, gap_seconds: int
     """Sessions of file activity per service account (a gap over 30 minutes
     starts a new session), with event and denial counts."""
     return access.account_activity_sessions(_t(spark, folder, "file_events"), gap_seconds)
+
+
+def mailbox_latency_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """When each expected mail first arrives on 2024 working days (minutes after
+    midnight: median, 90th percentile, earliest, latest)."""
+    wd = calendars.business_calendar(spark, *YEAR_2024, _holidays(spark, folder)).select("d")
+    return arrivals.arrival_time_profile(_t(spark, folder, "mail_messages"), _t(spark, folder, "expected_subjects"), wd)
