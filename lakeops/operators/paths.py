@@ -241,3 +241,24 @@ def stale_directories(inventory: DataFrame, teams: DataFrame, cutoff) -> DataFra
         .where(F.col("newest_modified") < ntz_lit(cutoff))
         .select("team", "path", "newest_modified", "files", F.coalesce("total_bytes", F.lit(0)).cast("long").alias("total_bytes"))
     )
+
+
+def storage_growth(inventory: DataFrame, teams: DataFrame) -> DataFrame:
+    """Per team and month of last modification: files and bytes, the running
+    total of bytes and the change from the team's previous month with files.
+
+    Aggregated per (team, month) first, so the window over a team's months sees
+    one row per month whatever the team's size.
+    """
+    files = team_area(inventory, teams).where(
+        F.col("team").isNotNull() & (F.col("kind") == "file") & F.col("size_bytes").isNotNull()
+    )
+    monthly = files.groupBy("team", F.trunc(F.to_date("modified_at"), "month").alias("month")).agg(
+        F.count(F.lit(1)).alias("files"), F.sum("size_bytes").alias("bytes")
+    )
+    by_team = Window.partitionBy("team").orderBy("month")
+    return monthly.select(
+        "team", "month", "files", "bytes",
+        F.sum("bytes").over(by_team.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("cumulative_bytes"),
+        (F.col("bytes") - F.lag("bytes").over(by_team)).alias("change_bytes"),
+    )

@@ -455,3 +455,9 @@ def mailbox_latency_profile(spark: SparkSession, folder: str) -> DataFrame:
     midnight: median, 90th percentile, earliest, latest)."""
     wd = calendars.business_calendar(spark, *YEAR_2024, _holidays(spark, folder)).select("d")
     return arrivals.arrival_time_profile(_t(spark, folder, "mail_messages"), _t(spark, folder, "expected_subjects"), wd)
+
+
+def team_storage_growth(spark: SparkSession, folder: str) -> DataFrame:
+    """Bytes of files per team and month of last modification, with running
+    totals and month-over-month change."""
+    return paths.storage_growth(_t(spark, folder, "path_inventory"), _t(spark, folder, "teams"))
