@@ -470,3 +470,25 @@ def account_activity_sessions(events: DataFrame, gap_seconds: int = 1800, bucket
         F.count(F.lit(1)).alias("events"),
         F.count_if(F.col("denied") == F.lit(True)).alias("denied"),
     )
+
+
+def denied_bursts(events: DataFrame, window_minutes: int = 10, factor: float = 3.0, min_denied: int = 2) -> DataFrame:
+    """Windows in which an account's denied events reach ``factor`` times its own
+    median per window (and at least ``min_denied``): a batch view of the
+    denied-event alerts that adapts to each account's usual level.
+
+    Columns: account, window_start, denied, total, account_median. Counts are
+    aggregated per (account, window) first; the median then runs over one row
+    per active window of the account, a number bounded by the calendar.
+    """
+    width = window_minutes * 60 * 1_000_000
+    start_us = F.floor(ntz_micros(F.col("ts")) / F.lit(width)) * F.lit(width)
+    from lakeops.functions.times import ntz_from_micros
+
+    per_window = distinct_events(events).groupBy("account", ntz_from_micros(start_us).alias("window_start")).agg(
+        F.count_if(F.col("denied") == F.lit(True)).alias("denied"), F.count(F.lit(1)).alias("total")
+    )
+    medians = per_window.groupBy("account").agg(F.percentile("denied", 0.5).alias("account_median"))
+    return per_window.join(medians, "account").where(
+        (F.col("denied") >= F.lit(min_denied)) & (F.col("denied") >= F.lit(factor) * F.col("account_median"))
+    ).select("account", "window_start", "denied", "total", "account_median")

@@ -461,3 +461,9 @@ def team_storage_growth(spark: SparkSession, folder: str) -> DataFrame:
     """Bytes of files per team and month of last modification, with running
     totals and month-over-month change."""
     return paths.storage_growth(_t(spark, folder, "path_inventory"), _t(spark, folder, "teams"))
+
+
+def denied_burst_accounts(spark: SparkSession, folder: str) -> DataFrame:
+    """Ten-minute windows where an account's denials reach three times its own
+    median per window (and at least two)."""
+    return access.denied_bursts(_t(spark, folder, "file_events"))
