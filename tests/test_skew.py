@@ -29,3 +29,14 @@ def test_salted_join_equals_plain_join_with_a_hot_key(spark):
 def test_no_hot_key_means_plain_join(spark):
     big = spark.range(1000).select((F.col("id") % 500).cast("string").alias("k"))
     assert hot_keys(big, "k", sample=0.5, min_rows=0) == []
+
+
+def test_broadcast_only_under_the_row_bound(spark):
+    from lakeops.functions.dims import sized_broadcast
+
+    small = spark.range(10)
+    big = spark.range(100_000)
+    hinted = big.join(sized_broadcast(small, max_rows=10), "id")._jdf.queryExecution().optimizedPlan().toString()
+    plain = big.join(sized_broadcast(small, max_rows=9), "id")._jdf.queryExecution().optimizedPlan().toString()
+    assert "broadcast" in hinted.lower() and "strategy=broadcast" in hinted.replace(" ", "").lower()
+    assert "strategy=broadcast" not in plain.replace(" ", "").lower()
