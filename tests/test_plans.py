@@ -24,8 +24,10 @@ def folder():
 
 def test_partition_scan_is_pruned(spark):
     df = table_jobs.scan_partition(spark, folder())
-    text = df._jdf.queryExecution().optimizedPlan().toString() + plan_text(df)
-    assert "PartitionFilters: [isnotnull(year" in text or "year#" in text and "PartitionFilters" in text
+    scan = [line for line in plan_text(df).split("\n") if "PartitionFilters" in line][0]
+    filters = scan.split("PartitionFilters: [")[1].split("]")[0]
+    assert "= 2024)" in filters and "= 10)" in filters
+    assert "PushedFilters: []" in scan  # nothing left to filter row by row
 
 
 def test_filters_are_pushed_to_the_scan(spark):
