@@ -1,4 +1,5 @@
-"""Broadcasting dimension tables behind a size check."""
+"""Join helpers for scale: broadcasting dimensions only behind a size check, and
+splitting hot keys of shuffle joins by salting."""
 
 from __future__ import annotations
 
