@@ -88,10 +88,13 @@ def _fit_rates(known: DataFrame, weights: np.ndarray, least: float) -> Column:
     aimed = weights > 0
     wanted = weights * (present[aimed] / weights[aimed]).max()
     start, moved = float(wanted.sum() / present.sum()), np.zeros(len(weights))
+    before = np.full(len(weights), np.inf)
     for _ in range(MOST_STEPS):
         now, overlap = expected(_rate(start, moved, least))
-        if (np.abs(now - wanted) <= TOLERANCE * wanted.sum()).all():
+        # Done at the targets, or as near to them as rates of at least ``least`` allow.
+        if any((np.abs(now - x) <= TOLERANCE * wanted.sum()).all() for x in (wanted, before)):
             break
+        before = now
         ridge = 1e-6 * max(float(np.trace(overlap)), 1.0)
         moved = moved + np.linalg.solve(overlap + ridge * np.eye(len(weights)), now - wanted)
     return _rate(start, moved, least)
