@@ -18,7 +18,7 @@ from lakeops.llm.labelled import TRAINING_ROWS, labelled_texts
 from lakeops.session import work_root
 
 MOST_STEPS = 12
-# Largest part of all tokens by which a domain's expected tokens may be off.
+# Largest part of all tokens by which the domains' expected tokens may be off.
 TOLERANCE = 0.001
 
 
@@ -87,30 +87,32 @@ def _fit_rates(known: DataFrame, weights: np.ndarray, least: float) -> Column:
         return F.lit(max(1.0, least))
     aimed = weights > 0
     wanted = weights * (present[aimed] / weights[aimed]).max()
-    start, moved = float(wanted.sum() / present.sum()), np.zeros(len(weights))
-    before = np.full(len(weights), np.inf)
+    start, moved, step = float(wanted.sum() / present.sum()), np.zeros(len(weights)), np.zeros(len(weights))
+    error = np.inf
     for _ in range(MOST_STEPS):
-        now, overlap = expected(_rate(start, moved, least))
-        # Done at the targets, or as near to them as rates of at least ``least`` allow.
-        if any((np.abs(now - x) <= TOLERANCE * wanted.sum()).all() for x in (wanted, before)):
+        now, overlap = expected(_rate(start, moved + step, least))
+        if (off := float(np.abs(now - wanted).sum())) >= error:
+            step = step / 2  # too far: stay and go half the way
+            continue
+        moved, error = moved + step, off
+        if error <= TOLERANCE * wanted.sum():
             break
-        before = now
         ridge = 1e-6 * max(float(np.trace(overlap)), 1.0)
-        moved = moved + np.linalg.solve(overlap + ridge * np.eye(len(weights)), now - wanted)
+        step = np.linalg.solve(overlap + ridge * np.eye(len(weights)), now - wanted)
     return _rate(start, moved, least)
 
 
 def mix_to_targets(
     documents: DataFrame, labels: DataFrame, label: str, targets: list[float],
-    least_rate: float = 1.0, rows: int = TRAINING_ROWS,
+    least_rate: float = 0.0, least_copies: int = 1, rows: int = TRAINING_ROWS,
 ) -> DataFrame:
     """``document`` (the whole input row), ``tokens``, ``posterior``, ``rate`` and ``copies``.
 
     ``targets`` are the wanted shares of tokens of the domains 0, 1, ..., which ``labels``
     gives for some documents in its column ``label``. The corpus grows to the smallest size
-    at which no domain has to lose tokens, and with the default ``least_rate`` every document
-    stays. ``copies`` rounds the rate up or down by a hash of the document's id and text, so
-    that the expected tokens are kept.
+    at which no domain has to lose tokens. ``copies`` rounds the rate up or down by a hash of
+    the document's id and text, so that the expected tokens are kept, but is never below
+    ``least_copies``: by default every document stays.
 
     NULL and empty texts have no tokens. Repeated rows are documents of their own. Without
     labels all domains are equally likely, and an empty table gives an empty result.
@@ -122,4 +124,6 @@ def mix_to_targets(
 
     rate = _fit_rates(known, weights, least_rate)
     draw = F.pmod(F.xxhash64("document.doc_id", "document.text"), F.lit(1 << 30)) / float(1 << 30)
-    return judged.withColumn("rate", rate).withColumn("copies", F.floor(F.col("rate") + draw).cast("int"))
+    return judged.withColumn("rate", rate).withColumn(
+        "copies", F.greatest(F.floor(F.col("rate") + draw).cast("int"), F.lit(least_copies))
+    )
