@@ -5,6 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import MapType, VariantType
 
 # Largest number of rows a dimension may have to be broadcast to every task.
 DEFAULT_BROADCAST_ROWS = 200_000
@@ -56,17 +57,18 @@ def salted_join(big: DataFrame, small: DataFrame, big_key: str, small_key: str,
     """Join ``big`` to ``small`` (one row per key on the small side is typical)
     with hot keys of ``big`` split ``ways`` ways.
 
-    Rows of a hot key get a random salt; the matching ``small`` rows are copied
+    Rows of a hot key get a salt from a hash of their values; the matching ``small`` rows are copied
     once per salt, so each hot key is spread over ``ways`` tasks. Other keys use
-    salt 0 and are joined as usual. The random salt only decides where a row is
-    joined, never whether it matches, so task retries give the same result.
+    salt 0 and are joined as usual. A task that runs again gives its rows the same
+    salts, so none is lost or doubled.
     """
     hot = hot_keys(big, big_key) if hot is None else hot
     if not hot:
         return big.join(small, big[big_key] == small[small_key], how)
     is_hot_big = F.col(big_key).isin(hot)
     is_hot_small = F.col(small_key).isin(hot)
-    b = big.withColumn("_salt", F.when(is_hot_big, (F.rand() * ways).cast("int")).otherwise(F.lit(0)))
+    spread = F.xxhash64(*(f.name for f in big.schema.fields if not isinstance(f.dataType, (MapType, VariantType))))
+    b = big.withColumn("_salt", F.when(is_hot_big, F.pmod(spread, F.lit(ways)).cast("int")).otherwise(F.lit(0)))
     s = small.withColumn(
         "_salt_s",
         F.explode(F.when(is_hot_small, F.sequence(F.lit(0), F.lit(ways - 1))).otherwise(F.array(F.lit(0)))),

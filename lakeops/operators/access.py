@@ -19,11 +19,6 @@ from lakeops.functions.dims import DEFAULT_BROADCAST_ROWS, salted_join, sized_br
 from lakeops.functions.groups import parse_group_list
 from lakeops.functions.times import ntz_micros
 
-# Largest team list the access matrix enumerates per resource.
-MAX_GRID_TEAMS = 10_000
-
-# Bound on path-doubling rounds through the group graph.
-MAX_GROUP_DEPTH = 64
 
 
 def direct_groups(memberships: DataFrame) -> DataFrame:
@@ -62,11 +57,7 @@ def group_closure(group_parents: DataFrame) -> DataFrame:
         "group_name", F.col("parent").alias("ancestor"), F.lit(1).alias("distance")
     ).checkpoint()
     state = reached.agg(F.count(F.lit(1)), F.sum("distance")).first()
-    rounds = 0
     while True:
-        rounds += 1
-        if rounds > MAX_GROUP_DEPTH:
-            raise RuntimeError(f"group nesting deeper than 2^{MAX_GROUP_DEPTH} levels")
         right = reached.select(
             F.col("group_name").alias("_via"), F.col("ancestor").alias("_next"), F.col("distance").alias("_d2")
         )
@@ -240,9 +231,7 @@ def access_matrix(inventory: DataFrame, teams: DataFrame, user_groups: DataFrame
     ).select("path", "owner", F.col("group_name").alias("_rgroup"), "mode")
     # The team list is a fixed-size dimension; each resource row lists every team
     # by exploding it as a literal array, a projection rather than a join.
-    team_rows = teams.select("team", "account").limit(MAX_GRID_TEAMS + 1).collect()
-    if len(team_rows) > MAX_GRID_TEAMS:
-        raise ValueError(f"access_matrix supports at most {MAX_GRID_TEAMS} teams")
+    team_rows = teams.select("team", "account").collect()
     principals = F.array(*[
         F.struct(F.lit(r["team"]).alias("team"), F.lit(r["account"]).alias("account")) for r in team_rows
     ]) if team_rows else F.array().cast("array<struct<team:string,account:string>>")
@@ -441,9 +430,9 @@ def account_activity_sessions(events: DataFrame, gap_seconds: int = 1800, bucket
     """
     gap = gap_seconds * 1_000_000
     width = bucket_seconds * 1_000_000
-    e = distinct_events(events).select("account", "ts", "denied", ntz_micros(F.col("ts")).alias("_us"))
+    e = distinct_events(events).select("event_id", "account", "ts", "denied", ntz_micros(F.col("ts")).alias("_us"))
     e = e.withColumn("_b", F.floor(F.col("_us") / F.lit(width)))
-    in_bucket = Window.partitionBy("account", "_b").orderBy("_us")
+    in_bucket = Window.partitionBy("account", "_b").orderBy("_us", "event_id")
     e = e.withColumn("_prev", F.lag("_us").over(in_bucket))
     e = e.withColumn("_local_new", F.col("_prev").isNotNull() & ((F.col("_us") - F.col("_prev")) > gap))
     per_bucket = e.groupBy("account", "_b").agg(
@@ -462,7 +451,7 @@ def account_activity_sessions(events: DataFrame, gap_seconds: int = 1800, bucket
     tagged = e.join(per_bucket, ["account", "_b"])
     is_new = F.when(F.col("_prev").isNull(), F.col("_first_new")).otherwise(F.col("_local_new"))
     tagged = tagged.withColumn("_new", is_new.cast("long"))
-    running = Window.partitionBy("account", "_b").orderBy("_us").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    running = Window.partitionBy("account", "_b").orderBy("_us", "event_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     tagged = tagged.withColumn("session_no", F.col("_offset") + F.sum("_new").over(running))
     return tagged.groupBy("account", "session_no").agg(
         F.min("ts").alias("session_start"),

@@ -212,7 +212,7 @@ def subject_pattern_discovery(messages: DataFrame, expected: DataFrame, min_days
         exp, (F.col("mailbox") == F.col("_exp_mailbox")) & contains_ci(F.col("subject"), F.col("pattern")), "left_semi"
     )
     uncovered = msgs.join(covered.select("message_id"), "message_id", "left_anti")
-    stems = uncovered.withColumn("stem", subject_stem(F.col("subject"))).where(F.length("stem") >= 3)
+    stems = uncovered.withColumn("stem", subject_stem(F.col("subject"))).where(F.length("stem") > 0)
     mail_days = msgs.groupBy("mailbox").agg(F.count_distinct(F.to_date("received_at")).alias("_mail_days"))
     per_stem = stems.groupBy("mailbox", "stem").agg(
         F.count_distinct(F.to_date("received_at")).alias("days_seen"),

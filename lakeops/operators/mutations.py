@@ -66,7 +66,7 @@ def _rewrite(spark: SparkSession, name: str, new_rows: DataFrame, affected: Data
         # Partitions of the staged rows replace theirs; others are untouched.
         _with_overwrite_mode(spark, "dynamic", lambda: staged.write.insertInto(name, overwrite=True))
         kept = staged.select(*part_cols).distinct()
-        emptied = affected.join(kept, part_cols, "left_anti").collect()
+        emptied = _in_partitions(affected, kept, part_cols, "left_anti").collect()
         for row in emptied:
             spec = {c: row[c] for c in part_cols}
             spark.sql(f"ALTER TABLE {quote_ident(name)} DROP IF EXISTS PARTITION ({partition_clause(spec)})")
@@ -74,6 +74,15 @@ def _rewrite(spark: SparkSession, name: str, new_rows: DataFrame, affected: Data
     _remove_folder(spark, path)
 
 
+def _in_partitions(rows: DataFrame, partitions: DataFrame, part_cols: list[str], how: str) -> DataFrame:
+    """Semi or anti join on the partition values; a NULL value equals NULL."""
+    named = partitions.toDF(*(f"_other_{c}" for c in part_cols))
+    same = F.lit(True)
+    for c in part_cols:
+        same &= F.col(c).eqNullSafe(F.col(f"_other_{c}"))
+    return rows.join(named, same, how)
+
+
 def _affected_partitions(table: DataFrame, touched: Column, part_cols: list[str]) -> DataFrame:
     """Distinct partition values holding at least one row where ``touched`` is true."""
     return table.where(F.coalesce(touched, F.lit(False))).select(*part_cols).distinct()
@@ -97,7 +106,7 @@ def update_where(spark: SparkSession, name: str, assignments: Mapping[str, Colum
     part_cols = _partition_columns(spark, name)
     if part_cols and c is not None and not set(assignments) & set(part_cols):
         affected = _affected_partitions(table, c, part_cols)
-        source = table.join(sized_broadcast(affected), part_cols, "left_semi")
+        source = _in_partitions(table, sized_broadcast(affected), part_cols, "left_semi")
         _rewrite(spark, name, source.withColumns(exprs), affected, part_cols)
     else:
         _rewrite(spark, name, table.withColumns(exprs), None, part_cols)
@@ -110,7 +119,7 @@ def retain_where(spark: SparkSession, name: str, cond: Column | str) -> None:
     part_cols = _partition_columns(spark, name)
     if part_cols:
         affected = _affected_partitions(table, ~keep, part_cols)
-        source = table.join(sized_broadcast(affected), part_cols, "left_semi")
+        source = _in_partitions(table, sized_broadcast(affected), part_cols, "left_semi")
         _rewrite(spark, name, source.where(keep), affected, part_cols)
     else:
         _rewrite(spark, name, table.where(keep), None, part_cols)
@@ -194,6 +203,10 @@ def change_column_type(spark: SparkSession, name: str, column: str, new_type: st
     """Retype a column, keeping its values. A value that does not fit the new
     type fails the job before the table is touched."""
     table = spark.table(name)
+    known = [c for c in table.columns if c.lower() == column.lower()]
+    if not known:
+        raise ValueError(f"{name} has no column {column}")
+    column = known[0]
     target = F.col(column).try_cast(new_type)
     checked = F.when(
         F.col(column).isNotNull() & target.isNull(),

@@ -51,7 +51,7 @@ def _run_step(log: _Log, name: str, category: str, operation: str, action: Calla
         details = action() or ""
     except Exception as exc:
         message = f"{type(exc).__name__}: {str(exc).splitlines()[0] if str(exc) else ''}"
-        log.add(name, category, operation, "FAIL", message[:500], traceback.format_exc(limit=3)[-2000:])
+        log.add(name, category, operation, "FAIL", message, traceback.format_exc())
         return False
     log.add(name, category, operation, "PASS", "ok", details)
     return True

@@ -304,8 +304,10 @@ def daily_ops_entry(spark: SparkSession, folder: str, n: int = 5, year: int = 20
 # ---------------------------------------------------------------- archives
 
 def archive_members(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per member of each archive that opens."""
-    return zips.archive_members(_t(spark, folder, "project_archives"))
+    """One row per member of each archive that opens; those that do not open go to a quarantine table."""
+    archives = _t(spark, folder, "project_archives")
+    zips.corrupt_archives(archives).write.format("parquet").saveAsTable(f"{scratch_database(spark, 'members')}.quarantine")
+    return zips.archive_members(archives)
 
 
 def extract_code_blocks(spark: SparkSession, folder: str) -> DataFrame:

@@ -35,6 +35,10 @@ def read_archive_files(spark: SparkSession, folder: str, glob: str = "*.egp") ->
     )
 
 
+# Unpacked bytes that a task gathers before it passes them on.
+YIELD_BYTES = 32_000_000
+
+
 def _name_matcher(name_filter):
     if name_filter is None:
         return None
@@ -62,26 +66,32 @@ def _expand_batches(batches, name_filter):
             try:
                 with zipfile.ZipFile(io.BytesIO(bytes(blob))) as zf:
                     infos = zf.infolist()
-                    members = []
+                    emit(path, None, None, None, len(infos), False, None)
                     for pos, info in enumerate(infos, start=1):
                         if match is not None and not match(info.filename):
                             continue
-                        members.append((pos, info.filename, zf.read(info)))
+                        try:
+                            data = zf.read(info)
+                        except Exception as exc:  # the other members are still good
+                            emit(path, pos, info.filename, None, None, False, f"{type(exc).__name__}: {exc}")
+                            continue
+                        emit(path, pos, info.filename, data, len(data), True, None)
             except Exception as exc:  # a corrupt archive is reported, not fatal
                 emit(path, None, None, None, None, False, f"{type(exc).__name__}: {exc}")
-                continue
-            emit(path, None, None, None, len(infos), False, None)
-            for pos, name, data in members:
-                emit(path, pos, name, data, len(data), True, None)
+            if sum(x or 0 for x in out["size"]) > YIELD_BYTES:
+                yield pd.DataFrame(out)
+                for values in out.values():
+                    values.clear()
         yield pd.DataFrame(out)
 
 
 def expand_archives(archives: DataFrame, name_filter=None) -> DataFrame:
-    """Member rows and one status row per archive.
+    """Member rows, one status row per archive and one row per unreadable member.
 
     Member rows: is_member true, position (1-based, stored order), member_name,
     content and size. Status rows: is_member false, size = number of members
-    (NULL when the archive does not open) and error (NULL when it opens).
+    (NULL when the archive does not open) and error (NULL when it opens). An unreadable
+    member has is_member false, its position, name and error; the rest of its archive is kept.
     ``name_filter`` is a regular expression or a predicate on member names;
     positions are unchanged by it.
     """
@@ -99,11 +109,18 @@ def archive_members(archives: DataFrame, name_filter=None) -> DataFrame:
 
 def archive_status(archives: DataFrame, name_filter=None) -> DataFrame:
     """One row per archive: path, opened, n_members, error."""
-    return expand_archives(archives, name_filter).where(~F.col("is_member")).select(
+    return expand_archives(archives, name_filter).where(~F.col("is_member") & F.col("position").isNull()).select(
         "path", F.col("error").isNull().alias("opened"), F.col("size").alias("n_members"), "error"
     )
 
 
+def unreadable_members(archives: DataFrame, name_filter=None) -> DataFrame:
+    """Members that cannot be read in archives that open: path, position, member_name, reason."""
+    return expand_archives(archives, name_filter).where(~F.col("is_member") & F.col("position").isNotNull()).select(
+        "path", "position", "member_name", F.col("error").alias("reason")
+    )
+
+
 def corrupt_archives(archives: DataFrame) -> DataFrame:
     """Archives that cannot be opened: path, size_bytes, modified_at, reason."""
     status = expand_archives(archives, lambda _name: False).where(

@@ -2,7 +2,7 @@
 
 Every job reads Parquet files as a stream with a declared schema, keeps its
 progress in a checkpoint folder, and can be stopped after any micro-batch and
-restarted from that checkpoint. Stateful steps are bounded by event-time
+restarted from that checkpoint. Check logs are landed whole and summed up when read. Stateful steps are bounded by event-time
 watermarks (three days of lateness by default): deduplication by id, windowed
 aggregation and the stream-stream join all drop their state once the
 watermark passes.
@@ -64,36 +64,35 @@ def _run(query_builder, checkpoint: str):
 
 # ---------------------------------------------------------------- check-log summaries
 
-SUMMARY_SCHEMA = (
-    "run_id long, total long, passed long, failed long, warnings long, "
-    "started timestamp_ntz, ended timestamp_ntz"
-)
+LANDED_LINES = "run_id long, seq long, status string, ts timestamp_ntz"
 
 
 def run_check_log_summary(spark: SparkSession, source: str, schema: StructType, out: str, checkpoint: str,
                           max_files: int | None = None) -> None:
-    """Maintain per-run summaries from a streamed check log (re-sent lines once)."""
-    log = stream_source(spark, source, schema, max_files)
-    unique = (
-        log.withColumn("_et", event_time(F.col("ts")))
-        .withWatermark("_et", LATENESS)
-        .dropDuplicatesWithinWatermark(["run_id", "seq"])
-    )
-    s = normalize_status(F.col("status"))
-    summary = unique.groupBy("run_id").agg(
+    """Land the lines of a streamed check log, however late they come.
+
+    A batch that is repeated after a failure writes the same files again.
+    """
+    log = stream_source(spark, source, schema, max_files).select("run_id", "seq", "status", "ts")
+    _run(log.writeStream.foreachBatch(_batch_log_writer(out)), checkpoint)
+
+
+def check_log_summaries(spark: SparkSession, out: str) -> DataFrame:
+    """Summaries of all runs landed so far, with pass rate, duration and verdict; re-sent lines count once."""
+    if path_kind(spark, out) is None:  # no batch yet
+        lines = spark.createDataFrame([], LANDED_LINES)
+    else:
+        lines = spark.read.schema(LANDED_LINES).parquet(out)
+    lines = lines.groupBy("run_id", "seq").agg(F.min(F.struct("ts", "status")).alias("line"))
+    s = normalize_status(F.col("line.status"))
+    rows = lines.groupBy("run_id").agg(
         F.count(F.lit(1)).alias("total"),
         F.count_if(s == "PASS").alias("passed"),
         F.count_if(s == "FAIL").alias("failed"),
         F.count_if(s == "WARNING").alias("warnings"),
-        F.min("ts").alias("started"),
-        F.max("ts").alias("ended"),
+        F.min("line.ts").alias("started"),
+        F.max("line.ts").alias("ended"),
     )
-    _run(summary.writeStream.outputMode("update").foreachBatch(_batch_log_writer(out)), checkpoint)
-
-
-def check_log_summaries(spark: SparkSession, out: str) -> DataFrame:
-    """The current per-run summaries with pass rate, duration and verdict."""
-    rows = latest_by_key(spark, out, ["run_id"], StructType.fromDDL(SUMMARY_SCHEMA))
     return rows.select(
         "run_id", "total", "passed", "failed", "warnings",
         F.when(F.col("total") > 0, F.col("passed") * 100.0 / F.col("total")).otherwise(F.lit(0.0)).alias("pass_rate"),

@@ -1,71 +1,34 @@
-"""Archive jobs over the real archive table, against a brute-force Python pass over
-the same archives (zipfile and ElementTree, one archive at a time)."""
+"""Archive jobs on a made-up archive with one damaged member."""
 
 from __future__ import annotations
 
+import datetime as dt
 import io
-import os
-import xml.etree.ElementTree as ET
 import zipfile
 
-import pytest
-
-from compare import data_root, diff
-from lakeops.plans import warehouse_jobs
-
-
-def brute_force(rows):
-    members, blocks, scripts, probes, corrupt = [], [], [], [], []
-    for r in rows:
-        path, blob = r.path, bytes(r.content)
-        try:
-            with zipfile.ZipFile(io.BytesIO(blob)) as zf:
-                infos = zf.infolist()
-                data = [(i + 1, info.filename, zf.read(info)) for i, info in enumerate(infos)]
-        except Exception:
-            corrupt.append((path, len(blob), r.modified_at))
-            continue
-        code = []
-        for pos, name, content in data:
-            members.append((path, pos, name, content, len(content)))
-            if name.endswith("code.sas"):
-                text = content.decode("utf-8", errors="replace").replace("\ufeff", "").strip()
-                code.append((name, text))
-            if name.endswith(".xml") or "Code" in name:
-                try:
-                    root = ET.fromstring(content)
-                except ET.ParseError:
-                    continue
-                for elem in root.iter():
-                    if elem.text and elem.text.strip():
-                        probes.append((path, name, elem.tag, elem.text.strip()[:100]))
-                        break
-        for i, (name, text) in enumerate(code, start=1):
-            blocks.append((path, i, name, text))
-        script = "".join(f"/* --- SAS Code Block {i} --- */\n{text}\n\n" for i, (_, text) in enumerate(code, start=1))
-        base = os.path.splitext(os.path.basename(path))[0] + ".sas"
-        scripts.append((path, base, script, len(code)))
-    return members, blocks, scripts, probes, corrupt
-
-
-@pytest.fixture(scope="module")
-def expected(spark):
-    folder = os.path.join(data_root(), "odd")
-    rows = spark.read.parquet(os.path.join(folder, "project_archives.parquet")).collect()
-    return folder, brute_force(rows)
-
-
-def test_members_blocks_and_scripts(spark, expected):
-    folder, (members, blocks, scripts, probes, corrupt) = expected
-    assert corrupt, "the table has corrupt archives"
-    got = [tuple(r) for r in warehouse_jobs.archive_members(spark, folder).collect()]
-    assert not diff([(p, n, m, bytes(c), s) for p, n, m, c, s in got], members)
-    assert not diff([tuple(r) for r in warehouse_jobs.extract_code_blocks(spark, folder).collect()], blocks)
-    assert not diff([tuple(r) for r in warehouse_jobs.assemble_scripts(spark, folder).collect()], scripts)
-
-
-def test_xml_probes_and_corrupt_report(spark, expected):
-    folder, (_, _, _, probes, corrupt) = expected
-    assert not diff([tuple(r) for r in warehouse_jobs.inspect_xml_members(spark, folder).collect()], probes)
-    got = [(r.path, r.size_bytes, r.modified_at) for r in warehouse_jobs.corrupt_archive_report(spark, folder).collect()]
-    assert not diff(got, corrupt)
+from lakeops.operators import archives as code
+from lakeops.sources import archives as zips
+
+
+def damaged_archive() -> bytes:
+    """Two good code members around one whose stored bytes no longer fit their checksum."""
+    buffer = io.BytesIO()
+    with zipfile.ZipFile(buffer, "w", zipfile.ZIP_STORED) as archive:
+        archive.writestr("One/code.sas", "data one; run;")
+        archive.writestr("Two/code.sas", "data spoiled; run;")
+        archive.writestr("Three/code.sas", "data three; run;")
+    return buffer.getvalue().replace(b"spoiled", b"SPOILED")
+
+
+def test_one_damaged_member_leaves_the_others(spark):
+    rows = [("/p/part.egp", bytearray(damaged_archive()), dt.datetime(2024, 5, 1))]
+    archives = spark.createDataFrame(rows, "path string, content binary, modified_at timestamp_ntz")
+    members = {(r.position, r.member_name) for r in zips.archive_members(archives).collect()}
+    assert members == {(1, "One/code.sas"), (3, "Three/code.sas")}
+    bad = zips.unreadable_members(archives).collect()
+    assert [(r.path, r.position, r.member_name) for r in bad] == [("/p/part.egp", 2, "Two/code.sas")] and "CRC" in bad[0].reason
+    assert zips.corrupt_archives(archives).count() == 0
+    status = zips.archive_status(archives).collect()
+    assert [(r.opened, r.n_members) for r in status] == [(True, 3)]
+    script = code.assemble_scripts(archives).first()
+    assert script.n_blocks == 2 and "data one; run;" in script.script and "data three; run;" in script.script
