@@ -142,6 +142,12 @@ def upsert_by_key(spark: SparkSession, name: str, changes: DataFrame, key: Seque
     _rewrite(spark, name, merged, None, _partition_columns(spark, name))
 
 
+def delete_by_key(spark: SparkSession, name: str, keys: DataFrame, key: Sequence[str]) -> None:
+    """Remove the rows whose key appears in ``keys``; a NULL key matches nothing."""
+    table = spark.table(name)
+    _rewrite(spark, name, table.join(keys.select(*key), list(key), "left_anti"), None, _partition_columns(spark, name))
+
+
 def truncate_table(spark: SparkSession, name: str) -> None:
     """Remove all rows and keep the schema; refused by Spark for external tables."""
     spark.sql(f"TRUNCATE TABLE {quote_ident(name)}")

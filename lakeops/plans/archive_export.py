@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeops.operators.archives import assemble_scripts
-from lakeops.operators.mutations import upsert_by_key
+from lakeops.operators.mutations import delete_by_key, upsert_by_key
+from lakeops.session import work_root
 from lakeops.sources.archives import corrupt_archives
 
 SCRIPT_TABLE_SCHEMA = "path string, script_name string, script string, n_blocks int, modified_at timestamp_ntz"
@@ -34,22 +35,24 @@ def export_changed_archives(spark: SparkSession, archives: DataFrame, script_tab
         .unionByName(spark.table(quarantine_table).select("path", "modified_at"))
         .groupBy("path").agg(F.max("modified_at").alias("_done"))
     )
+    # Kept in the shared folder: the tables it was compared with change below.
+    work_root(spark)
     todo = (
         archives.join(seen, "path", "left")
         .where(F.col("_done").isNull() | (F.col("modified_at") > F.col("_done")))
         .drop("_done")
-        .cache()
+        .checkpoint()
     )
-    try:
-        n = todo.count()
-        if n == 0:
-            return 0
-        versions = todo.select(F.col("path").alias("_p"), "modified_at")
-        scripts = assemble_scripts(todo)
-        scripts = scripts.join(versions, scripts["path"] == versions["_p"]).drop("_p")
-        upsert_by_key(spark, script_table, scripts, ["path"])
-        bad = corrupt_archives(todo)
-        upsert_by_key(spark, quarantine_table, bad, ["path"])
-        return n
-    finally:
-        todo.unpersist()
+    n = todo.count()
+    if n == 0:
+        return 0
+    versions = todo.select(F.col("path").alias("_p"), "modified_at")
+    scripts = assemble_scripts(todo)
+    scripts = scripts.join(versions, scripts["path"] == versions["_p"]).drop("_p")
+    upsert_by_key(spark, script_table, scripts, ["path"])
+    bad = corrupt_archives(todo)
+    upsert_by_key(spark, quarantine_table, bad, ["path"])
+    # An archive that broke has no script any more, a repaired one is no longer in quarantine.
+    delete_by_key(spark, script_table, bad, ["path"])
+    delete_by_key(spark, quarantine_table, scripts, ["path"])
+    return n

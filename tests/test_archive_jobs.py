@@ -32,3 +32,18 @@ def test_one_damaged_member_leaves_the_others(spark):
     assert [(r.opened, r.n_members) for r in status] == [(True, 3)]
     script = code.assemble_scripts(archives).first()
     assert script.n_blocks == 2 and "data one; run;" in script.script and "data three; run;" in script.script
+
+
+def test_export_follows_archives_that_break_or_are_repaired(spark):
+    from lakeops.plans.archive_export import export_changed_archives
+    from lakeops.session import scratch_database
+
+    good, broken = bytearray(damaged_archive()), bytearray(b"made up: not an archive")
+    scripts, quarantine = (f"{scratch_database(spark, 'export')}.{t}" for t in ("scripts", "quarantine"))
+    for day, (one, two) in enumerate([(good, broken), (broken, good)], start=1):
+        rows = [("/p/one.egp", one, dt.datetime(2024, 5, day)), ("/p/two.egp", two, dt.datetime(2024, 5, day))]
+        archives = spark.createDataFrame(rows, "path string, content binary, modified_at timestamp_ntz")
+        assert export_changed_archives(spark, archives, scripts, quarantine) == 2
+        intact = "/p/one.egp" if day == 1 else "/p/two.egp"
+        assert [r.path for r in spark.table(scripts).collect()] == [intact]
+        assert [r.path for r in spark.table(quarantine).collect()] == [({"/p/one.egp", "/p/two.egp"} - {intact}).pop()]
