@@ -15,9 +15,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakeops.functions import modes, paths
-from lakeops.functions.dims import DEFAULT_BROADCAST_ROWS, salted_join, sized_broadcast
+from lakeops.functions.dims import DEFAULT_BROADCAST_ROWS, hot_keys, lookup_join, salted_join, sized_broadcast
 from lakeops.functions.groups import parse_group_list
 from lakeops.functions.times import ntz_micros
+from lakeops.session import work_root
 
 
 
@@ -50,8 +51,6 @@ def group_closure(group_parents: DataFrame) -> DataFrame:
     checkpointed to the shared checkpoint folder, and a nesting depth of n needs
     about log2(n) + 1 rounds.
     """
-    from lakeops.session import work_root
-
     work_root(group_parents.sparkSession)
     reached = group_edges(group_parents).select(
         "group_name", F.col("parent").alias("ancestor"), F.lit(1).alias("distance")
@@ -158,18 +157,20 @@ def authorize_sessions(sessions: DataFrame, user_groups: DataFrame, teams: DataF
     """Whether each session's user held a group allowed to use the session's account.
 
     ``user_groups`` is effective_groups (user_name, group_name, ...). via_group is
-    the allowed group with the smallest name. Each session joins its user's
-    groups (a handful per user), then a broadcast of the allowed (account,
-    group) pairs, then one aggregation per session.
+    the allowed group with the smallest name. Groups are first reduced to one row
+    per user and account, so sessions meet them in a single join and are never
+    multiplied by their users' groups. Repeated session rows count once.
     """
-    allowed = sized_broadcast(account_groups(teams).withColumn("_ok", F.lit(True)))
-    ug = user_groups.select(F.col("user_name").alias("_u"), F.col("group_name"))
-    s = sessions.select("session_id", "user_name", "account")
-    joined = s.join(ug, s["user_name"] == ug["_u"], "left").join(allowed, ["account", "group_name"], "left")
-    per_session = joined.groupBy("session_id", "user_name", "account").agg(
-        F.min(F.when(F.col("_ok"), F.col("group_name"))).alias("via_group")
-    )
-    return per_session.select(
+    work_root(sessions.sparkSession)
+    allowed = sized_broadcast(account_groups(teams))
+    rights = (
+        user_groups.join(allowed, "group_name")
+        .groupBy(F.col("user_name").alias("_user"), F.col("account").alias("_account"))
+        .agg(F.min("group_name").alias("via_group"))
+        .checkpoint()
+    )
+    s = sessions.select("session_id", "user_name", "account").distinct()
+    return lookup_join(s, rights, "user_name", "_user", also={"account": "_account"}, scanned=sessions).select(
         "session_id", "user_name", "account", F.col("via_group").isNotNull().alias("allowed"), "via_group"
     )
 
@@ -179,7 +180,7 @@ def distinct_events(file_events: DataFrame) -> DataFrame:
     return file_events.dropDuplicates(["event_id"])
 
 
-def effective_access(events: DataFrame, inventory: DataFrame, user_groups: DataFrame) -> DataFrame:
+def effective_access(events: DataFrame, inventory: DataFrame, user_groups: DataFrame, scanned: DataFrame | None = None) -> DataFrame:
     """Allow or deny each event by the resource's owner, group and other bits.
 
     The first class that applies decides: owner (account is the owner), then
@@ -187,28 +188,26 @@ def effective_access(events: DataFrame, inventory: DataFrame, user_groups: DataF
     Events on paths not in the inventory get class 'missing' and NULL allowed;
     a NULL mode gives the class and NULL allowed.
 
-    The events meet the inventory on path in a shuffle join whose hot paths
-    (found from a sample of the events) are salted and split many ways, and
-    then the (account, group)
-    memberships on both keys. The membership side is not forced into a
-    broadcast: adaptive execution broadcasts it when its measured size is
-    under the threshold, and otherwise joins by shuffle, so no extra pass over
-    the events is needed to find their accounts.
+    The events meet the inventory on path in a shuffle join whose hot paths are
+    salted and split many ways. Memberships are reduced to the accounts that
+    occur in events; those few rows are broadcast, so events are not shuffled a
+    second time. Accounts and hot paths are found in ``scanned``, the stored
+    events before repeated rows are removed (by default ``events``).
     """
+    work_root(events.sparkSession)
+    scanned = events if scanned is None else scanned
     res = inventory.select(
         F.col("path").alias("_rpath"), F.col("owner"), F.col("group_name").alias("_rgroup"), F.col("mode")
     )
     acct_groups = (
         user_groups.select(F.col("user_name").alias("_gacct"), F.col("group_name").alias("_ggroup"))
         .distinct()
+        .join(scanned.select(F.col("account").alias("_gacct")).distinct(), "_gacct", "left_semi")
         .withColumn("_in_group", F.lit(True))
+        .checkpoint()
     )
-    with_res = salted_join(events, res, "path", "_rpath", "left")
-    with_grp = with_res.join(
-        acct_groups,
-        (F.col("account") == F.col("_gacct")) & (F.col("_rgroup") == F.col("_ggroup")),
-        "left",
-    )
+    with_res = salted_join(events, res, "path", "_rpath", "left", hot=hot_keys(scanned, "path"))
+    with_grp = lookup_join(with_res, acct_groups, "account", "_gacct", also={"_rgroup": "_ggroup"}, scanned=scanned)
     klass = F.when(F.col("_rpath").isNull(), "missing").otherwise(
         modes.access_class(F.col("account"), F.col("owner"), F.coalesce(F.col("_in_group"), F.lit(False)))
     )

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakeops.functions import paths as P
-from lakeops.functions.dims import salted_join, sized_broadcast
+from lakeops.functions.dims import lookup_join, salted_join, sized_broadcast
 from lakeops.operators.ordinal import with_ordinal
 
 
@@ -165,7 +165,7 @@ def orphaned_paths(inventory: DataFrame, memberships: DataFrame, teams: DataFram
         spark.createDataFrame([(o,) for o in extra_owners], "_known string")
     ).distinct().withColumn("_is_known", F.lit(True))
     tagged = team_area(inventory, teams, include_root=True)
-    joined = tagged.join(known, tagged["owner"] == known["_known"], "left")
+    joined = lookup_join(tagged, known, "owner", "_known", scanned=inventory)
     reason = (
         F.when(F.col("owner").isNull(), "no owner")
         .when(F.col("_is_known").isNull(), "unknown owner")

@@ -53,8 +53,9 @@ def authorize_sessions(spark: SparkSession, folder: str) -> DataFrame:
 
 def effective_access(spark: SparkSession, folder: str) -> DataFrame:
     """Allowed or denied for each distinct file event by the resource's mode."""
-    events = access.distinct_events(_t(spark, folder, "file_events"))
-    return access.effective_access(events, _t(spark, folder, "path_inventory"), effective_groups(spark, folder))
+    stored = _t(spark, folder, "file_events")
+    inventory, groups = _t(spark, folder, "path_inventory"), effective_groups(spark, folder)
+    return access.effective_access(access.distinct_events(stored), inventory, groups, scanned=stored)
 
 
 def access_matrix(spark: SparkSession, folder: str) -> DataFrame:
@@ -331,7 +332,7 @@ def corrupt_archive_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def archive_script_export(spark: SparkSession, folder: str) -> DataFrame:
-    """Write one script file per archive (and a quarantine of corrupt archives);
+    """Write one text file per archive (and a quarantine of corrupt archives);
     return the script rows read back from the script table."""
     archives = _t(spark, folder, "project_archives")
     db = scratch_database(spark, "scripts")
