@@ -10,8 +10,13 @@ two newlines.
 
 from __future__ import annotations
 
+import hashlib
+import uuid
+from collections.abc import Iterator
+
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyarrow import fs
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -72,14 +77,25 @@ def assemble_scripts(archives: DataFrame, suffix: str = CODE_SUFFIX) -> DataFram
 
 
 def write_script_files(scripts: DataFrame, out_dir: str) -> None:
-    """Write each script as a UTF-8 text file under ``out_dir/script_name=<name>/``.
+    """Write each script as a UTF-8 text file of its own name, exactly as it is.
 
-    One write job; each archive's script is one row of the text source, so a
-    script's own line breaks are kept.
+    Archives in different places may have the same name, so each file lies in a folder
+    of its archive: ``out_dir/<first 16 hex digits of the SHA-256 of path>/<script_name>``.
+    Tasks write their own files and move them into place when they are complete, so a task
+    that runs again replaces them. ``out_dir`` must be a folder that all executors share.
     """
-    scripts.select("script_name", "script").write.mode("error").partitionBy("script_name").option(
-        "lineSep", "\n"
-    ).text(out_dir)
+
+    def write(rows: Iterator[Row]) -> None:
+        store, root = fs.FileSystem.from_uri(out_dir)
+        for row in rows:
+            folder = f"{root}/{hashlib.sha256(row.path.encode()).hexdigest()[:16]}"
+            store.create_dir(folder)
+            partial = f"{folder}/.{uuid.uuid4().hex}"
+            with store.open_output_stream(partial) as out:
+                out.write(row.script.encode())
+            store.move(partial, f"{folder}/{row.script_name}")
+
+    scripts.select("path", "script_name", "script").foreachPartition(write)
 
 
 def _first_text_element(blob: bytes):

@@ -47,3 +47,20 @@ def test_export_follows_archives_that_break_or_are_repaired(spark):
         intact = "/p/one.egp" if day == 1 else "/p/two.egp"
         assert [r.path for r in spark.table(scripts).collect()] == [intact]
         assert [r.path for r in spark.table(quarantine).collect()] == [({"/p/one.egp", "/p/two.egp"} - {intact}).pop()]
+
+
+def test_each_script_is_a_file_of_its_own_name(spark):
+    from pathlib import Path
+
+    from lakeops.session import new_work_dir
+
+    scripts = spark.createDataFrame(
+        [("/a/job.egp", "job.sas", "one;\r\ntwo; é"), ("/b/job.egp", "job.sas", ""), ("/b/x y.egp", "x y.sas", "three;\n\n")],
+        "path string, script_name string, script string",
+    )
+    out = new_work_dir(spark, "script_files")
+    code.write_script_files(scripts, out)
+    files = [f for f in Path(out.removeprefix("file:")).rglob("*") if f.is_file()]
+    assert sorted((f.name, f.read_bytes().decode()) for f in files) == [
+        ("job.sas", ""), ("job.sas", "one;\r\ntwo; é"), ("x y.sas", "three;\n\n")
+    ]
