@@ -182,36 +182,40 @@ def days_in_year(spark: SparkSession, year: int) -> DataFrame:
 
 # Reply and forward markers stripped from the start of a subject, in any case.
 _REPLY_PREFIX = r"^(?i)(\s*(re|fw|fwd)\s*:\s*)+"
-# A trailing date such as ' - 2024-01-01' or ' 2024/01/01'.
-_TRAILING_DATE = r"[\s\-_:]*\d{4}[-/.]\d{2}[-/.]\d{2}\s*$"
+# Signs left at the ends of a text once numbers are cut out of it.
+_LOOSE_ENDS = r"^[\s\-_:/.#(]+|[\s\-_:/.#(]+$"
 
 
 def subject_stem(subject) -> F.Column:
-    """A subject reduced to its recurring part: reply/forward prefixes and a
-    trailing date removed, digits runs collapsed, white space squeezed, lower case."""
-    s = F.regexp_replace(subject, _REPLY_PREFIX, "")
-    s = F.regexp_replace(s, _TRAILING_DATE, "")
-    s = F.regexp_replace(s, r"\s+", " ")
-    return F.lower(F.trim(s))
+    """The recurring part of a subject, in lower case: its longest piece without digits.
+
+    Reply and forward prefixes are removed first. Dates and running numbers change from
+    mail to mail, so they are never part of it. What remains stands in the subject as it
+    is, so a pattern made of it finds the subject again. Of equally long pieces the one
+    that sorts last is taken.
+    """
+    pieces = F.transform(
+        F.split(F.lower(F.regexp_replace(subject, _REPLY_PREFIX, "")), r"\d+"), lambda p: F.regexp_replace(p, _LOOSE_ENDS, "")
+    )
+    return F.array_max(F.transform(pieces, lambda p: F.struct(F.length(p).alias("size"), p.alias("piece"))))["piece"]
 
 
 def subject_pattern_discovery(messages: DataFrame, expected: DataFrame, min_days: int = 20, min_share: float = 0.0) -> DataFrame:
     """Suggest expected-subject patterns from recurring mail no expectation covers.
 
-    Messages matched by an expectation of their mailbox are set aside (broadcast
-    theta join, as in the arrival check); the rest are grouped by mailbox and
+    Messages matched by an expectation of their mailbox are set aside in one anti
+    join with the broadcast expectations; the rest are grouped by mailbox and
     subject stem. A stem seen on at least ``min_days`` distinct days (and on at
     least ``min_share`` of the mailbox's mail days) is suggested, with its day
     count, message count, first and last time and one sample subject.
     Columns: mailbox, suggested_pattern, days_seen, share_of_days, messages,
     first_seen, last_seen, sample_subject.
     """
-    msgs = messages.where(F.col("subject").isNotNull() & F.col("received_at").isNotNull()).dropDuplicates(["message_id"])
+    msgs = messages.where(F.col("subject").isNotNull() & F.col("received_at").isNotNull())
     exp = sized_broadcast(expected.select(F.col("mailbox").alias("_exp_mailbox"), "pattern"))
-    covered = msgs.join(
-        exp, (F.col("mailbox") == F.col("_exp_mailbox")) & contains_ci(F.col("subject"), F.col("pattern")), "left_semi"
+    uncovered = msgs.dropDuplicates(["message_id"]).join(
+        exp, (F.col("mailbox") == F.col("_exp_mailbox")) & contains_ci(F.col("subject"), F.col("pattern")), "left_anti"
     )
-    uncovered = msgs.join(covered.select("message_id"), "message_id", "left_anti")
     stems = uncovered.withColumn("stem", subject_stem(F.col("subject"))).where(F.length("stem") > 0)
     mail_days = msgs.groupBy("mailbox").agg(F.count_distinct(F.to_date("received_at")).alias("_mail_days"))
     per_stem = stems.groupBy("mailbox", "stem").agg(

@@ -39,3 +39,20 @@ def test_literal_case_insensitive_match_latest_time_and_midnight(spark):
     out = {r.expectation_id: (r.status, r.received_at) for r in arrivals.arrival_check(msgs, expected, dt.datetime(2024, 3, 1, 9), "today").collect()}
     latest = dt.datetime(2024, 3, 1, 23, 59, 59, 999999)
     assert out == {1: ("Found", latest), 2: ("Found", latest), 3: ("Found", dt.datetime(2024, 3, 1, 0, 0, 0)), 4: ("Not Found", None)}
+
+
+def test_suggested_patterns_find_the_mail_they_came_from(spark):
+    # Made-up recurring mail: odd spacing, running numbers and dates, and one subject that is expected already.
+    day = dt.datetime(2024, 3, 1, 8)
+    subjects = ["RE: Night  Batch done", "Load 17{0} finished (ok) - 2024-03-0{0}", "Known report", "{0}{0}"]
+    rows = [(10 * d + i, "Box", "s", s.format(d), day + dt.timedelta(days=d)) for d in range(1, 5) for i, s in enumerate(subjects)]
+    messages = spark.createDataFrame(
+        rows + rows[:3] + [(99, "Box", "s", None, day)],
+        "message_id long, mailbox string, sender string, subject string, received_at timestamp_ntz",
+    )
+    schema = "expectation_id long, mailbox string, pattern string"
+    expected = spark.createDataFrame([(1, "Box", "known REPORT"), (2, "Box", None)], schema)
+    found = arrivals.subject_pattern_discovery(messages, expected, min_days=4).collect()
+    assert {(r.suggested_pattern, r.days_seen, r.messages) for r in found} == {("night  batch done", 4, 4), ("finished (ok)", 4, 4)}
+    suggested = spark.createDataFrame([(i, r.mailbox, r.suggested_pattern) for i, r in enumerate(found)], schema)
+    assert {r.status for r in arrivals.arrival_check(messages, suggested, day + dt.timedelta(days=2), "today").collect()} == {"Found"}
