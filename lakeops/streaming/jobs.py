@@ -171,12 +171,17 @@ def denied_alerts(spark: SparkSession, out: str) -> DataFrame:
 
 # ---------------------------------------------------------------- event landing
 
+# Tasks, and so files, that share the events of one date in a micro-batch.
+LANDING_WRITERS = 4
+
+
 def run_event_landing(spark: SparkSession, source: str, schema: StructType, out: str, checkpoint: str,
                       max_files: int | None = None) -> None:
     """Land distinct events as Parquet partitioned by event_date, exactly once.
 
-    Rows are clustered by date before the sink, so each date of a micro-batch
-    is written by one task instead of one small file per task and date.
+    Rows are clustered by date before the sink, so a date of a micro-batch has few
+    files, and spread over ``LANDING_WRITERS`` tasks by event, so no task writes all of
+    a busy date.
     """
     events = stream_source(spark, source, schema, max_files)
     unique = (
@@ -184,7 +189,9 @@ def run_event_landing(spark: SparkSession, source: str, schema: StructType, out:
         .withWatermark("_et", LATENESS)
         .dropDuplicatesWithinWatermark(["event_id"])
     )
-    landed = unique.drop("_et").withColumn("event_date", F.to_date("ts")).repartition("event_date")
+    landed = unique.drop("_et").withColumn("event_date", F.to_date("ts")).repartition(
+        F.col("event_date"), F.pmod(F.xxhash64("event_id"), F.lit(LANDING_WRITERS))
+    )
     _run(
         landed.writeStream.format("parquet").outputMode("append").partitionBy("event_date").option("path", out),
         checkpoint,
