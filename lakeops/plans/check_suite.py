@@ -19,9 +19,12 @@ from __future__ import annotations
 import datetime as dt
 import traceback
 from collections.abc import Callable
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from lakeops.operators import catalog, mutations, tables
 from lakeops.operators.checks import log_frame
@@ -88,6 +91,7 @@ def run_check_suite(
     schema_ddl = ", ".join(f"{quote_ident(f.name)} {f.dataType.simpleString()}" for f in ordered.schema.fields)
     n_rows = dataset.count()
     previous_db = spark.catalog.currentDatabase()
+    made: list[str] = []  # tables of this run, all that clean-up may drop
 
     def step(name, category, operation, action):
         return _run_step(log, name, category, operation, action)
@@ -129,6 +133,7 @@ def run_check_suite(
         def fresh(name):
             if spark.catalog.tableExists(name):
                 raise _StepFailed(f"table {name} already exists; it is left untouched")
+            made.append(name)
 
         def create_managed():
             fresh(managed)
@@ -155,14 +160,25 @@ def run_check_suite(
         ])
 
         def insert_managed():
-            tables.append_rows(ordered, managed)
+            """One row as literal values, all others from a query."""
+            rest, first = ordered, ordered.first()
+            if first is not None:
+                tables.insert_values(spark, managed, [tuple(first)])
+                rest = ordered.exceptAll(spark.createDataFrame([first], ordered.schema))
+            tables.append_rows(rest, managed)
             n = _count(spark, managed)
             if n < n_rows:
                 raise _StepFailed(f"rows={n}, expected at least {n_rows}")
             return f"rows={n}"
 
         def insert_part():
-            tables.insert_dynamic_partitions(ordered, partitioned)
+            """One partition by its name, all others by their rows' values."""
+            rest, named = ordered, ordered.select(*parts).dropna().first() if parts else None
+            if named is not None:
+                chosen = reduce(and_, (F.col(c).eqNullSafe(F.lit(named[c])) for c in parts))
+                tables.insert_static_partition(ordered.where(chosen).drop(*parts), partitioned, named.asDict())
+                rest = ordered.where(~chosen)
+            tables.insert_dynamic_partitions(rest, partitioned)
             return f"rows={_count(spark, partitioned)}"
 
         def insert_ext():
@@ -184,8 +200,11 @@ def run_check_suite(
             return f"rows={spark.table(managed).where(F.col(first).isNotNull()).count()}"
 
         def read_agg():
-            row = spark.table(managed).agg(F.count(F.lit(1)).alias("n")).first()
-            return f"count={row['n']}"
+            numbers = [f.name for f in ordered.schema.fields if isinstance(f.dataType, NumericType)][:1]
+            found = spark.table(managed).agg(
+                F.count(F.lit(1)).alias("count"), *(f(c).alias(f"{f.__name__}_{c}") for c in numbers for f in (F.sum, F.avg))
+            ).first()
+            return " ".join(f"{name}={value}" for name, value in found.asDict().items())
 
         def read_describe():
             return f"columns={catalog.describe_columns(spark, managed).count()}"
@@ -208,6 +227,7 @@ def run_check_suite(
             return "added check_note"
 
         def rename():
+            fresh(renamed)
             mutations.rename_table(spark, managed, renamed)
             if not spark.catalog.tableExists(renamed):
                 raise _StepFailed("renamed table not listed")
@@ -246,7 +266,7 @@ def run_check_suite(
             ("drop_table", "DROP TABLE", drop(current_managed)),
         ])
     finally:
-        for leftover in (managed, renamed, partitioned, external):
+        for leftover in made:
             try:
                 if spark.catalog.databaseExists(database) and spark.catalog.tableExists(leftover):
                     spark.sql(f"DROP TABLE IF EXISTS {quote_ident(leftover)}")
