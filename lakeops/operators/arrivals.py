@@ -182,22 +182,26 @@ def days_in_year(spark: SparkSession, year: int) -> DataFrame:
 
 # Reply and forward markers stripped from the start of a subject, in any case.
 _REPLY_PREFIX = r"^(?i)(\s*(re|fw|fwd)\s*:\s*)+"
+_DATE = r"\d{4}[-/.]\d{2}[-/.]\d{2}"
 # Signs left at the ends of a text once numbers are cut out of it.
 _LOOSE_ENDS = r"^[\s\-_:/.#(]+|[\s\-_:/.#(]+$"
 
 
 def subject_stem(subject) -> F.Column:
-    """The recurring part of a subject, in lower case: its longest piece without digits.
+    """The recurring part of a subject, in lower case, without dates and numbers.
 
-    Reply and forward prefixes are removed first. Dates and running numbers change from
-    mail to mail, so they are never part of it. What remains stands in the subject as it
-    is, so a pattern made of it finds the subject again. Of equally long pieces the one
-    that sorts last is taken.
+    Dates and running numbers change from mail to mail. After reply and forward prefixes are
+    removed, the text before the first date counts (after it, if the subject starts with one),
+    and of that the longest piece without digits; of equally long ones the one that sorts
+    last. It stands in the subject as it is, so a pattern made of it finds the subject again.
     """
-    pieces = F.transform(
-        F.split(F.lower(F.regexp_replace(subject, _REPLY_PREFIX, "")), r"\d+"), lambda p: F.regexp_replace(p, _LOOSE_ENDS, "")
-    )
-    return F.array_max(F.transform(pieces, lambda p: F.struct(F.length(p).alias("size"), p.alias("piece"))))["piece"]
+
+    def pieces(text: F.Column, between: str) -> F.Column:
+        return F.transform(F.split(text, between), lambda p: F.regexp_replace(p, _LOOSE_ENDS, ""))
+
+    undated = F.filter(pieces(F.lower(F.regexp_replace(subject, _REPLY_PREFIX, "")), _DATE), lambda p: p != "")
+    sized = F.transform(pieces(F.get(undated, F.lit(0)), r"\d+"), lambda p: F.struct(F.length(p).alias("size"), p.alias("piece")))
+    return F.array_max(sized)["piece"]
 
 
 def subject_pattern_discovery(messages: DataFrame, expected: DataFrame, min_days: int = 20, min_share: float = 0.0) -> DataFrame:

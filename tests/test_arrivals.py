@@ -44,7 +44,7 @@ def test_literal_case_insensitive_match_latest_time_and_midnight(spark):
 def test_suggested_patterns_find_the_mail_they_came_from(spark):
     # Made-up recurring mail: odd spacing, running numbers and dates, and one subject that is expected already.
     day = dt.datetime(2024, 3, 1, 8)
-    subjects = ["RE: Night  Batch done", "Load 17{0} finished (ok) - 2024-03-0{0}", "Known report", "{0}{0}"]
+    subjects = ["RE: Night  Batch done", "Load 17{0} finished (ok) - 2024-03-0{0} with further remarks", "Known report", "{0}{0}"]
     rows = [(10 * d + i, "Box", "s", s.format(d), day + dt.timedelta(days=d)) for d in range(1, 5) for i, s in enumerate(subjects)]
     messages = spark.createDataFrame(
         rows + rows[:3] + [(99, "Box", "s", None, day)],
