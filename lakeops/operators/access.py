@@ -480,3 +480,44 @@ def denied_bursts(events: DataFrame, window_minutes: int = 10, factor: float = 3
     return per_window.join(medians, "account").where(
         (F.col("denied") >= F.lit(min_denied)) & (F.col("denied") >= F.lit(factor) * F.col("account_median"))
     ).select("account", "window_start", "denied", "total", "account_median")
+
+
+def reachable_accounts(memberships: DataFrame, group_parents: DataFrame, teams: DataFrame) -> DataFrame:
+    """Every service account a person can get into, with the fewest takes (``hops``) needed.
+
+    A person takes an account when one of their groups, nested ones included, is allowed to
+    use it. Whoever holds an account also has that account's own groups, which may open more.
+    What a group opens is worked out once over groups and accounts, both dimensions, and then
+    looked up for each person's own groups.
+    """
+    nesting = group_closure(group_parents).select("group_name", "ancestor")
+    allowed = account_groups(teams).where("group_name is not null and account is not null")
+    inherited = nesting.join(sized_broadcast(allowed.withColumnRenamed("group_name", "ancestor")), "ancestor")
+    opens = allowed.unionByName(inherited.select("account", "group_name")).distinct()
+    holders = memberships.join(
+        sized_broadcast(allowed.select(F.col("account").alias("user_name")).distinct()), "user_name", "left_semi"
+    )
+    takes = direct_groups(holders).join(sized_broadcast(opens), "group_name")
+    onward = group_closure(takes.select(F.col("user_name").alias("group_name"), F.col("account").alias("parent"))).select(
+        F.col("group_name").alias("account"), F.col("ancestor").alias("next_account"), "distance"
+    )
+    later = opens.join(sized_broadcast(onward), "account").select(
+        "group_name", F.col("next_account").alias("account"), (F.col("distance") + 1).alias("hops")
+    )
+    reach = opens.withColumn("hops", F.lit(1)).unionByName(later).groupBy("group_name", "account").agg(F.min("hops").alias("hops"))
+    persons = direct_groups(memberships.where("user_kind = 'person'"))
+    return persons.join(sized_broadcast(reach), "group_name").groupBy("user_name", "account").agg(
+        F.min("hops").cast("int").alias("hops")
+    )
+
+
+def access_recertification(memberships: DataFrame, group_parents: DataFrame, teams: DataFrame, sessions: DataFrame) -> DataFrame:
+    """reachable_accounts with each person's use of the account: sessions and the latest one.
+
+    Rights without sessions are candidates for withdrawal. Sessions on accounts out of a
+    person's reach are not part of the report.
+    """
+    used = sessions.groupBy("user_name", "account").agg(F.count(F.lit(1)).alias("sessions"), F.max("ts").alias("last_used"))
+    return reachable_accounts(memberships, group_parents, teams).join(used, ["user_name", "account"], "left").select(
+        "user_name", "account", "hops", F.coalesce("sessions", F.lit(0)).cast("long").alias("sessions"), "last_used"
+    )

@@ -64,18 +64,44 @@ def assemble_scripts(archives: DataFrame, suffix: str = CODE_SUFFIX) -> DataFram
         F.when(F.col("is_member"), F.struct(F.col("position").alias("pos"), clean_code_text(F.col("content")).alias("code"))).alias("_blk"),
     )
     per_archive = rows.groupBy("path").agg(F.array_sort(F.collect_list("_blk")).alias("_blocks"))
-    numbered = F.transform(
-        F.col("_blocks"),
-        lambda b, i: F.concat(F.format_string(BLOCK_HEADER, i + 1), F.lit("\n"), b["code"], F.lit("\n\n")),
-    )
     return per_archive.select(
         "path",
         script_name_of(F.col("path")).alias("script_name"),
-        F.array_join(numbered, "").alias("script"),
+        _script("_blocks").alias("script"),
         F.size("_blocks").cast("int").alias("n_blocks"),
     )
 
 
+def _script(blocks: str) -> F.Column:
+    """The blocks of an array of (pos, code), each under its numbered header."""
+    numbered = F.transform(
+        F.col(blocks),
+        lambda b, i: F.concat(F.format_string(BLOCK_HEADER, i + 1), F.lit("\n"), b["code"], F.lit("\n\n")),
+    )
+    return F.array_join(numbered, "")
+
+
+def recover_scripts(expanded: DataFrame) -> DataFrame:
+    """What can still be read of each archive that opens, from its expanded code members.
+
+    ``script`` joins the readable blocks, numbered without gaps, and ``n_blocks`` counts them.
+    ``n_lost`` counts the members that cannot be read and ``lost_members`` names them in stored
+    order, one a line (NULL if there are none).
+    """
+    at = F.col("position").alias("pos")
+    block = F.when(F.col("is_member"), F.struct(at, clean_code_text(F.col("content")).alias("code")))
+    lost = F.when(F.col("error").isNotNull(), F.struct(at, F.col("member_name").alias("name")))
+    opened = expanded.where("error is null or position is not null")
+    per_archive = opened.select("path", block.alias("block"), lost.alias("lost")).groupBy("path").agg(
+        F.array_sort(F.collect_list("block")).alias("blocks"), F.array_sort(F.collect_list("lost")).alias("lost")
+    )
+    return per_archive.select(
+        "path", _script("blocks").alias("script"), F.size("blocks").cast("int").alias("n_blocks"),
+        F.size("lost").cast("int").alias("n_lost"),
+        F.when(F.size("lost") > 0, F.array_join("lost.name", "\n")).alias("lost_members"),
+    )
+
+
 def write_script_files(scripts: DataFrame, out_dir: str) -> None:
     """Write each script as a UTF-8 text file of its own name, exactly as it is.
 

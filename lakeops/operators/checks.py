@@ -15,7 +15,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from lakeops.functions.dims import sized_broadcast
 from lakeops.functions.text import normalize_status
+from lakeops.functions.times import ntz_micros
+from lakeops.session import work_root
 
 KNOWN_STATUSES = ("PASS", "FAIL", "WARNING")
 
@@ -192,3 +195,44 @@ def log_schema() -> str:
 def log_frame(spark: SparkSession, rows: list[tuple]) -> DataFrame:
     """A check log DataFrame from in-memory log rows (as a suite run produces)."""
     return spark.createDataFrame(rows, log_schema())
+
+
+def permission_outages(log: DataFrame) -> DataFrame:
+    """Unbroken series of runs in which a check (category, name) failed, and when it recovered.
+
+    A check fails in a run if any of its lines there has status FAIL; re-sent lines change
+    nothing. Runs are ordered by their earliest time, then run_id; runs without the check are
+    passed over. Failing runs with equally many good runs before them form a series, and the
+    good run with that many before it ends it. Good runs are counted within hours and then over
+    the hours, so no task holds the whole history of a check.
+    """
+    work_root(log.sparkSession)
+    failing = F.coalesce(normalize_status(F.col("status")) == "FAIL", F.lit(False))
+    starts = log.groupBy("run_id").agg(F.min("ts").alias("started"))
+    hour = F.floor(ntz_micros(F.col("started")) / 3_600_000_000)
+    runs = (
+        log.groupBy("run_id", "category", "name").agg(F.max(failing).alias("failed"))
+        .join(starts, "run_id").withColumn("hour", hour).checkpoint()
+    )
+    earlier_hours = Window.partitionBy("category", "name").orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
+    per_hour = runs.groupBy("category", "name", "hour").agg(F.count_if(~F.col("failed")).alias("good")).select(
+        "category", "name", "hour", F.coalesce(F.sum("good").over(earlier_hours), F.lit(0)).alias("good_before")
+    )
+    same_hour = Window.partitionBy("category", "name", "hour").orderBy("started", "run_id").rowsBetween(Window.unboundedPreceding, -1)
+    series = runs.withColumn("good_in_hour", F.count_if(~F.col("failed")).over(same_hour)).join(
+        sized_broadcast(per_hour), ["category", "name", "hour"]
+    )
+    run = F.struct("started", "run_id")
+    return (
+        series.groupBy("category", "name", F.col("good_before") + F.col("good_in_hour"))
+        .agg(
+            F.min(F.when(F.col("failed"), run)).alias("first"),
+            F.count_if("failed").alias("failed_runs"),
+            F.min(F.when(~F.col("failed"), run)).alias("next"),
+        )
+        .where("failed_runs > 0")
+        .select(
+            "category", "name", F.col("first.run_id").alias("first_run_id"), "first.started", "failed_runs",
+            F.col("next.run_id").alias("recovered_run_id"), F.col("next.started").alias("recovered"),
+        )
+    )

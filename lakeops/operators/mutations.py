@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from lakeops.functions.dims import sized_broadcast
 from lakeops.operators.tables import _with_overwrite_mode, partition_clause, sql_literal
-from lakeops.session import new_work_dir, quote_ident
+from lakeops.session import new_work_dir, quote_ident, work_root
 
 
 def _partition_columns(spark: SparkSession, name: str) -> list[str]:
@@ -235,3 +235,79 @@ def drop_table(spark: SparkSession, name: str) -> None:
 def drop_database(spark: SparkSession, name: str, cascade: bool = False) -> None:
     """Drop a database; one holding tables is refused unless ``cascade``."""
     spark.sql(f"DROP DATABASE IF EXISTS {quote_ident(name)}{' CASCADE' if cascade else ''}")
+
+
+# Size up to which compaction puts a partition's rows in one file.
+FILE_BYTES = 128 * 1024 * 1024
+
+
+def _partition_files(table: DataFrame, part_cols: list[str]) -> DataFrame:
+    """Rows, data files and bytes of each partition, read from the files' footers."""
+    files = table.groupBy(*part_cols, "_metadata.file_path", "_metadata.file_size").agg(F.count(F.lit(1)).alias("n_rows"))
+    return files.groupBy(*part_cols).agg(
+        F.sum("n_rows").alias("n_rows"), F.count(F.lit(1)).alias("files"), F.sum("file_size").alias("bytes")
+    )
+
+
+def _write_compacted(rows: DataFrame, sizes: DataFrame, part_cols: list[str], path: str) -> None:
+    """Write ``rows`` below ``path``, each partition in as few files as its size in ``sizes`` needs."""
+    wanted = sizes.select(*(F.col(c).alias(f"_other_{c}") for c in part_cols), F.ceil(F.col("bytes") / FILE_BYTES).alias("_files"))
+    same = F.lit(True)
+    for c in part_cols:
+        same &= F.col(c).eqNullSafe(F.col(f"_other_{c}"))
+    file_no = F.pmod(F.xxhash64(F.to_json(F.struct(*rows.columns))), "_files")
+    placed = rows.join(sized_broadcast(wanted), same).withColumn("_file", file_no)
+    writer = placed.repartition(*part_cols, "_file").select(*rows.columns).write.partitionBy(*part_cols)
+    writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
+
+
+def _check_same_rows(old: DataFrame, new: DataFrame, part_cols: list[str]) -> None:
+    """Fail unless both have the same rows in every partition, by count and sum of row hashes."""
+    def sums(rows: DataFrame, sign: int) -> DataFrame:
+        row = F.xxhash64(F.to_json(F.struct(*old.columns))).cast("decimal(38,0)")
+        return rows.groupBy(*part_cols).agg((F.count(F.lit(1)) * sign).alias("n"), (F.sum(row) * sign).cast("decimal(38,0)").alias("h"))
+
+    apart = sums(old, 1).unionByName(sums(new, -1)).groupBy(*part_cols).agg(F.sum("n").alias("n"), F.sum("h").alias("h"))
+    if not apart.where("n <> 0 or h <> 0").isEmpty():
+        raise RuntimeError("compacted rows differ from the table's; the table is unchanged")
+
+
+def compact_partitions(spark: SparkSession, name: str) -> DataFrame:
+    """Merge small files of a partitioned table; one row per partition with its rows and files.
+
+    A partition of up to FILE_BYTES becomes one file, a larger one as few as that size allows.
+    Partitions that have no more files than that are left alone, so compacting again changes
+    nothing. The rows are first written to the work folder and compared with the table's. The
+    partitions then point there while their own folders are rewritten, and back afterwards:
+    a run that stops at any moment leaves a table with every row once.
+    """
+    work_root(spark)
+    table, part_cols = spark.table(name), _partition_columns(spark, name)
+    before = _partition_files(table, part_cols).checkpoint()
+    crowded = before.where(F.col("files") > F.ceil(F.col("bytes") / FILE_BYTES))
+    specs = [partition_clause(row.asDict()) for row in crowded.select(*part_cols).toLocalIterator()]
+    if specs:
+        old = _in_partitions(table, sized_broadcast(crowded.select(*part_cols)), part_cols, "left_semi")
+        aside = new_work_dir(spark, "compacted")
+        _write_compacted(old, crowded, part_cols, aside)
+        new = spark.read.schema(table.schema).parquet(aside)
+        _check_same_rows(old, new, part_cols)
+        home = spark.sql(f"DESCRIBE FORMATTED {quote_ident(name)}").where("col_name = 'Location'").first()["data_type"]
+
+        def point_to(root: str) -> None:
+            for spec in specs:
+                folder = spark.sql(f"SHOW PARTITIONS {quote_ident(name)} PARTITION ({spec})").first()[0]
+                spark.sql(f"ALTER TABLE {quote_ident(name)} PARTITION ({spec}) SET LOCATION {sql_literal(f'{root}/{folder}')}")
+            spark.catalog.refreshTable(name)
+
+        point_to(aside)
+        _write_compacted(new, _partition_files(new, part_cols), part_cols, home)
+        point_to(home)
+        _remove_folder(spark, aside)
+    after = _partition_files(spark.table(name), part_cols).select(
+        *(F.col(c).alias(f"_other_{c}") for c in part_cols), F.col("n_rows").alias("_rows"), F.col("files").alias("files_after")
+    )
+    same = F.lit(True)
+    for c in part_cols:
+        same &= F.col(c).eqNullSafe(F.col(f"_other_{c}"))
+    return before.join(after, same).select(*part_cols, F.col("_rows").alias("n_rows"), F.col("files").alias("files_before"), "files_after")

@@ -262,3 +262,38 @@ def storage_growth(inventory: DataFrame, teams: DataFrame) -> DataFrame:
         F.sum("bytes").over(by_team.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("cumulative_bytes"),
         (F.col("bytes") - F.lag("bytes").over(by_team)).alias("change_bytes"),
     )
+
+
+def permission_repairs(inventory: DataFrame, teams: DataFrame) -> DataFrame:
+    """Entries whose owner, group or mode departs from what their area prescribes.
+
+    A division's directory belongs to root and the division's group with mode 2775. A team's
+    area, its root and everything below, belongs to the team's account and group, with mode
+    2770 for directories and 0660 for files. new_owner, new_group and new_mode hold what must be
+    set, and are NULL where the entry is right. Modes compare as octal numbers; a missing or
+    unreadable one departs. Nothing is prescribed outside these areas.
+    """
+    divisions = teams.select(
+        F.concat(F.lit("/lake/"), "division").alias("area"), F.lit("root").alias("owner_due"),
+        F.concat(F.lit("grp_"), "division").alias("group_due"), F.lit("2775").alias("area_mode"),
+    ).distinct()
+    areas = teams.select(
+        P.team_root(F.col("division"), F.col("team")).alias("area"), F.col("account").alias("owner_due"),
+        F.col("group_name").alias("group_due"), F.lit(None).cast("string").alias("area_mode"),
+    )
+    # '/lake/<division>/<team>' at or below a team's root; only a division's own path ends before the team.
+    entries = inventory.select("path", "kind", "owner", "group_name", "mode", F.substring_index("path", "/", 4).alias("_area"))
+    due = lookup_join(entries, divisions.unionByName(areas), "_area", "area", "inner").withColumn(
+        "mode_due", F.coalesce("area_mode", F.when(F.col("kind") == "dir", "2770").otherwise("0660"))
+    )
+
+    def differs(column: str, wanted: str):
+        return ~F.col(column).eqNullSafe(F.col(wanted))
+
+    octal_differs = ~F.ltrim("mode", F.lit("0")).eqNullSafe(F.ltrim("mode_due", F.lit("0")))
+    return due.select(
+        "path",
+        F.when(differs("owner", "owner_due"), F.col("owner_due")).alias("new_owner"),
+        F.when(differs("group_name", "group_due"), F.col("group_due")).alias("new_group"),
+        F.when(octal_differs, F.col("mode_due")).alias("new_mode"),
+    ).where("new_owner is not null or new_group is not null or new_mode is not null")

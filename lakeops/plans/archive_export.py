@@ -1,6 +1,6 @@
-"""Incremental export of archive scripts into a script table.
+"""Export of archive scripts: incrementally into a script table, and from damaged archives.
 
-Each run processes only archives whose path is new or whose modified_at is later
+Each incremental run processes only archives whose path is new or whose modified_at is later
 than the version recorded for it (in the script table, or in the quarantine for
 archives that did not open), and upserts the results by path. A run that stops
 midway can simply be repeated: the upsert replaces rows by path, so reruns give
@@ -12,10 +12,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeops.operators.archives import assemble_scripts
+from lakeops.operators.archives import CODE_SUFFIX, assemble_scripts, recover_scripts
 from lakeops.operators.mutations import delete_by_key, upsert_by_key
-from lakeops.session import work_root
-from lakeops.sources.archives import corrupt_archives
+from lakeops.session import new_work_dir, work_root
+from lakeops.sources.archives import corrupt_archives, expand_archives
 
 SCRIPT_TABLE_SCHEMA = "path string, script_name string, script string, n_blocks int, modified_at timestamp_ntz"
 QUARANTINE_SCHEMA = "path string, size_bytes long, modified_at timestamp_ntz, reason string"
@@ -56,3 +56,18 @@ def export_changed_archives(spark: SparkSession, archives: DataFrame, script_tab
     delete_by_key(spark, script_table, bad, ["path"])
     delete_by_key(spark, quarantine_table, scripts, ["path"])
     return n
+
+
+def recover_damaged_archives(spark: SparkSession, archives: DataFrame, quarantine_table: str) -> DataFrame:
+    """Scripts of all code that can still be read; everything else is named in the quarantine.
+
+    The quarantine has one row for each unreadable code member (path, member_name, reason) and
+    one, without a member name, for each archive that does not open. Archives are unpacked once.
+    """
+    unpacked = new_work_dir(spark, "unpacked_code")
+    expand_archives(archives, lambda name: name.endswith(CODE_SUFFIX)).write.parquet(unpacked)
+    members = spark.read.parquet(unpacked)
+    members.where("error is not null").select("path", "member_name", F.col("error").alias("reason")).write.format(
+        "parquet"
+    ).saveAsTable(quarantine_table)
+    return recover_scripts(members)

@@ -16,7 +16,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeops.operators import access, arrivals, calendars, checks, paths, relational
+from lakeops.operators import access, arrivals, calendars, checks, lineage, paths, relational
 from lakeops.operators import archives as code
 from lakeops.session import new_work_dir, read_table, scratch_database
 from lakeops.sources import archives as zips
@@ -111,6 +111,11 @@ def session_overlap_report(spark: SparkSession, folder: str, tolerance_seconds:
     return access.session_overlaps(_t(spark, folder, "sessions"), tolerance_seconds)
 
 
+def access_recertification(spark: SparkSession, folder: str) -> DataFrame:
+    """Accounts each person can get into, directly or through others, with their use of them."""
+    return access.access_recertification(*(_t(spark, folder, t) for t in ("memberships", "group_parents", "teams", "sessions")))
+
+
 # ---------------------------------------------------------------- check logs
 
 def check_log_validation(spark: SparkSession, folder: str) -> DataFrame:
@@ -167,6 +172,11 @@ def check_report_publish(spark: SparkSession, folder: str, run_ts: dt.datetime =
     return spark.table(f"{db}.check_summary")
 
 
+def permission_outages(spark: SparkSession, folder: str) -> DataFrame:
+    """Series of runs in which a check kept failing, and when it recovered."""
+    return checks.permission_outages(_t(spark, folder, "check_log"))
+
+
 # ---------------------------------------------------------------- calendars
 
 def _holidays(spark, folder):
@@ -343,6 +353,11 @@ def archive_script_export(spark: SparkSession, folder: str) -> DataFrame:
     return scripts
 
 
+def project_dataset_lineage(spark: SparkSession, folder: str) -> DataFrame:
+    """Datasets that each archived project reads and writes."""
+    return lineage.dataset_lineage(code.extract_code_blocks(_t(spark, folder, "project_archives")))
+
+
 # ---------------------------------------------------------------- path inventory
 
 def tree_listing(spark: SparkSession, folder: str, root: str = "/lake/finance", max_depth: int | None = 3, kinds: str = "both") -> DataFrame:
@@ -379,6 +394,11 @@ def path_tree_report(spark: SparkSession, folder: str, root: str = "/lake") -> D
     return spark.table(f"{db}.tree_listing")
 
 
+def permission_repair_plan(spark: SparkSession, folder: str) -> DataFrame:
+    """Owners, groups and modes to set so that every entry is as its area prescribes."""
+    return paths.permission_repairs(_t(spark, folder, "path_inventory"), _t(spark, folder, "teams"))
+
+
 # ---------------------------------------------------------------- simple relational
 
 def project_columns(spark: SparkSession, folder: str) -> DataFrame:

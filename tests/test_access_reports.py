@@ -116,3 +116,50 @@ def test_denied_events_on_another_teams_area(spark):
     )
     out = [(r.event_id, r.actor_team, r.owner_team) for r in access.cross_team_attempts(events, teams).collect()]
     assert out == [(1, "one", "two")]
+
+
+def test_accounts_open_further_accounts(spark):
+    from lakeops.operators import access
+
+    memberships = spark.createDataFrame(
+        [("ann", "person", "red"), ("bob", "person", None), ("svc_a", "service", "green"), ("svc_b", "service", "blue"), ("svc_c", "service", "red")],
+        "user_name string, user_kind string, member_of string",
+    )
+    parents = spark.createDataFrame([("red", "top"), ("top", None)], "group_name string, parent string")
+    teams = spark.createDataFrame(
+        [("svc_a", ["top", None]), ("svc_b", ["green", "green"]), ("svc_c", ["blue"]), ("svc_d", ["grey"])], "account string, account_groups array<string>"
+    )
+    sessions = spark.createDataFrame([("ann", "svc_b", 1), ("ann", "svc_b", 3), ("ann", "svc_d", 9), ("bob", "svc_a", 2)], "user_name string, account string, ts int")
+    found = {tuple(r) for r in access.access_recertification(memberships, parents, teams, sessions).collect()}
+    assert found == {("ann", "svc_a", 1, 0, None), ("ann", "svc_b", 2, 2, 3), ("ann", "svc_c", 3, 0, None)}
+
+
+def test_repairs_of_owner_group_and_mode(spark):
+    from lakeops.operators import paths
+
+    teams = spark.createDataFrame([("ops", "it", "grp_ops", "svc_ops")], "team string, division string, group_name string, account string")
+    entries = spark.createDataFrame([
+        ("/lake/it", "dir", "root", "grp_it", "02775"), ("/lake/it/ops", "dir", "svc_ops", "grp_ops", "2775"),
+        ("/lake/it/ops/.a/b", "file", None, "grp_ops", "660"), ("/lake/it/ops/c", "file", "svc_ops", "x", None),
+        ("/lake/it/opsx", "dir", None, None, None), ("/lake", "dir", None, None, None), ("/lake/it/ops/d", "file", "svc_ops", "grp_ops", "rw-"),
+    ], "path string, kind string, owner string, group_name string, mode string")
+    assert {tuple(r) for r in paths.permission_repairs(entries, teams).collect()} == {
+        ("/lake/it/ops", None, None, "2770"), ("/lake/it/ops/.a/b", "svc_ops", None, None),
+        ("/lake/it/ops/c", None, "grp_ops", "0660"), ("/lake/it/ops/d", None, None, "0660"),
+    }
+
+
+def test_outages_end_with_the_next_good_run(spark):
+    import datetime as dt
+
+    from lakeops.operators import checks
+
+    def at(hour):
+        return dt.datetime(2024, 1, 1, hour)
+
+    log = spark.createDataFrame([
+        (1, "x", "PASS", at(0)), (2, "x", " fail", at(1)), (2, "x", "PASS", at(2)), (3, "y", "PASS", at(3)),
+        (5, "x", "FAIL", at(9)), (4, "x", "FAIL", at(9)), (6, "x", "WARNING", at(9)), (7, "x", None, at(10)), (8, "x", "FAIL", at(11)),
+    ], "run_id long, name string, status string, ts timestamp_ntz").selectExpr("*", "'c' AS category")
+    found = {tuple(r)[1:] for r in checks.permission_outages(log).collect()}
+    assert found == {("x", 2, at(1), 3, 6, at(9)), ("x", 8, at(11), 1, None, None)}

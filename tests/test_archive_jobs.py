@@ -64,3 +64,17 @@ def test_each_script_is_a_file_of_its_own_name(spark):
     assert sorted((f.name, f.read_bytes().decode()) for f in files) == [
         ("job.sas", ""), ("job.sas", "one;\r\ntwo; é"), ("x y.sas", "three;\n\n")
     ]
+
+
+def test_recovery_names_what_is_lost(spark):
+    from lakeops.plans.archive_export import recover_damaged_archives
+    from lakeops.session import scratch_database
+
+    rows = [("/p/part.egp", bytearray(damaged_archive())), ("/p/bad.egp", bytearray(b"made up: not an archive"))]
+    quarantine = f"{scratch_database(spark, 'recovery')}.quarantine"
+    found = recover_damaged_archives(spark, spark.createDataFrame(rows, "path string, content binary"), quarantine).collect()
+    header = "/* --- SAS Code Block {} --- */\n"
+    script = f"{header.format(1)}data one; run;\n\n{header.format(2)}data three; run;\n\n"
+    assert [tuple(r) for r in found] == [("/p/part.egp", script, 2, 1, "Two/code.sas")]
+    lost = {(r.path, r.member_name) for r in spark.table(quarantine).where("reason is not null").collect()}
+    assert lost == {("/p/part.egp", "Two/code.sas"), ("/p/bad.egp", None)}
