@@ -25,8 +25,11 @@ WINDOW_WORDS = 13
 ANCHOR_WORDS = 5
 # Words that an automaton takes before the next anchor gets a new one.
 SHARD_WORDS = 50_000
-# An anchor in more texts than this sends each window by itself, by the window's own hash.
+# An anchor in more texts than this sends each window by itself, by the window's own hash, and
+# its documents are dealt to this many groups, whose first documents are then compared.
 COMMON_TEXTS = 5_000
+COMMON_GROUPS = 64
+_PASSAGE = "text_1 long, text_2 long, start long, route long, dealt int, rank long, passage binary"
 _NO_ID = (1 << 63) - 1
 
 
@@ -136,12 +139,13 @@ def _passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     for a, n in [(start + k, 1) for k in range(count)] if split else [(start, count)]:
                         passage = words.data[words.starts[a] : words.ends[a + n + WINDOW_WORDS - 2]].tobytes()
                         route = hash_words(passage.split()) if split else int(anchor.view(np.int64))
-                        found.append((route, *key, int(a - words.first[i]), passage))
+                        dealt = key[0] % COMMON_GROUPS + 1 if split else 0
+                        found.append((key[0], key[1], int(a - words.first[i]), route, dealt, key[2], passage))
             if found:
-                columns = zip(*found, strict=True)
-                kinds = [pa.int64()] * 5 + [pa.binary()]
+                kinds = [pa.int64()] * 4 + [pa.int32(), pa.int64(), pa.binary()]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], ["route", "text_1", "text_2", "rank", "start", "passage"]
+                    [pa.array(c, k) for c, k in zip(zip(*found, strict=True), kinds, strict=True)],
+                    ["text_1", "text_2", "start", "route", "dealt", "rank", "passage"],
                 )
 
 
@@ -151,21 +155,25 @@ def hash_words(words: list[bytes]) -> int:
 
 
 def _covered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Spans of words that lie in windows an earlier document has; rows come by route and rank."""
-    automaton, route, rank, taken = SuffixAutomaton(), None, None, 0
+    """Spans of words that lie in windows an earlier document has; rows come by route, group and rank.
+
+    Where the documents of a route are dealt to several groups, a passage that is new to its
+    group is passed on (``end`` is NULL), since another group may have it earlier.
+    """
+    automaton, group, rank, taken = SuffixAutomaton(), None, None, 0
     waiting: list[list[bytes]] = []  # passages of the current document, which must not match themselves
     for batch in batches:
-        found: list[tuple[int, int, int, int]] = []
-        for row in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-            if (row[0], row[3]) != (route, rank):
-                if row[0] != route and taken > SHARD_WORDS:
+        found: list[tuple] = []
+        for text_1, text_2, start, route, dealt, row_rank, passage in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+            if ((route, dealt), row_rank) != (group, rank):
+                if (route, dealt) != group and (dealt or taken > SHARD_WORDS):
                     automaton, taken = SuffixAutomaton(), 0
                 else:
                     for words in waiting:
                         automaton.add(words)
                         taken += len(words)
-                waiting, route, rank = [], row[0], row[3]
-            words = row[5].split()
+                waiting, group, rank = [], (route, dealt), row_rank
+            words = passage.split()
             begin = end = -1
             known = 0
             for i, length in enumerate(automaton.matching(words), start=1):
@@ -173,19 +181,30 @@ def _covered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     known += 1
                     if i - WINDOW_WORDS > end:
                         if end > 0:
-                            found.append((row[1], row[2], row[4] + begin, row[4] + end))
+                            found.append((text_1, text_2, start + begin, start + end, None, None, None))
                         begin = i - WINDOW_WORDS
                     end = i
             if end > 0:
-                found.append((row[1], row[2], row[4] + begin, row[4] + end))
+                found.append((text_1, text_2, start + begin, start + end, None, None, None))
+            elif dealt:
+                found.append((text_1, text_2, start, None, route, rank, passage))
             if known < len(words) - WINDOW_WORDS + 1:
                 waiting.append(words)
         if found:
+            kinds = [pa.int64()] * 6 + [pa.binary()]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(c, pa.int64()) for c in zip(*found, strict=True)], ["text_1", "text_2", "start", "end"]
+                [pa.array(c, k) for c, k in zip(zip(*found, strict=True), kinds, strict=True)],
+                ["text_1", "text_2", "start", "end", "route", "rank", "passage"],
             )
 
 
+def _covered_spans(passages: DataFrame) -> DataFrame:
+    """``_covered`` of all passages, each group in one task."""
+    return passages.repartition("route", "dealt").sortWithinPartitions("route", "dealt", "rank").mapInArrow(
+        _covered, "text_1 long, text_2 long, start long, end long, route long, rank long, passage binary"
+    )
+
+
 def _without(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each text without its removed spans."""
     for batch in batches:
@@ -240,13 +259,10 @@ def remove_repeated_passages(documents: DataFrame, id_column: str = "doc_id", te
     # One row of each text that has a repeated anchor; the small key tables go to the texts, if they may.
     concerned = first.join(repeated.select("text_1"), "text_1", "left_semi").select(*key, F.col("first").alias("rank"))
     texts = rows.join(sized_broadcast(concerned), [*key, "rank"], "left_semi").select(*key, "rank", "text")
+    found = _covered_spans(texts.join(repeated, "text_1").mapInArrow(_passages, _PASSAGE)).checkpoint()
+    new_to_group = found.where("end is null").select("text_1", "text_2", "start", "route", F.lit(0).alias("dealt"), "rank", "passage")
     spans = (
-        texts.join(repeated, "text_1")
-        .mapInArrow(_passages, "route long, text_1 long, text_2 long, rank long, start long, passage binary")
-        .repartition("route")
-        .sortWithinPartitions("route", "rank")
-        .mapInArrow(_covered, "text_1 long, text_2 long, start long, end long")
-        .groupBy(*key)
+        found.union(_covered_spans(new_to_group)).where("end is not null").groupBy(*key)
         .agg(F.collect_set(F.struct("start", "end")).alias("spans"))
     )
     changed = first.join(spans, key, "left").where("copies > 1 or spans is not null").select(*key, "first", "spans").checkpoint()
