@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from lakeops.functions.dims import sized_broadcast
 from lakeops.llm.words import Words, mix, split_words, text_slices, word_hashes
-from lakeops.session import work_root
+from lakeops.session import new_work_dir, work_root
 
 WINDOW_WORDS = 13
 ANCHOR_WORDS = 5
@@ -259,7 +259,9 @@ def remove_repeated_passages(documents: DataFrame, id_column: str = "doc_id", te
     # One row of each text that has a repeated anchor; the small key tables go to the texts, if they may.
     concerned = first.join(repeated.select("text_1"), "text_1", "left_semi").select(*key, F.col("first").alias("rank"))
     texts = rows.join(sized_broadcast(concerned), [*key, "rank"], "left_semi").select(*key, "rank", "text")
-    found = _covered_spans(texts.join(repeated, "text_1").mapInArrow(_passages, _PASSAGE)).checkpoint()
+    stored = new_work_dir(documents.sparkSession, "covered_passages")  # a tenth of a checkpoint's size
+    _covered_spans(texts.join(repeated, "text_1").mapInArrow(_passages, _PASSAGE)).write.parquet(stored)
+    found = documents.sparkSession.read.parquet(stored)
     new_to_group = found.where("end is null").select("text_1", "text_2", "start", "route", F.lit(0).alias("dealt"), "rank", "passage")
     spans = (
         found.union(_covered_spans(new_to_group)).where("end is not null").groupBy(*key)
