@@ -133,19 +133,31 @@ def delete_where(spark: SparkSession, name: str, cond: Column | str) -> None:
 def upsert_by_key(spark: SparkSession, name: str, changes: DataFrame, key: Sequence[str]) -> None:
     """Merge ``changes`` into the table by ``key``: rows whose key appears in the
     change set are replaced, new keys are inserted, others stay. The change set
-    must hold one row per key; applying it twice gives the same table."""
-    key = list(key)
-    table = spark.table(name)
-    cols = table.columns
-    incoming = changes.select(*cols)
-    merged = table.join(incoming.select(*key), key, "left_anti").unionByName(incoming)
-    _rewrite(spark, name, merged, None, _partition_columns(spark, name))
+    must hold one row per key; applying it twice gives the same table. On a partitioned
+    table only partitions that lose or gain rows are rewritten."""
+    _merge_by_key(spark, name, changes.select(*key), list(key), changes)
 
 
 def delete_by_key(spark: SparkSession, name: str, keys: DataFrame, key: Sequence[str]) -> None:
     """Remove the rows whose key appears in ``keys``; a NULL key matches nothing."""
-    table = spark.table(name)
-    _rewrite(spark, name, table.join(keys.select(*key), list(key), "left_anti"), None, _partition_columns(spark, name))
+    _merge_by_key(spark, name, keys.select(*key), list(key), None)
+
+
+def _merge_by_key(spark: SparkSession, name: str, keys: DataFrame, key: list[str], incoming: DataFrame | None) -> None:
+    """Take the rows with these keys out of the table and put ``incoming`` in."""
+    table = source = spark.table(name)
+    part_cols, affected = _partition_columns(spark, name), None
+    if incoming is not None:
+        incoming = incoming.select(*table.columns)
+    if part_cols:
+        affected = table.join(keys, key, "left_semi").select(*part_cols)
+        if incoming is not None:
+            affected = affected.unionByName(incoming.select(*part_cols))
+        work_root(spark)
+        affected = affected.distinct().checkpoint()
+        source = _in_partitions(table, sized_broadcast(affected), part_cols, "left_semi")
+    kept = source.join(keys, key, "left_anti").select(*table.columns)
+    _rewrite(spark, name, kept if incoming is None else kept.unionByName(incoming), affected, part_cols)
 
 
 def truncate_table(spark: SparkSession, name: str) -> None:

@@ -42,3 +42,20 @@ def test_retype_finds_the_column_in_any_case(spark, people):
     assert dict(spark.table(people).dtypes)["age"] == "string"
     with pytest.raises(ValueError):
         mutations.change_column_type(spark, people, "height", "string")
+
+
+def test_merging_by_key_moves_rows_and_leaves_other_partitions(spark):
+    name = f"{scratch_database(spark, 'merged')}.t"
+    spark.sql(f"CREATE TABLE {name} (id INT, v STRING, part STRING) USING parquet PARTITIONED BY (part)")
+    schema = "id int, v string, part string"
+    spark.createDataFrame([(1, "a", "x"), (2, "b", "x"), (3, "c", None), (4, "d", "y"), (5, "e", "z")], schema).write.insertInto(name)
+    untouched = spark.table(name).where("part = 'y'").select("_metadata.file_path").first()[0]
+    changes = spark.createDataFrame([(1, "A", "x"), (3, "C", "x"), (5, "E", None), (6, "F", "new")], schema)
+    for _ in range(2):
+        mutations.upsert_by_key(spark, name, changes, ["id"])
+        assert {tuple(r) for r in spark.table(name).collect()} == {
+            (1, "A", "x"), (2, "b", "x"), (3, "C", "x"), (4, "d", "y"), (5, "E", None), (6, "F", "new")
+        }
+    mutations.delete_by_key(spark, name, spark.createDataFrame([(5,), (6,), (None,)], "id int"), ["id"])
+    assert {r.id for r in spark.table(name).collect()} == {1, 2, 3, 4}
+    assert spark.table(name).where("part = 'y'").select("_metadata.file_path").first()[0] == untouched
