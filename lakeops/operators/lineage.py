@@ -30,6 +30,15 @@ def _listed(code: Column, statement: str) -> Column:
     return F.regexp_extract_all(plain, F.lit(_NAME), F.lit(1))
 
 
+def _selected(sql: Column) -> Column:
+    """All names after FROM and JOIN, also those listed with commas, without their aliases."""
+    name = _NAME.strip("()")
+    lists = F.regexp_extract_all(
+        sql, F.lit(rf"(?<!\bdelete\s)\b(?:from|join)\s+((?:{name}(?:\s+(?:as\s+)?\w+)?\s*,\s*)*{name})"), F.lit(1)
+    )
+    return F.transform(F.flatten(F.transform(lists, lambda x: F.split(x, ","))), lambda x: F.regexp_extract(x, _NAME, 1))
+
+
 def dataset_lineage(blocks: DataFrame) -> DataFrame:
     """``path``, ``dataset``, and how often the archive's code ``reads`` and ``writes`` it.
 
@@ -45,7 +54,7 @@ def dataset_lineage(blocks: DataFrame) -> DataFrame:
     reads = F.concat(
         _listed(steps, "set|merge|modify"),
         *_found(steps, rf"\bdata\s*=\s*{_NAME}"),
-        *_found(sql, rf"(?<!\bdelete\s)\b(?:from|join)\s+{_NAME}"),
+        _selected(sql),
     )
     writes = F.concat(
         _listed(steps, "data"),
