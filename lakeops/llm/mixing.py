@@ -2,11 +2,14 @@
 
 Domains are soft: a classifier learned from labelled documents gives each document a
 posterior for every domain. Rates, how often a document is to appear, are fitted by
-projected gradient descent until the domains' expected tokens match their targets.
+projected descent until the domains' shares of expected tokens match their targets. No rate
+falls below a floor, and the corpus grows as far as the targets need.
 """
 
 from __future__ import annotations
 
+import warnings
+
 import numpy as np
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
@@ -17,9 +20,10 @@ from pyspark.sql import functions as F
 from lakeops.llm.labelled import TRAINING_ROWS, labelled_texts
 from lakeops.session import work_root
 
-MOST_STEPS = 12
 # Largest part of all tokens by which the domains' expected tokens may be off.
 TOLERANCE = 0.001
+# Targets are out of reach if a token needs more extra copies than this, as a root mean square.
+MOST_EXTRA = 10.0
 
 
 def _style() -> list[Column]:
@@ -55,64 +59,78 @@ def _posteriors(documents: DataFrame, labels: DataFrame, label: str, domains: in
     return model.transform(vectors.transform(every)).select("document", "tokens", padded.alias("posterior"))
 
 
-def _rate(start: float, moved: np.ndarray, least: float) -> Column:
-    """The rate after descending by ``moved`` for each domain, projected to rates of at least ``least``."""
-    return F.greatest(sum((F.col("posterior")[k] * float(-x) for k, x in enumerate(moved)), F.lit(start)), F.lit(least))
-
+def _aim(moved: np.ndarray) -> Column:
+    """The rate after moving by ``moved`` for each domain, before it is projected to the least rate."""
+    return sum((F.col("posterior")[k] * float(x) for k, x in enumerate(moved)), F.lit(1.0))
 
-def _fit_rates(known: DataFrame, weights: np.ndarray, least: float) -> Column:
-    """Descend until the expected tokens of all domains match; each step is one pass over ``known``.
 
-    Gradients are summed before they are projected, so a rate is a function of one sum for
-    each domain, and documents need no state between the passes.
+def _fit_rates(known: DataFrame, weights: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
+    """The move whose rates give the domains their ``weights``, and the shares that it reaches.
 
-    Only sums leave the executors: every domain's expected tokens, and how the domains overlap
-    in documents whose rate can still move, which scales the gradient.
+    Of all rates of at least ``least`` that meet the weights, at any size of the corpus, those
+    nearest to 1 are wanted. A rate is then a function of one number for each domain, so
+    documents need no state between the passes, and only sums leave the executors. If no rates
+    meet the weights, the nearest shares on the way from the present ones are taken.
     """
     domains = range(len(weights))
 
-    def expected(rate: Column) -> tuple[np.ndarray, np.ndarray]:
-        rated = known.select("tokens", "posterior", rate.alias("rate"))
+    def expected(moved: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+        """The dual value, every domain's tokens, and how domains overlap where rates can move."""
+        aimed = known.select("tokens", "posterior", _aim(moved).alias("aim")).withColumn("rate", F.greatest("aim", F.lit(least)))
         part = [F.col("tokens") * F.col("posterior")[k] for k in domains]
-        free = F.when(F.col("rate") > least, F.lit(1.0)).otherwise(0.0)
-        sums = rated.agg(
+        free = (F.col("aim") >= least).cast("double")
+        sums = aimed.agg(
+            F.sum(F.col("tokens") * (F.col("rate") - 1) ** 2),
             *(F.sum(part[k] * F.col("rate")) for k in domains),
             *(F.sum(part[k] * F.col("posterior")[j] * free) for k in domains for j in domains),
         ).first()
-        values = np.array([x or 0.0 for x in sums])
-        return values[: len(weights)], values[len(weights) :].reshape(len(weights), -1)
-
-    present, _ = expected(F.lit(1.0))
-    if not present.sum():
-        return F.lit(max(1.0, least))
-    aimed = weights > 0
-    wanted = weights * (present[aimed] / weights[aimed]).max()
-    start, moved, step = float(wanted.sum() / present.sum()), np.zeros(len(weights)), np.zeros(len(weights))
-    error = np.inf
-    for _ in range(MOST_STEPS):
-        now, overlap = expected(_rate(start, moved + step, least))
-        if (off := float(np.abs(now - wanted).sum())) >= error:
-            step = step / 2  # too far: stay and go half the way
-            continue
-        moved, error = moved + step, off
-        if error <= TOLERANCE * wanted.sum():
-            break
-        ridge = 1e-6 * max(float(np.trace(overlap)), 1.0)
-        step = np.linalg.solve(overlap + ridge * np.eye(len(weights)), now - wanted)
-    return _rate(start, moved, least)
+        extra, *values = (x or 0.0 for x in sums)
+        tokens = np.array(values[: len(weights)])
+        return extra / 2 - float(moved @ tokens), tokens, np.array(values[len(weights) :]).reshape(len(weights), -1)
+
+    start = expected(np.zeros(len(weights)))
+    total = start[1].sum()
+    if not total:
+        return np.zeros(len(weights)), weights
+
+    def fit(wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray] | None:
+        across = np.linalg.svd(wanted[None])[2][1:].T  # moves along ``wanted`` only change the size
+        moved, (value, tokens, overlap) = np.zeros(len(weights)), start
+        while np.abs(tokens / tokens.sum() - wanted).sum() > TOLERANCE:
+            if value > MOST_EXTRA**2 / 2 * total:  # the dual value bounds the extra copies of any solution from below
+                return None
+            slope = across.T @ tokens
+            step = -np.linalg.solve(across.T @ overlap @ across + 1e-9 * total * np.eye(len(slope)), slope)
+            while (now := expected(moved + across @ step))[0] < value - 1e-4 * float(slope @ step):
+                step = step / 2  # too far
+            moved, (value, tokens, overlap) = moved + across @ step, now
+        return moved, tokens / tokens.sum()
+
+    if found := fit(weights):
+        return found
+    present = start[1] / total
+    best, near, far = (np.zeros(len(weights)), present), 0.0, 1.0
+    while far - near > 0.01:
+        middle = (near + far) / 2
+        if found := fit(present + middle * (weights - present)):
+            best, near = found, middle
+        else:
+            far = middle
+    return best
 
 
 def mix_to_targets(
     documents: DataFrame, labels: DataFrame, label: str, targets: list[float],
-    least_rate: float = 0.0, least_copies: int = 1, rows: int = TRAINING_ROWS,
+    least_rate: float = 1.0, rows: int = TRAINING_ROWS,
 ) -> DataFrame:
     """``document`` (the whole input row), ``tokens``, ``posterior``, ``rate`` and ``copies``.
 
     ``targets`` are the wanted shares of tokens of the domains 0, 1, ..., which ``labels``
-    gives for some documents in its column ``label``. The corpus grows to the smallest size
-    at which no domain has to lose tokens. ``copies`` rounds the rate up or down by a hash of
-    the document's id and text, so that the expected tokens are kept, but is never below
-    ``least_copies``: by default every document stays.
+    gives for some documents in its column ``label``. No rate is below ``least_rate``: by
+    default every document stays, and the corpus grows until the targets are met. ``copies``
+    rounds the rate up or down by a hash of the document's id and text, so that the expected
+    tokens are kept. Targets that no such rates meet, or only with more than ``MOST_EXTRA``
+    extra copies, are approached as far as possible, with a warning that names the shares.
 
     NULL and empty texts have no tokens. Repeated rows are documents of their own. Without
     labels all domains are equally likely, and an empty table gives an empty result.
@@ -122,8 +140,10 @@ def mix_to_targets(
     judged = _posteriors(documents, labels, label, len(weights), rows)
     known = judged.select("tokens", "posterior").checkpoint()
 
-    rate = _fit_rates(known, weights, least_rate)
+    moved, shares = _fit_rates(known, weights, least_rate)
+    if np.abs(shares - weights).sum() > TOLERANCE:
+        warnings.warn(f"targets {weights.round(4).tolist()} are out of reach; the shares are {shares.round(4).tolist()}", stacklevel=2)
     draw = F.pmod(F.xxhash64("document.doc_id", "document.text"), F.lit(1 << 30)) / float(1 << 30)
-    return judged.withColumn("rate", rate).withColumn(
-        "copies", F.greatest(F.floor(F.col("rate") + draw).cast("int"), F.lit(least_copies))
+    return judged.withColumn("rate", F.greatest(_aim(moved), F.lit(least_rate))).withColumn(
+        "copies", F.floor(F.col("rate") + draw).cast("int")
     )
