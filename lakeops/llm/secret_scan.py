@@ -32,11 +32,20 @@ class Rule(NamedTuple):
     length: int = 1
 
 
+_GAP = r"(?:\\[nr]|(?!-----)[^A-Za-z0-9+/=]){1,16}"  # between lines of a key, also written as \n in a string
+# From the BEGIN line to the END line. Without one: header fields, lines of key characters and a
+# shorter last line, for which a word right after the key may be taken.
+_PRIVATE_KEY = (
+    r"-----BEGIN [A-Z ]{0,30}PRIVATE KEY(?: BLOCK)?-----(?:"
+    r"[^-]*(?:-(?!----(?:BEGIN|END) )[^-]*)*-----END [A-Z ]{0,30}PRIVATE KEY(?: BLOCK)?-----|"
+    rf"(?:{_GAP}(?:Version|Comment|Hash|Charset|MessageID|Proc-Type|DEK-Info): (?:(?!-----)[^\r\n\\])*)*"
+    rf"(?:(?:{_GAP}[A-Za-z0-9+/=]{{16,}})+(?:(?<!=)(?!(?:\r?\n){{2}}){_GAP}[A-Za-z0-9+/=]+)?(?:{_GAP}=[A-Za-z0-9+/]{{4}})?|{_GAP}[A-Za-z0-9+/=]+\s*\Z)?)"
+)
 RULES = (
     Rule("assign", r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 12),
     Rule("access", r"AKIA[A-Z0-9]{14,}"),
     Rule("hex", r"[0-9a-f]{16,}"),
-    Rule("private_key", r"-----BEGIN [A-Z ]{0,30}PRIVATE KEY-----"),
+    Rule("private_key", _PRIVATE_KEY),
     Rule("code_host", r"gh[opsru]_[A-Za-z0-9]{36,}"),
     Rule("chat_bot", r"xox[abprs]-[A-Za-z0-9-]{10,}"),
     Rule("web_token", r"eyJ[A-Za-z0-9_-]{10,}\.eyJ[A-Za-z0-9_-]{10,}"),
