@@ -18,7 +18,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeops.llm.labelled import TRAINING_ROWS, labelled_texts
-from lakeops.session import work_root
+from lakeops.llm.token_rollups import token_count
+from lakeops.session import new_work_dir, work_root
 
 # Largest part of all tokens by which the domains' expected tokens may be off.
 TOLERANCE = 0.001
@@ -27,12 +28,11 @@ MOST_EXTRA = 10.0
 
 
 def _style() -> list[Column]:
-    """Features of how a text is written, and its tokens: words and runs of other signs."""
+    """Features of how a text is written."""
     size = F.greatest(F.length("text"), F.lit(1))
     words = F.regexp_count("text", F.lit(r"\S+"))
     marks = F.regexp_count("text", F.lit(r"[^\p{L}\p{N}\s]+"))
     return [
-        (words + marks).cast("double").alias("tokens"),
         (words / size).alias("words"),
         (marks / size).alias("marks"),
         (F.regexp_count("text", F.lit(r"\p{Lu}")) / size).alias("capitals"),
@@ -47,7 +47,8 @@ def _posteriors(documents: DataFrame, labels: DataFrame, label: str, domains: in
     labelled = labelled_texts(documents, labels, label, rows).where(F.col("label").between(0, domains - 1))
     counts = {r["label"]: r["count"] for r in labelled.groupBy("label").count().collect()}
     text = F.coalesce(documents["text"], F.lit(""))
-    every = documents.select(F.struct("*").alias("document"), text.alias("text")).select("document", *_style())
+    every = documents.select(F.struct("*").alias("document"), text.alias("text"))
+    every = every.select("document", token_count(F.col("text")).cast("double").alias("tokens"), *_style())
     if len(counts) < 2:  # nothing to tell apart: what the labels say, or no knowledge at all
         prior = [float(k in counts) if counts else 1 / domains for k in range(domains)]
         return every.select("document", "tokens", F.array(*map(F.lit, prior)).alias("posterior"))
@@ -132,13 +133,17 @@ def mix_to_targets(
     tokens are kept. Targets that no such rates meet, or only with more than ``MOST_EXTRA``
     extra copies, are approached as far as possible, with a warning that names the shares.
 
-    NULL and empty texts have no tokens. Repeated rows are documents of their own. Without
-    labels all domains are equally likely, and an empty table gives an empty result.
+    Tokens are those of the vocabulary that packing uses; NULL and empty texts have none.
+    Repeated rows are documents of their own. Without labels all domains are equally likely,
+    and an empty table gives an empty result.
     """
     work_root(documents.sparkSession)
     weights = np.array(targets, dtype=float) / sum(targets)
     judged = _posteriors(documents, labels, label, len(weights), rows)
-    known = judged.select("tokens", "posterior").checkpoint()
+    stored = new_work_dir(documents.sparkSession, "judged_documents")  # tokens are counted once
+    judged.write.parquet(stored)
+    judged = documents.sparkSession.read.parquet(stored)
+    known = judged.select("tokens", "posterior")
 
     moved, shares = _fit_rates(known, weights, least_rate)
     if np.abs(shares - weights).sum() > TOLERANCE:
