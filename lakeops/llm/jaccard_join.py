@@ -1,9 +1,9 @@
-"""Near-duplicate documents by Jaccard similarity of word n-grams, through a MinHash forest.
+"""Near-duplicate documents by Jaccard similarity of word n-grams, through fixed MinHash bands.
 
-Each distinct text gets a label in every trie: MinHash values in a fixed order. Texts
-that share a label's prefix are candidates. Prefixes are shortened from the full label
-until pairs at the similarity threshold are matched with the wanted recall; every candidate
-pair is then verified with its exact n-gram sets.
+Each distinct text gets one key for every band: a hash of a fixed number of MinHash values.
+Texts that share a key are candidates. The number of values is the largest at which pairs at
+the similarity threshold meet with the wanted recall; it follows from these two settings, not
+from the data. Every candidate pair is then verified with its exact n-gram sets.
 """
 
 from __future__ import annotations
