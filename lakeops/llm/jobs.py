@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeops.llm import embedding_dedup, jaccard_join, mixing, packing, passages, secret_scan, toxicity
+from lakeops.llm import embedding_dedup, fewest_sequences, jaccard_join, mixing, packing, passages, secret_scan, toxicity, whitening
 from lakeops.session import read_table
 
 # Wanted shares of tokens of documents labelled as of low (0) and of high quality (1).
@@ -73,3 +73,14 @@ def documents_without_repeated_passages(spark: SparkSession, folder: str) -> Dat
 def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """Every vector with its near-copy component among vectors of its label."""
     return embedding_dedup.near_embeddings(read_table(spark, folder, "embeddings"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector's first 32 whitened coordinates."""
+    found = whitening.whiten(read_table(spark, folder, "embeddings"))
+    return found.withColumn("deviation", F.col("deviation").cast("long"))
+
+
+def tightly_packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Where every piece of every document goes in as few sequences of 1024 tokens as found."""
+    return fewest_sequences.pack_tightly(read_table(spark, folder, "documents"))

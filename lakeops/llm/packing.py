@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from lakeops.llm.tokens import END_OF_DOCUMENT, encoding, vocabulary_path
+from lakeops.llm.tokens import END_OF_DOCUMENT, token_ids, vocabulary_path
 
 SEQUENCE_TOKENS = 2048
 # Pieces whose sizes a task holds before it packs them.
@@ -80,7 +80,6 @@ def best_fit_decreasing(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray,
 
 def _pack(path: str, capacity: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoding(path).encode_ordinary
         sequence = TaskContext.get().partitionId() << 40
         pieces: list[tuple] = []
 
@@ -95,7 +94,7 @@ def _pack(path: str, capacity: int):
 
         for batch in batches:
             for doc_id, text in zip(batch.column("doc_id"), batch.column("text"), strict=True):
-                ids = np.array([*encode(text.as_py() or ""), END_OF_DOCUMENT], dtype="<u4")
+                ids = np.array([*token_ids(text.as_py(), path), END_OF_DOCUMENT], dtype="<u4")
                 doc_id = doc_id.as_py()
                 for start in range(0, len(ids), capacity):
                     piece = ids[start : start + capacity]

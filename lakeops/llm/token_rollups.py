@@ -10,11 +10,10 @@ from __future__ import annotations
 import uuid
 
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeops.llm.tokens import encoding, vocabulary_path
+from lakeops.llm.tokens import token_ids, vocabulary_path
 
 GROUPS = ("source", "lang", "tokenizer")
 _STORED = "source string, lang string, tokenizer string, documents long, tokens long, batch string, attempt string"
@@ -26,8 +25,7 @@ def token_count(text: Column, vocabulary_folder: str | None = None) -> Column:
 
     @F.arrow_udf("long")
     def count(texts: pa.Array) -> pa.Array:
-        encode = encoding(path).encode_ordinary
-        return pa.array((len(encode(t.as_py())) for t in pc.fill_null(texts, "")), pa.int64())
+        return pa.array((len(token_ids(t.as_py(), path)) for t in texts), pa.int64())
 
     return count(text)
 
