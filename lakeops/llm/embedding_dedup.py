@@ -21,9 +21,8 @@ from lakeops.llm import buckets
 from lakeops.session import work_root
 
 PARTS, CODEWORDS, ROTATIONS = 2, 32, 44
-# Height of the caps in standard deviations of a random direction's inner product. With the
-# settings above, a pair at cosine 0.93 shares a filter with a probability of about 0.998.
-CAP_HEIGHT = 3.2
+# Made-up pairs at exactly the wanted similarity, and how many of them may pass no common filter.
+PROBES, PROBES_MISSED = 1_000, 1
 BLOCK_ROWS = 512
 _DECODE_ROWS = 2_000
 
@@ -36,10 +35,35 @@ def _codes(dimensions: int) -> list[tuple[np.ndarray, list[np.ndarray]]]:
     for _ in range(ROTATIONS):
         turn = np.linalg.qr(rng.standard_normal((dimensions, dimensions)))[0]
         parts = [rng.standard_normal((CODEWORDS, len(p))) for p in np.array_split(np.arange(dimensions), PARTS)]
-        found.append((turn, [c / np.maximum(np.linalg.norm(c, axis=1, keepdims=True), 1e-300) / np.sqrt(PARTS) for c in parts]))
+        parts = [c / np.maximum(np.linalg.norm(c, axis=1, keepdims=True), 1e-300) / np.sqrt(PARTS) for c in parts]
+        found.append((turn, [np.unique(c, axis=0) for c in parts]))  # a part of one dimension has two codewords
     return found
 
 
+def _scores(units: np.ndarray, turn: np.ndarray, codewords: list[np.ndarray]) -> list[np.ndarray]:
+    """Each part's share of the inner products with the directions."""
+    return [part @ words.T for part, words in zip(np.array_split(units @ turn, PARTS, axis=1), codewords, strict=True)]
+
+
+@lru_cache(maxsize=16)
+def cap_height(dimensions: int, similarity: float) -> float:
+    """The height at which pairs of the wanted similarity still share a filter, in any number of dimensions.
+
+    It is measured on random pairs: closer pairs share one more often.
+    """
+    rng = np.random.default_rng(11)
+    one = unit_vectors(rng.standard_normal((PROBES, dimensions)))
+    apart = rng.standard_normal((PROBES, dimensions))
+    apart -= (apart * one).sum(axis=1, keepdims=True) * one
+    apart /= np.maximum(np.linalg.norm(apart, axis=1, keepdims=True), 1e-9)
+    other = unit_vectors(similarity * one + np.sqrt(max(0.0, 1 - similarity**2)) * apart)
+    shared = np.full(PROBES, -1.0)
+    for turn, codewords in _codes(dimensions):
+        totals = [a[:, :, None] + b[:, None, :] for a, b in (_scores(v, turn, codewords) for v in (one, other))]
+        shared = np.maximum(shared, np.minimum(*totals).max(axis=(1, 2)))
+    return float(np.sort(shared)[PROBES_MISSED]) - 1e-9
+
+
 def unit_vectors(vectors: np.ndarray) -> np.ndarray:
     """Rows scaled to length 1 in double precision, without overflow; rows are not zero."""
     vectors = vectors.astype(np.float64)
@@ -47,14 +71,12 @@ def unit_vectors(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
-def passed_filters(units: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def passed_filters(units: np.ndarray, similarity: float) -> tuple[np.ndarray, np.ndarray]:
     """(row, filter) for every filter that each unit vector passes."""
-    dimensions = units.shape[1]
-    height = CAP_HEIGHT / np.sqrt(dimensions) if dimensions >= 16 else 0.8  # few dimensions: caps of a fixed width
+    height = cap_height(units.shape[1], similarity)
     rows, filters = [], []
-    for r, (turn, codewords) in enumerate(_codes(dimensions)):
-        turned = np.array_split(units @ turn, PARTS, axis=1)
-        scores = [part @ words.T for part, words in zip(turned, codewords, strict=True)]
+    for r, (turn, codewords) in enumerate(_codes(units.shape[1])):
+        scores = _scores(units, turn, codewords)
         rest = np.cumsum([s.max(axis=1) for s in scores][::-1], axis=0)[::-1]
         row, total, code = np.arange(len(units)), np.zeros(len(units)), np.zeros(len(units), dtype=np.int64)
         for i, score in enumerate(scores):
@@ -67,20 +89,22 @@ def passed_filters(units: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(rows), np.concatenate(filters)
 
 
-def _decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for at in range(0, batch.num_rows, _DECODE_ROWS):
-            part = batch.slice(at, _DECODE_ROWS)
-            lengths = part.column("size").to_numpy()
-            for size in np.unique(lengths):
-                same = part.filter(pa.array(lengths == size))
-                vectors = same.column("vector").flatten().to_numpy(zero_copy_only=False).reshape(-1, size)
-                row, passed = passed_filters(unit_vectors(vectors))
-                order = np.lexsort((passed, row))
-                offsets = np.searchsorted(row[order], np.arange(same.num_rows + 1)).astype(np.int32)
-                yield pa.RecordBatch.from_arrays(
-                    [same.column("node"), pa.ListArray.from_arrays(offsets, passed[order].astype(np.int32))], ["node", "filters"]
-                )
+def _decode(similarity: float):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, batch.num_rows, _DECODE_ROWS):
+                part = batch.slice(at, _DECODE_ROWS)
+                lengths = part.column("size").to_numpy()
+                for size in np.unique(lengths):
+                    same = part.filter(pa.array(lengths == size))
+                    vectors = same.column("vector").flatten().to_numpy(zero_copy_only=False).reshape(-1, size)
+                    row, passed = passed_filters(unit_vectors(vectors), similarity)
+                    order = np.lexsort((passed, row))
+                    offsets = np.searchsorted(row[order], np.arange(same.num_rows + 1)).astype(np.int32)
+                    filters = pa.ListArray.from_arrays(offsets, passed[order].astype(np.int32))
+                    yield pa.RecordBatch.from_arrays([same.column("node"), filters], ["node", "filters"])
+
+    return run
 
 
 def _verify(similarity: float):
@@ -132,7 +156,7 @@ def near_embeddings(
         .withColumn("node", F.monotonically_increasing_id())
         .checkpoint()
     )
-    passed = distinct.select("node", "size", "vector").mapInArrow(_decode, "node long, filters array<int>").checkpoint()
+    passed = distinct.select("node", "size", "vector").mapInArrow(_decode(similarity), "node long, filters array<int>").checkpoint()
     members = distinct.select("node", "label", "size").join(passed, "node").select(
         "node", "label", "size", F.explode("filters").alias("filter")
     )
