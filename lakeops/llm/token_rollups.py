@@ -1,12 +1,13 @@
 """Token totals by source, language and tokenizer version, kept up to date from changes.
 
-Every batch of changes is reduced to signed sums and committed under its own name. Totals
-are the sums over all batches, so nothing is ever counted again, and a batch that is
-committed twice counts once.
+Every batch of changes is reduced to signed sums, which become part of the totals by a small
+commit entry written last. The first finished attempt of a batch counts for good; later ones
+change nothing. Old batches can be merged, so that reading the totals stays cheap.
 """
 
 from __future__ import annotations
 
+import time
 import uuid
 
 import pyarrow as pa
@@ -14,9 +15,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeops.llm.tokens import token_ids, vocabulary_path
+from lakeops.session import path_kind
 
 GROUPS = ("source", "lang", "tokenizer")
-_STORED = "source string, lang string, tokenizer string, documents long, tokens long, batch string, attempt string"
+_SUMS = "source string, lang string, tokenizer string, documents long, tokens long"
+_COMMIT = "batch string, attempt string, at long, merged array<string>"
 
 
 def token_count(text: Column, vocabulary_folder: str | None = None) -> Column:
@@ -44,22 +47,60 @@ def signed_changes(changes: DataFrame) -> DataFrame:
     )
 
 
-def commit_batch(changes: DataFrame, folder: str, batch: str) -> None:
-    """Add the changes of ``batch`` to the totals kept in ``folder``.
+def _commits(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per counted attempt, a merge with all the batches in it."""
+    if path_kind(spark, f"{folder}/commits") is None:
+        return spark.createDataFrame([], _COMMIT)
+    entries = spark.read.schema(_COMMIT).parquet(f"{folder}/commits")
+    merge = entries.where("merged is not null").agg(F.max(F.struct("at", "attempt", "merged")).alias("last"))
+    merge = merge.where("last is not null").select("last.*")
+    first = entries.where("merged is null").groupBy("batch").agg(F.min(F.struct("at", "attempt")).alias("first"))
+    rest = first.join(merge.select(F.explode("merged").alias("batch")), "batch", "left_anti")
+    no_batch, none = F.lit(None).cast("string"), F.lit(None).cast("array<string>")
+    return rest.select("batch", "first.attempt", "first.at", none.alias("merged")).union(merge.select(no_batch, "attempt", "at", "merged"))
 
-    Repeating a batch, after a failure or by mistake, is harmless: each attempt becomes
-    visible as a whole or not at all, and only one attempt of a batch is counted.
+
+def _commit(sums: DataFrame, folder: str, batch: str | None, merged: list[str] | None = None) -> None:
+    """Write sums from all tasks, then the entry that makes them count."""
+    attempt = uuid.uuid4().hex
+    sums.write.parquet(f"{folder}/sums/attempt={attempt}")
+    entry = sums.sparkSession.createDataFrame([(batch, attempt, time.time_ns(), merged)], _COMMIT)
+    entry.coalesce(1).write.mode("append").parquet(f"{folder}/commits")
+
+
+def _committed(commits: DataFrame) -> set[str]:
+    """Names of all counted batches."""
+    rows = commits.select("batch", "merged").collect()
+    return {r["batch"] for r in rows if r["batch"] is not None}.union(*(r["merged"] or [] for r in rows))
+
+
+def commit_batch(changes: DataFrame, folder: str, batch: str) -> bool:
+    """Add the changes of ``batch`` to the totals kept in ``folder``; tells whether they were new.
+
+    Repeating a batch, after a failure or by mistake, is harmless, whatever it then holds: a batch
+    that already counts is left alone, and of attempts that run side by side the first to finish counts.
     """
-    sums = signed_changes(changes).withColumns({"batch": F.lit(batch), "attempt": F.lit(uuid.uuid4().hex)})
-    sums.coalesce(1).write.mode("append").parquet(folder)
+    spark = changes.sparkSession
+    if batch in _committed(_commits(spark, folder)):
+        return False
+    _commit(signed_changes(changes), folder, batch)
+    return True
+
+
+def merge_batches(spark: SparkSession, folder: str) -> None:
+    """Sum all batches counted so far into one. Not to be run by two jobs at a time."""
+    batches = _committed(_commits(spark, folder))
+    if batches:
+        _commit(token_totals(spark, folder), folder, None, sorted(batches))
 
 
 def token_totals(spark: SparkSession, folder: str) -> DataFrame:
     """``source``, ``lang``, ``tokenizer``, ``documents`` and ``tokens`` after all committed batches."""
-    commits = spark.read.schema(_STORED).parquet(folder)
-    counted = commits.groupBy("batch").agg(F.min("attempt").alias("attempt"))
+    attempts = [r["attempt"] for r in _commits(spark, folder).select("attempt").collect()]
+    if not attempts:
+        return spark.createDataFrame([], _SUMS)
     return (
-        commits.join(counted, ["batch", "attempt"]).groupBy(*GROUPS)
+        spark.read.schema(_SUMS).parquet(*(f"{folder}/sums/attempt={a}" for a in attempts)).groupBy(*GROUPS)
         .agg(F.sum("documents").alias("documents"), F.sum("tokens").alias("tokens"))
         .where("documents <> 0 or tokens <> 0")
     )
