@@ -169,7 +169,10 @@ def _classified(documents: DataFrame, id_column: str, text_column: str, similari
     ).checkpoint()
     distinct = (
         rows.groupBy("words_1", "words_2")
-        .agg(F.min("id").alias("first_id"), F.count(F.lit(1)).alias("copies"), F.first("tries").alias("tries"))
+        .agg(
+            F.min("id").alias("first_id"), F.count(F.lit(1)).alias("copies"), F.first("tries").alias("tries"),
+            F.min(F.struct(F.coalesce("id", F.lit((1 << 63) - 1)), "text_key"))["text_key"].alias("first_key"),
+        )
         .withColumn("node", F.monotonically_increasing_id())
         .checkpoint()
     )
@@ -178,7 +181,10 @@ def _classified(documents: DataFrame, id_column: str, text_column: str, similari
 
     wanted = distinct.join(members.select("node").distinct(), "node", "left_semi")
     sets = (
-        texts.join(wanted.select("first_id", "words_1", "node"), texts["id"].eqNullSafe(F.col("first_id")))
+        texts.join(
+            wanted.select("first_id", "first_key", "words_1", "node"),
+            texts["id"].eqNullSafe(F.col("first_id")) & (texts["text_key"] == F.col("first_key")),
+        )
         .select("node", "words_1", "text")
         .mapInArrow(_gram_sets(words), "node long, grams binary")
         .dropDuplicates(["node"])

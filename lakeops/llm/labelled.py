@@ -23,4 +23,4 @@ def labelled_texts(documents: DataFrame, labels: DataFrame, label: str, rows: in
         .agg(F.max(label).cast("int").alias("label")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
     )
     texts = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    return texts.join(F.broadcast(chosen), "doc_id").coalesce(8).checkpoint()
+    return texts.join(F.broadcast(chosen), "doc_id").repartition(8).checkpoint()
