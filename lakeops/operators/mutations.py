@@ -15,7 +15,8 @@ a table while reading it. These operators use a staged rewrite instead:
   table keeps its partition entries pointing at the old folder, so a
   rename-based swap is not used.)
 
-Neither path is atomic or safe under concurrent writers.
+Neither path is atomic or safe under concurrent writers. On a versioned table (see ``versions``)
+the same operators are atomic: they write a new version and switch to it in one step.
 """
 
 from __future__ import annotations
@@ -26,14 +27,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeops.functions.dims import sized_broadcast
+from lakeops.operators import versions
 from lakeops.operators.tables import _with_overwrite_mode, partition_clause, sql_literal
+from lakeops.operators.versions import in_partitions, partition_columns, table_properties
 from lakeops.session import new_work_dir, quote_ident, work_root
 
 
-def _partition_columns(spark: SparkSession, name: str) -> list[str]:
-    return [c.name for c in spark.catalog.listColumns(name) if c.isPartition]
-
-
 def _as_column(cond: Column | str | None) -> Column | None:
     if cond is None:
         return None
@@ -58,7 +57,10 @@ def _stage(df: DataFrame, label: str) -> tuple[DataFrame, str]:
 
 def _rewrite(spark: SparkSession, name: str, new_rows: DataFrame, affected: DataFrame | None, part_cols: list[str]) -> None:
     """Overwrite the table with ``new_rows`` (all of it, or only the ``affected``
-    partitions when given) through a staging folder."""
+    partitions when given) through a staging folder, or as a new version of a versioned table."""
+    if versions.is_versioned(spark, name):
+        versions.commit(spark, name, new_rows.select(*spark.table(name).columns), affected)
+        return
     staged, path = _stage(new_rows.select(*spark.table(name).columns), "staging")
     if affected is None:
         _with_overwrite_mode(spark, "static", lambda: staged.write.insertInto(name, overwrite=True))
@@ -66,7 +68,7 @@ def _rewrite(spark: SparkSession, name: str, new_rows: DataFrame, affected: Data
         # Partitions of the staged rows replace theirs; others are untouched.
         _with_overwrite_mode(spark, "dynamic", lambda: staged.write.insertInto(name, overwrite=True))
         kept = staged.select(*part_cols).distinct()
-        emptied = _in_partitions(affected, kept, part_cols, "left_anti").collect()
+        emptied = in_partitions(affected, kept, part_cols, "left_anti").collect()
         for row in emptied:
             spec = {c: row[c] for c in part_cols}
             spark.sql(f"ALTER TABLE {quote_ident(name)} DROP IF EXISTS PARTITION ({partition_clause(spec)})")
@@ -74,15 +76,6 @@ def _rewrite(spark: SparkSession, name: str, new_rows: DataFrame, affected: Data
     _remove_folder(spark, path)
 
 
-def _in_partitions(rows: DataFrame, partitions: DataFrame, part_cols: list[str], how: str) -> DataFrame:
-    """Semi or anti join on the partition values; a NULL value equals NULL."""
-    named = partitions.toDF(*(f"_other_{c}" for c in part_cols))
-    same = F.lit(True)
-    for c in part_cols:
-        same &= F.col(c).eqNullSafe(F.col(f"_other_{c}"))
-    return rows.join(named, same, how)
-
-
 def _affected_partitions(table: DataFrame, touched: Column, part_cols: list[str]) -> DataFrame:
     """Distinct partition values holding at least one row where ``touched`` is true."""
     return table.where(F.coalesce(touched, F.lit(False))).select(*part_cols).distinct()
@@ -103,10 +96,10 @@ def update_where(spark: SparkSession, name: str, assignments: Mapping[str, Colum
         v = F.expr(value) if isinstance(value, str) else value
         new_v = v if c is None else F.when(F.coalesce(c, F.lit(False)), v).otherwise(F.col(col_name))
         exprs[col_name] = new_v.cast(types[col_name])
-    part_cols = _partition_columns(spark, name)
+    part_cols = partition_columns(spark, name)
     if part_cols and c is not None and not set(assignments) & set(part_cols):
         affected = _affected_partitions(table, c, part_cols)
-        source = _in_partitions(table, sized_broadcast(affected), part_cols, "left_semi")
+        source = in_partitions(table, sized_broadcast(affected), part_cols, "left_semi")
         _rewrite(spark, name, source.withColumns(exprs), affected, part_cols)
     else:
         _rewrite(spark, name, table.withColumns(exprs), None, part_cols)
@@ -116,10 +109,10 @@ def retain_where(spark: SparkSession, name: str, cond: Column | str) -> None:
     """Keep only the rows for which ``cond`` is true (NULL removes the row)."""
     table = spark.table(name)
     keep = F.coalesce(_as_column(cond), F.lit(False))
-    part_cols = _partition_columns(spark, name)
+    part_cols = partition_columns(spark, name)
     if part_cols:
         affected = _affected_partitions(table, ~keep, part_cols)
-        source = _in_partitions(table, sized_broadcast(affected), part_cols, "left_semi")
+        source = in_partitions(table, sized_broadcast(affected), part_cols, "left_semi")
         _rewrite(spark, name, source.where(keep), affected, part_cols)
     else:
         _rewrite(spark, name, table.where(keep), None, part_cols)
@@ -146,7 +139,7 @@ def delete_by_key(spark: SparkSession, name: str, keys: DataFrame, key: Sequence
 def _merge_by_key(spark: SparkSession, name: str, keys: DataFrame, key: list[str], incoming: DataFrame | None) -> None:
     """Take the rows with these keys out of the table and put ``incoming`` in."""
     table = source = spark.table(name)
-    part_cols, affected = _partition_columns(spark, name), None
+    part_cols, affected = partition_columns(spark, name), None
     if incoming is not None:
         incoming = incoming.select(*table.columns)
     if part_cols:
@@ -155,13 +148,16 @@ def _merge_by_key(spark: SparkSession, name: str, keys: DataFrame, key: list[str
             affected = affected.unionByName(incoming.select(*part_cols))
         work_root(spark)
         affected = affected.distinct().checkpoint()
-        source = _in_partitions(table, sized_broadcast(affected), part_cols, "left_semi")
+        source = in_partitions(table, sized_broadcast(affected), part_cols, "left_semi")
     kept = source.join(keys, key, "left_anti").select(*table.columns)
     _rewrite(spark, name, kept if incoming is None else kept.unionByName(incoming), affected, part_cols)
 
 
 def truncate_table(spark: SparkSession, name: str) -> None:
     """Remove all rows and keep the schema; refused by Spark for external tables."""
+    if versions.is_versioned(spark, name):
+        versions.commit(spark, name, spark.table(name).limit(0))
+        return
     spark.sql(f"TRUNCATE TABLE {quote_ident(name)}")
 
 
@@ -172,21 +168,22 @@ def drop_partition(spark: SparkSession, name: str, spec: Mapping[str, object]) -
 
 def add_columns(spark: SparkSession, name: str, fields: str) -> None:
     """Add columns given as DDL, e.g. 'department STRING, bonus DOUBLE'; old rows read NULL."""
+    if versions.is_versioned(spark, name):
+        versions.add_columns(spark, name, spark.createDataFrame([], fields).schema.fields)
+        return
     spark.sql(f"ALTER TABLE {quote_ident(name)} ADD COLUMNS ({fields})")
 
 
-def _table_properties(spark: SparkSession, name: str) -> dict[str, str]:
-    rows = spark.sql(f"SHOW TBLPROPERTIES {quote_ident(name)}").collect()
-    return {r["key"]: r["value"] for r in rows if not r["key"].startswith(("spark.", "transient_"))}
-
-
 def _replace_with_schema_change(spark: SparkSession, name: str, new_rows: DataFrame) -> None:
     """Swap in a table with a new schema, keeping partitioning and properties."""
+    if versions.is_versioned(spark, name):
+        versions.commit(spark, name, new_rows)
+        return
     info = spark.catalog.getTable(name)
     if (info.tableType or "").upper() == "EXTERNAL":
         raise ValueError(f"{name} is external; rewriting it would move its location")
-    part_cols = _partition_columns(spark, name)
-    props = _table_properties(spark, name)
+    part_cols = partition_columns(spark, name)
+    props = table_properties(spark, name)
     staged, path = _stage(new_rows, "staging")
     spark.sql(f"DROP TABLE {quote_ident(name)}")
     try:
@@ -211,7 +208,7 @@ def rename_column(spark: SparkSession, name: str, old: str, new: str) -> None:
         raise ValueError(f"{name} has no column {old}")
     if new.lower() in lower:
         raise ValueError(f"{name} already has a column {new}")
-    if old in _partition_columns(spark, name):
+    if old in partition_columns(spark, name):
         raise ValueError("renaming a partition column is not supported")
     cols = [F.col(c).alias(new) if c.lower() == old.lower() else F.col(c) for c in table.columns]
     _replace_with_schema_change(spark, name, table.select(*cols))
@@ -236,11 +233,15 @@ def change_column_type(spark: SparkSession, name: str, column: str, new_type: st
 
 def rename_table(spark: SparkSession, old: str, new: str) -> None:
     """Rename a table and keep its rows; an existing target name is an error."""
-    spark.sql(f"ALTER TABLE {quote_ident(old)} RENAME TO {quote_ident(new)}")
+    kind = "VIEW" if versions.is_versioned(spark, old) else "TABLE"
+    spark.sql(f"ALTER {kind} {quote_ident(old)} RENAME TO {quote_ident(new)}")
 
 
 def drop_table(spark: SparkSession, name: str) -> None:
-    """Drop a table if it exists; an external table's files stay."""
+    """Drop a table if it exists; the files of external and versioned tables stay."""
+    if spark.catalog.tableExists(name) and versions.is_versioned(spark, name):
+        versions.drop_versioned(spark, name)
+        return
     spark.sql(f"DROP TABLE IF EXISTS {quote_ident(name)}")
 
 
@@ -294,12 +295,12 @@ def compact_partitions(spark: SparkSession, name: str) -> DataFrame:
     a run that stops at any moment leaves a table with every row once.
     """
     work_root(spark)
-    table, part_cols = spark.table(name), _partition_columns(spark, name)
+    table, part_cols = spark.table(name), partition_columns(spark, name)
     before = _partition_files(table, part_cols).checkpoint()
     crowded = before.where(F.col("files") > F.ceil(F.col("bytes") / FILE_BYTES))
     specs = [partition_clause(row.asDict()) for row in crowded.select(*part_cols).toLocalIterator()]
     if specs:
-        old = _in_partitions(table, sized_broadcast(crowded.select(*part_cols)), part_cols, "left_semi")
+        old = in_partitions(table, sized_broadcast(crowded.select(*part_cols)), part_cols, "left_semi")
         aside = new_work_dir(spark, "compacted")
         _write_compacted(old, crowded, part_cols, aside)
         new = spark.read.schema(table.schema).parquet(aside)

@@ -94,14 +94,21 @@ def save_as_table(df: DataFrame, name: str, partition_by: Sequence[str] = ()) ->
     writer.saveAsTable(name)
 
 
+# Rows that one INSERT statement holds.
+INSERT_ROWS = 500
+
+
 def insert_values(spark: SparkSession, name: str, rows: Sequence[Sequence[object]], now: dt.datetime | None = None) -> None:
     """Append literal rows with bound parameters, each cast to its column's type.
 
     A value ``NOW`` takes the supplied ``now``. Text for a DATE or TIMESTAMP
-    column is cast to that type.
+    column is cast to that type. More than ``INSERT_ROWS`` rows take several statements.
     """
-    if not rows:
-        return
+    for at in range(0, len(rows), INSERT_ROWS):
+        _insert_values(spark, name, rows[at : at + INSERT_ROWS], now)
+
+
+def _insert_values(spark: SparkSession, name: str, rows: Sequence[Sequence[object]], now: dt.datetime | None) -> None:
     fields = spark.table(name).schema.fields
     tuples, args = [], {}
     for row in rows:

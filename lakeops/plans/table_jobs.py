@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeops.operators import catalog, checks, mutations, tables
+from lakeops.operators import catalog, checks, mutations, tables, versions
 from lakeops.plans.check_suite import run_check_suite
 from lakeops.session import (
     new_work_dir, path_kind, quote_ident, read_table, scratch_database, table_path, unique_name, work_root,
@@ -41,12 +41,13 @@ def table_folder(spark: SparkSession, folder: str, name: str) -> str:
     return out
 
 
-def _payroll_table(spark: SparkSession, folder: str, partitioned: bool = True, label: str = "payroll") -> str:
-    """A new managed table holding all payroll rows, partitioned by year and month."""
+def _payroll_table(spark: SparkSession, folder: str, partitioned: bool = True, label: str = "payroll", versioned: bool = False) -> str:
+    """A new managed (or versioned) table holding all payroll rows, partitioned by year and month."""
     db = scratch_database(spark, label)
     name = f"{db}.payroll"
     payroll = _t(spark, folder, "payroll")
-    tables.save_as_table(payroll, name, PAYROLL_PARTITIONS if partitioned else ())
+    create = versions.create_versioned if versioned else tables.save_as_table
+    create(payroll, name, PAYROLL_PARTITIONS if partitioned else ())
     return name
 
 
@@ -142,21 +143,21 @@ def insert_dynamic_partitions(spark: SparkSession, folder: str) -> DataFrame:
 
 def update_where(spark: SparkSession, folder: str) -> DataFrame:
     """A 10% raise where age exceeds 30, in place."""
-    name = _payroll_table(spark, folder, label="update")
+    name = _payroll_table(spark, folder, label="update", versioned=True)
     mutations.update_where(spark, name, {"salary": F.col("salary") * 1.1}, F.col("age") > 30)
     return spark.table(name)
 
 
 def retain_where(spark: SparkSession, folder: str) -> DataFrame:
     """Keep only the rows aged 25 or more."""
-    name = _payroll_table(spark, folder, label="retain")
+    name = _payroll_table(spark, folder, label="retain", versioned=True)
     mutations.retain_where(spark, name, F.col("age") >= 25)
     return spark.table(name)
 
 
 def delete_where(spark: SparkSession, folder: str) -> DataFrame:
     """Delete the rows aged under 25."""
-    name = _payroll_table(spark, folder, label="delete")
+    name = _payroll_table(spark, folder, label="delete", versioned=True)
     mutations.delete_where(spark, name, F.col("age") < 25)
     return spark.table(name)
 
@@ -188,14 +189,14 @@ def add_columns(spark: SparkSession, folder: str) -> DataFrame:
 
 def rename_column(spark: SparkSession, folder: str) -> DataFrame:
     """Rename salary to base_salary."""
-    name = _payroll_table(spark, folder, label="rename_col")
+    name = _payroll_table(spark, folder, label="rename_col", versioned=True)
     mutations.rename_column(spark, name, "salary", "base_salary")
     return spark.table(name)
 
 
 def change_column_type(spark: SparkSession, folder: str) -> DataFrame:
     """Widen age from INT to BIGINT."""
-    name = _payroll_table(spark, folder, label="retype")
+    name = _payroll_table(spark, folder, label="retype", versioned=True)
     mutations.change_column_type(spark, name, "age", "bigint")
     return spark.table(name)
 
