@@ -13,7 +13,7 @@ def segments(path: Column) -> Column:
 
 def parent_path(path: Column) -> Column:
     """Path minus its last segment; NULL for a top-level entry such as '/lake'."""
-    parent = F.regexp_extract(path, r"^(.*)/[^/]*$", 1)
+    parent = F.regexp_extract(path, r"(?s)^(.*)/[^/]*\z", 1)
     return F.when(parent == "", F.lit(None).cast("string")).otherwise(parent)
 
 

@@ -13,6 +13,7 @@ from __future__ import annotations
 import io
 import re
 import zipfile
+from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -48,41 +49,37 @@ def _name_matcher(name_filter):
     return lambda name: pattern.search(name) is not None
 
 
+def _expand(path: str, blob: bytes, match) -> Iterator[tuple]:
+    """Rows of EXPANDED_SCHEMA of one archive, one member at a time."""
+    try:
+        with zipfile.ZipFile(io.BytesIO(blob)) as archive:
+            members = archive.infolist()
+            yield path, None, None, None, len(members), False, None
+            for position, member in enumerate(members, start=1):
+                if match is not None and not match(member.filename):
+                    continue
+                try:
+                    content = archive.read(member)
+                except Exception as exc:  # the other members are still good
+                    yield path, position, member.filename, None, None, False, f"{type(exc).__name__}: {exc}"
+                else:
+                    yield path, position, member.filename, content, len(content), True, None
+    except Exception as exc:  # a corrupt archive is reported, not fatal
+        yield path, None, None, None, None, False, f"{type(exc).__name__}: {exc}"
+
+
 def _expand_batches(batches, name_filter):
-    match = _name_matcher(name_filter)
-    for pdf in batches:
-        out = {k: [] for k in ("path", "position", "member_name", "content", "size", "is_member", "error")}
-
-        def emit(path, pos, name, data, size, is_member, error):
-            out["path"].append(path)
-            out["position"].append(pos)
-            out["member_name"].append(name)
-            out["content"].append(data)
-            out["size"].append(size)
-            out["is_member"].append(is_member)
-            out["error"].append(error)
-
-        for path, blob in zip(pdf["path"], pdf["content"]):
-            try:
-                with zipfile.ZipFile(io.BytesIO(bytes(blob))) as zf:
-                    infos = zf.infolist()
-                    emit(path, None, None, None, len(infos), False, None)
-                    for pos, info in enumerate(infos, start=1):
-                        if match is not None and not match(info.filename):
-                            continue
-                        try:
-                            data = zf.read(info)
-                        except Exception as exc:  # the other members are still good
-                            emit(path, pos, info.filename, None, None, False, f"{type(exc).__name__}: {exc}")
-                            continue
-                        emit(path, pos, info.filename, data, len(data), True, None)
-            except Exception as exc:  # a corrupt archive is reported, not fatal
-                emit(path, None, None, None, None, False, f"{type(exc).__name__}: {exc}")
-            if sum(x or 0 for x in out["size"]) > YIELD_BYTES:
-                yield pd.DataFrame(out)
-                for values in out.values():
-                    values.clear()
-        yield pd.DataFrame(out)
+    match, columns = _name_matcher(name_filter), [part.split()[0] for part in EXPANDED_SCHEMA.split(", ")]
+    for batch in batches:
+        rows, held = [], 0
+        for path, blob in zip(batch["path"], batch["content"], strict=True):
+            for row in _expand(path, bytes(blob), match):
+                rows.append(row)
+                held += len(row[3] or b"")
+                if held > YIELD_BYTES:
+                    yield pd.DataFrame(rows, columns=columns, dtype=object)
+                    rows, held = [], 0
+        yield pd.DataFrame(rows, columns=columns, dtype=object)
 
 
 def expand_archives(archives: DataFrame, name_filter=None) -> DataFrame:

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from lakeops.functions.dims import sized_broadcast
 from lakeops.functions.text import contains_ci, normalize_status
 from lakeops.functions.times import event_time, ntz_from_event_time
 from lakeops.session import path_kind
@@ -47,10 +48,9 @@ def _batch_log_writer(out: str):
 
 def latest_by_key(spark: SparkSession, out: str, key: list[str], schema: StructType) -> DataFrame:
     """The rows of a batch-keyed result folder, each key from its latest batch."""
-    try:
-        rows = spark.read.schema(schema.add("batch_id", "long")).parquet(out)
-    except Exception:  # nothing written yet
+    if path_kind(spark, out) is None:  # no batch yet
         return spark.createDataFrame([], schema)
+    rows = spark.read.schema(schema.add("batch_id", "long")).parquet(out)
     w = Window.partitionBy(*key).orderBy(F.col("batch_id").desc())
     return rows.withColumn("_r", F.row_number().over(w)).where("_r = 1").drop("_r", "batch_id")
 
@@ -111,14 +111,16 @@ def run_mail_arrivals(spark: SparkSession, source: str, schema: StructType, expe
                       checkpoint: str, max_files: int | None = None) -> None:
     """Latest matching time per expectation and day as messages stream in.
 
-    Messages more than three days behind the latest time seen are dropped by the
-    watermark. Expectations are a static broadcast dimension.
+    Messages more than three days behind the latest time seen are dropped, even those
+    of a day that is still open. Expectations are a static dimension.
     """
     msgs = stream_source(spark, source, schema, max_files).where(
         F.col("subject").isNotNull() & F.col("received_at").isNotNull()
     )
-    exp = F.broadcast(expected.select("expectation_id", F.col("mailbox").alias("_exp_mailbox"), "pattern"))
-    matched = msgs.withColumn("_et", event_time(F.col("received_at"))).withWatermark("_et", LATENESS).join(
+    exp = sized_broadcast(expected.select("expectation_id", F.col("mailbox").alias("_exp_mailbox"), "pattern"))
+    # Grouping by day drops only whole days behind the watermark; this drops each late message.
+    timely = msgs.withColumn("_et", event_time(F.col("received_at"))).withWatermark("_et", LATENESS).dropDuplicatesWithinWatermark(["message_id"])
+    matched = timely.join(
         exp, (F.col("mailbox") == F.col("_exp_mailbox")) & contains_ci(F.col("subject"), F.col("pattern"))
     )
     per_day = matched.groupBy("expectation_id", F.window("_et", "1 day").alias("w")).agg(
@@ -235,13 +237,13 @@ def run_event_attribution(spark: SparkSession, events_source: str, events_schema
 
 def event_attribution(spark: SparkSession, candidates_out: str, events: DataFrame) -> DataFrame:
     """Each distinct event with its latest candidate session (highest id on ties)."""
-    try:
-        cands = spark.read.schema(StructType.fromDDL(CANDIDATE_SCHEMA).add("batch_id", "long")).parquet(candidates_out)
-        best = cands.groupBy("event_id").agg(
-            F.max_by(F.struct("session_id", "user_name"), F.struct("session_ts", "session_id")).alias("_best")
-        )
-    except Exception:  # no candidate written yet
-        best = spark.createDataFrame([], "event_id long, _best struct<session_id:long,user_name:string>")
+    if path_kind(spark, candidates_out) is None:  # no batch yet
+        cands = spark.createDataFrame([], CANDIDATE_SCHEMA)
+    else:
+        cands = spark.read.schema(CANDIDATE_SCHEMA).parquet(candidates_out)
+    best = cands.groupBy("event_id").agg(
+        F.max_by(F.struct("session_id", "user_name"), F.struct("session_ts", "session_id")).alias("_best")
+    )
     return events.join(best, "event_id", "left").select(
         "event_id", "account", "ts", F.col("_best.session_id").alias("session_id"), F.col("_best.user_name").alias("user_name")
     )
