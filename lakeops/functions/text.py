@@ -21,6 +21,11 @@ def strip_space(col: Column) -> Column:
     return F.regexp_replace(col, _OUTER_SPACE, "")
 
 
+def single_spaces(col: Column) -> Column:
+    """Each run of Unicode white space as one space."""
+    return F.regexp_replace(col, f"[{_UNICODE_SPACE}]+", " ")
+
+
 def decode_utf8_lenient(col: Column) -> Column:
     """Decode bytes as UTF-8, each invalid sequence becoming U+FFFD."""
     return F.make_valid_utf8(col.cast("string"))

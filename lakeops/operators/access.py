@@ -221,35 +221,33 @@ def effective_access(events: DataFrame, inventory: DataFrame, user_groups: DataF
 def access_matrix(inventory: DataFrame, teams: DataFrame, user_groups: DataFrame, max_segments: int = 4) -> DataFrame:
     """Resource by team grid of 'rwx' strings for each team's service account.
 
-    Resources are directories with at most ``max_segments`` segments. The team
-    list is a fixed-size dimension: it is broadcast and paired with every
-    resource, which is the grid the report asks for.
+    Resources are directories with at most ``max_segments`` segments. Few of them differ in owner,
+    group and mode, so every such combination is judged once for all teams, and the
+    resources look their row of the grid up.
     """
     resources = inventory.where(
         (F.col("kind") == "dir") & (F.size(paths.segments(F.col("path"))) <= max_segments)
     ).select("path", "owner", F.col("group_name").alias("_rgroup"), "mode")
-    # The team list is a fixed-size dimension; each resource row lists every team
-    # by exploding it as a literal array, a projection rather than a join.
-    team_rows = teams.select("team", "account").collect()
-    principals = F.array(*[
-        F.struct(F.lit(r["team"]).alias("team"), F.lit(r["account"]).alias("account")) for r in team_rows
-    ]) if team_rows else F.array().cast("array<struct<team:string,account:string>>")
-    grid = resources.select("*", F.explode(principals).alias("_p")).select(
-        "path", "owner", "_rgroup", "mode", "_p.team", "_p.account"
-    )
+    key = ["owner", "_rgroup", "mode"]
+    principals = teams.agg(F.collect_list(F.struct("team", "account")).alias("_teams")).withColumn("_all", F.lit(1))
+    kinds = resources.select(*key).distinct().withColumn("_all", F.lit(1)).join(F.broadcast(principals), "_all")
+    grid = kinds.select(*key, F.explode("_teams").alias("_p")).select(*key, "_p.team", "_p.account")
     acct_groups = user_groups.join(
         teams.select(F.col("account").alias("user_name")), "user_name", "left_semi"
     ).select(F.col("user_name").alias("_gacct"), F.col("group_name").alias("_ggroup")).distinct()
     acct_groups = sized_broadcast(acct_groups.withColumn("_in_group", F.lit(True)))
-    joined = grid.join(
+    judged = grid.join(
         acct_groups, (F.col("account") == F.col("_gacct")) & (F.col("_rgroup") == F.col("_ggroup")), "left"
-    )
-    klass = modes.access_class(F.col("account"), F.col("owner"), F.coalesce(F.col("_in_group"), F.lit(False)))
-    out = joined.withColumn("class", klass)
+    ).withColumn("class", modes.access_class(F.col("account"), F.col("owner"), F.coalesce(F.col("_in_group"), F.lit(False))))
     perms = F.when(F.col("mode").isNull(), F.lit(None).cast("string")).otherwise(
         modes.rwx_string(modes.class_bits(F.col("mode"), F.col("class")))
     )
-    return out.select("path", "team", "class", perms.alias("perms"))
+    rows = judged.groupBy(*key).agg(F.collect_list(F.struct("team", "class", perms.alias("perms"))).alias("_row"))
+    rows = sized_broadcast(rows.toDF(*(f"_{c}_of" for c in key), "_row"))
+    same = F.lit(True)
+    for c in key:
+        same &= F.col(c).eqNullSafe(F.col(f"_{c}_of"))
+    return resources.join(rows, same).select("path", F.inline("_row"))
 
 
 def inherited_group(inventory: DataFrame) -> DataFrame:
@@ -521,3 +519,30 @@ def access_recertification(memberships: DataFrame, group_parents: DataFrame, tea
     return reachable_accounts(memberships, group_parents, teams).join(used, ["user_name", "account"], "left").select(
         "user_name", "account", "hops", F.coalesce("sessions", F.lit(0)).cast("long").alias("sessions"), "last_used"
     )
+
+
+# File operations that change a file or its rights.
+CHANGING_ACTIONS = ("write", "delete", "chmod")
+
+
+def last_file_changes(inventory: DataFrame, events: DataFrame, sessions: DataFrame, user_groups: DataFrame, teams: DataFrame,
+                      tolerance_seconds: int = 3600) -> DataFrame:
+    """For every file: its changes, the last one with the person behind it, and how many lacked permission.
+
+    A change is a distinct event that was not denied. It belongs to the session that
+    ``attribute_file_events`` gives it; it lacks permission if that session's user may not use
+    the account. Changes are summed up by path before they meet the inventory.
+    """
+    changes = distinct_events(events.where(F.col("action").isin(*CHANGING_ACTIONS) & (F.col("denied") == F.lit(False))))
+    changes = attribute_file_events(changes.select("event_id", "ts", "account", "path"), sessions, tolerance_seconds)
+    rights = authorize_sessions(sessions, user_groups, teams).select(F.col("session_id").alias("_sid"), "allowed")
+    judged = lookup_join(changes, rights, "session_id", "_sid", scanned=sessions)
+    last = F.max_by(F.struct("ts", "account", "user_name", "allowed"), F.struct("ts", "event_id"))
+    by_path = judged.groupBy(F.col("path").alias("_changed")).agg(
+        F.count(F.lit(1)).alias("changes"), last.alias("last"), F.count_if(~F.col("allowed")).alias("unauthorized_changes")
+    )
+    files = inventory.where("kind = 'file'").select("path")
+    return files.join(by_path, files["path"] == by_path["_changed"], "left").select(
+        "path", F.coalesce("changes", F.lit(0)).alias("changes"), F.col("last.ts").alias("changed_at"), "last.account",
+        "last.user_name", "last.allowed", F.coalesce("unauthorized_changes", F.lit(0)).alias("unauthorized_changes"),
+    )

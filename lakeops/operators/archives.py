@@ -16,12 +16,14 @@ from collections.abc import Iterator
 
 import pandas as pd
 from pyarrow import fs
-from pyspark.sql import DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from lakeops.functions.dims import lookup_join
 from lakeops.functions.paths import base_name
-from lakeops.functions.text import clean_code_text
+from lakeops.functions.text import clean_code_text, single_spaces, strip_space
+from lakeops.session import work_root
 from lakeops.sources.archives import expand_archives
 
 CODE_SUFFIX = "code.sas"
@@ -159,3 +161,42 @@ def inspect_xml_members(archives: DataFrame) -> DataFrame:
     members = expand_archives(archives, _is_xml_candidate).where("is_member")
     probed = members.select("path", "member_name", _xml_probe(F.col("content")).alias("_x"))
     return probed.where(F.col("_x.tag").isNotNull()).select("path", "member_name", "_x.tag", "_x.sample")
+
+
+# Successive lines that must be equal for code to count as copied.
+PASSAGE_LINES = 5
+
+
+def copied_code(archives: DataFrame, suffix: str = CODE_SUFFIX) -> DataFrame:
+    """How much of each archive's code also stands in an earlier archive: path, n_lines, copied_lines, first_source.
+
+    Lines are compared without regard to case, white space and numbers; blank ones do not count. A
+    passage is PASSAGE_LINES successive lines of one block. Only passages that occur in
+    several archives are looked up again, so code without copies costs one aggregation.
+    """
+    work_root(archives.sparkSession)
+    expanded = expand_archives(archives, lambda name: name.endswith(suffix))
+    opened = expanded.where("position is null and error is null").select("path")
+    lines = F.filter(F.transform(F.split(clean_code_text(F.col("content")), "\n"), _comparable), lambda x: x != "")
+    blocks = expanded.where("is_member").select("path", "position", lines.alias("lines"))
+    age = archives.select("path", F.struct("modified_at", "path").alias("archive"))
+    blocks = blocks.join(age, "path").checkpoint()
+
+    starts = F.when(F.size("lines") >= PASSAGE_LINES, F.sequence(F.lit(0), F.size("lines") - PASSAGE_LINES)).otherwise(F.array().cast("array<int>"))
+    passage = F.transform(starts, lambda i: F.sha2(F.array_join(F.slice("lines", i + 1, PASSAGE_LINES), "\n"), 256))
+    passages = blocks.select("archive", "position", F.posexplode(passage).alias("start", "passage"))
+    shared = passages.groupBy(F.col("passage").alias("_passage")).agg(F.min("archive").alias("first"), F.max("archive").alias("last"))
+    shared = shared.where("first < last").select("_passage", "first")
+    copied = lookup_join(passages, shared, "passage", "_passage", "inner").where("first < archive")
+    copied = copied.select("archive.path", "position", "first", F.explode(F.sequence("start", F.col("start") + PASSAGE_LINES - 1)).alias("line"))
+    copied = copied.groupBy("path", "position", "line").agg(F.min("first").alias("first"))
+    copies = copied.groupBy("path").agg(F.count(F.lit(1)).alias("copied_lines"), F.min("first")["path"].alias("first_source"))
+    sizes = blocks.groupBy("path").agg(F.sum(F.size("lines")).alias("n_lines"))
+    return opened.join(sizes, "path", "left").join(copies, "path", "left").select(
+        "path", F.coalesce("n_lines", F.lit(0)).alias("n_lines"), F.coalesce("copied_lines", F.lit(0)).alias("copied_lines"), "first_source"
+    )
+
+
+def _comparable(line: Column) -> Column:
+    """A code line without what does not matter: case, white space and numbers."""
+    return F.regexp_replace(strip_space(single_spaces(F.lower(line))), "[0-9]+", "0")

@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeops.functions.dims import sized_broadcast
@@ -63,6 +63,36 @@ def messages_for_day(messages: DataFrame, mailbox: str, as_of, day: str = "today
     return ranked.select(F.col("position").cast("int").alias("position"), *messages.columns)
 
 
+# Patterns of one mailbox up to which each message is simply compared with all of them.
+FEW_PATTERNS = 100
+
+
+def _trigrams(text: Column) -> Column:
+    """All distinct runs of three characters."""
+    starts = F.when(F.length(text) >= 3, F.sequence(F.lit(1), F.length(text) - 2)).otherwise(F.array().cast("array<int>"))
+    return F.array_distinct(F.transform(starts, lambda i: F.substring(text, i, F.lit(3))))
+
+
+def _matching(messages: DataFrame, expected: DataFrame) -> DataFrame:
+    """Messages with each expectation of their mailbox whose pattern is in the subject.
+
+    With many patterns in a mailbox, each is filed under its rarest three characters, so that a
+    message is only compared with the patterns whose key its subject holds.
+    """
+    exp = expected.select("expectation_id", F.col("mailbox").alias("_exp_mailbox"), "pattern")
+    same = (F.col("mailbox") == F.col("_exp_mailbox")) & contains_ci(F.col("subject"), F.col("pattern"))
+    busiest = exp.groupBy("_exp_mailbox").count().agg(F.max("count")).first()[0] or 0
+    if busiest <= FEW_PATTERNS:
+        return messages.join(sized_broadcast(exp), same)
+    keyed = exp.where(F.length(F.lower("pattern")) >= 3).withColumn("_key", F.explode(_trigrams(F.lower("pattern"))))
+    use = keyed.groupBy("_exp_mailbox", "_key").agg(F.count(F.lit(1)).alias("_use"))
+    keyed = keyed.join(use, ["_exp_mailbox", "_key"]).groupBy(*exp.columns).agg(F.min(F.struct("_use", "_key"))["_key"].alias("_key"))
+    subjects = messages.withColumn("_held", F.explode(_trigrams(F.lower("subject"))))
+    found = subjects.join(sized_broadcast(keyed), same & (F.col("_held") == F.col("_key"))).drop("_held", "_key")
+    short = exp.where(F.length(F.lower("pattern")) < 3)
+    return found.unionByName(messages.join(sized_broadcast(short), same))
+
+
 def daily_matches(messages: DataFrame, expected: DataFrame, first_day, last_day) -> DataFrame:
     """Latest matching received_at per (expectation_id, day) over [first_day, last_day].
 
@@ -74,12 +104,8 @@ def daily_matches(messages: DataFrame, expected: DataFrame, first_day, last_day)
     msgs = messages.select("mailbox", "subject", "received_at").where(
         F.col("subject").isNotNull() & (F.col("received_at") >= lo) & (F.col("received_at") < hi)
     )
-    exp = sized_broadcast(
-        expected.select("expectation_id", F.col("mailbox").alias("_exp_mailbox"), F.col("pattern"))
-    )
-    cond = (F.col("mailbox") == F.col("_exp_mailbox")) & contains_ci(F.col("subject"), F.col("pattern"))
     return (
-        msgs.join(exp, cond, "inner")
+        _matching(msgs, expected)
         .groupBy("expectation_id", F.to_date("received_at").alias("day"))
         .agg(F.max("received_at").alias("received_at"))
     )

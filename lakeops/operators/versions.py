@@ -81,7 +81,7 @@ def _column(field: StructField) -> str:
     return f"{quote_ident(field.name)} {field.dataType.simpleString()}" + (f" COMMENT {sql_literal(comment)}" if comment else "")
 
 
-def _create(spark: SparkSession, table: str, fields: Iterable[StructField], part_cols: Sequence[str], location: str,
+def external_table(spark: SparkSession, table: str, fields: Iterable[StructField], part_cols: Sequence[str], location: str,
             properties: Mapping[str, str]) -> None:
     """An external table; its partition columns come last."""
     fields = sorted(fields, key=lambda f: part_cols.index(f.name) if f.name in part_cols else -1)
@@ -123,11 +123,11 @@ def _next_table(spark: SparkSession, name: str, number: int) -> tuple[str, str]:
     return f"{database}.{stored}", f"{home}/{table}__versions/{stored}"
 
 
-def _switch(spark: SparkSession, name: str, base: int, entries: dict[int, dict], table: str) -> int:
+def _switch(spark: SparkSession, name: str, base: int, entries: dict[int, dict], table: str, note: str | None) -> int:
     """Make ``table`` the next version of ``name``, if ``base`` is still the current one."""
     number = max(entries, default=0) + 1
     now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None).isoformat()
-    entries = entries | {number: {"table": table, "at": now, "rows": spark.table(table).count()}}
+    entries = entries | {number: {"table": table, "at": now, "rows": spark.table(table).count(), "note": note}}
     props = {_CURRENT: str(number)} | {f"{_VERSION}{n}": json.dumps(e) for n, e in entries.items()}
     listed = ", ".join(f"{sql_literal(k)} = {sql_literal(v)}" for k, v in props.items())
     if base and _versions(spark, name)[0] != base:
@@ -142,29 +142,36 @@ def create_versioned(df: DataFrame, name: str, partition_by: Sequence[str] = (),
     spark = df.sparkSession
     table, folder = _next_table(spark, name, 1)
     (df.write.partitionBy(*partition_by) if partition_by else df.write).parquet(folder)
-    _create(spark, table, df.schema, list(partition_by), folder, properties or {})
+    external_table(spark, table, df.schema, list(partition_by), folder, properties or {})
     if partition_by:
         spark.sql(f"ALTER TABLE {quote_ident(table)} RECOVER PARTITIONS")
-    _switch(spark, name, 0, {}, table)
+    _switch(spark, name, 0, {}, table, None)
 
 
-def commit(spark: SparkSession, name: str, rows: DataFrame, affected: DataFrame | None = None) -> int:
+def note_of(spark: SparkSession, name: str) -> str | None:
+    """What the current version's writer noted."""
+    current, entries = _versions(spark, name)
+    return entries[current].get("note")
+
+
+def commit(spark: SparkSession, name: str, rows: DataFrame, affected: DataFrame | None = None, note: str | None = None) -> int:
     """Make ``rows`` the table's next version, with their own schema, and return its number.
 
     With ``affected`` they replace only these partitions, given by their values. ``rows`` may be
-    computed from the table itself.
+    computed from the table itself. A ``note``, such as what has been loaded so far, becomes
+    valid with the version; without one the last note stays.
     """
     base, entries = _versions(spark, name)
     old = entries[base]["table"]
     part_cols = partition_columns(spark, old)
     table, folder = _next_table(spark, name, base + 1)
     (rows.write.partitionBy(*part_cols) if part_cols else rows.write).parquet(folder)
-    _create(spark, table, rows.schema, part_cols, folder, table_properties(spark, old))
+    external_table(spark, table, rows.schema, part_cols, folder, table_properties(spark, old))
     if part_cols:
         spark.sql(f"ALTER TABLE {quote_ident(table)} RECOVER PARTITIONS")
         if affected is not None:
             _share_partitions(spark, old, table, part_cols, without=affected)
-    return _switch(spark, name, base, entries, table)
+    return _switch(spark, name, base, entries, table, entries[base].get("note") if note is None else note)
 
 
 def _reuse(spark: SparkSession, name: str, source: str, fields: Sequence[StructField]) -> int:
@@ -175,10 +182,11 @@ def _reuse(spark: SparkSession, name: str, source: str, fields: Sequence[StructF
     if not part_cols:
         details = spark.sql(f"DESCRIBE FORMATTED {quote_ident(source)}")
         folder = details.where("col_name = 'Location'").first()["data_type"]
-    _create(spark, table, fields, part_cols, folder, table_properties(spark, source))
+    external_table(spark, table, fields, part_cols, folder, table_properties(spark, source))
     if part_cols:
         _share_partitions(spark, source, table, part_cols)
-    return _switch(spark, name, base, entries, table)
+    note = next(e.get("note") for e in entries.values() if e["table"] == source)
+    return _switch(spark, name, base, entries, table, note)
 
 
 def add_columns(spark: SparkSession, name: str, fields: Sequence[StructField]) -> int:

@@ -490,3 +490,17 @@ def denied_burst_accounts(spark: SparkSession, folder: str) -> DataFrame:
     """Ten-minute windows where an account's denials reach three times its own
     median per window (and at least two)."""
     return access.denied_bursts(_t(spark, folder, "file_events"))
+
+
+def last_file_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Who last changed each file, and how many of its changes came from people who may not use the account."""
+    groups = access.effective_groups(_t(spark, folder, "memberships"), _t(spark, folder, "group_parents"))
+    return access.last_file_changes(
+        _t(spark, folder, "path_inventory"), _t(spark, folder, "file_events"), _t(spark, folder, "sessions"), groups,
+        _t(spark, folder, "teams"),
+    )
+
+
+def project_copied_code(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each archived project's code was copied from older projects."""
+    return code.copied_code(_t(spark, folder, "project_archives"))

@@ -5,7 +5,8 @@ Spark reader for ZIP members). Each archive is handled by the task that holds
 its row, so an archive must fit in a task's memory; the member-name filter is
 applied before decompressing, so unwanted members cost nothing. An archive that
 does not open yields one status row with the error text instead of failing the
-job.
+job. Archives of any size are expanded from their files (``expand_archive_files``): a first
+pass reads only the lists of members, a second one each member's own bytes.
 """
 
 from __future__ import annotations
@@ -14,11 +15,15 @@ import io
 import re
 import zipfile
 from collections.abc import Iterator
+from urllib.parse import quote
 
 import pandas as pd
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakeops.session import work_root
+
 EXPANDED_SCHEMA = (
     "path string, position int, member_name string, content binary, size long, "
     "is_member boolean, error string"
@@ -96,6 +101,62 @@ def expand_archives(archives: DataFrame, name_filter=None) -> DataFrame:
     return src.mapInPandas(lambda it: _expand_batches(it, name_filter), EXPANDED_SCHEMA)
 
 
+def _open_archive(path: str) -> zipfile.ZipFile:
+    """An archive file of any store that pyarrow reaches; only the bytes asked for are read."""
+    store, name = fs.FileSystem.from_uri(quote(re.sub("^file:/+", "file:///", path), safe=":/@"))
+    return zipfile.ZipFile(store.open_input_file(name))
+
+
+def _list_members(batches):
+    """A status row for each archive file and a row without content for each member."""
+    for batch in batches:
+        rows = []
+        for path in batch["path"]:
+            try:
+                with _open_archive(path) as archive:
+                    members = archive.infolist()
+                rows.append((path, None, None, len(members), None))
+                rows += [(path, i, m.filename, m.file_size, None) for i, m in enumerate(members, start=1)]
+            except Exception as exc:  # a corrupt archive is reported, not fatal
+                rows.append((path, None, None, None, f"{type(exc).__name__}: {exc}"))
+        yield pd.DataFrame(rows, columns=_LISTED, dtype=object)
+
+
+def _read_members(batches):
+    for batch in batches:
+        for path, group in batch.groupby("path", sort=False):
+            with _open_archive(path) as archive:
+                members = archive.infolist()
+                for position, name in zip(group["position"], group["member_name"], strict=True):
+                    try:
+                        content = archive.read(members[position - 1])
+                        row = (path, position, name, content, len(content), True, None)
+                    except Exception as exc:  # the other members are still good
+                        row = (path, position, name, None, None, False, f"{type(exc).__name__}: {exc}")
+                    yield pd.DataFrame([row], columns=[part.split()[0] for part in EXPANDED_SCHEMA.split(", ")], dtype=object)
+
+
+_LISTED = ["path", "position", "member_name", "size", "error"]
+
+
+def expand_archive_files(spark: SparkSession, folder: str, glob: str = "*.egp", name_filter: str | None = None) -> DataFrame:
+    """The rows of ``expand_archives`` for archive files, whatever their size.
+
+    Members are dealt to tasks one by one and only their own bytes are read, so a task needs memory for
+    one member, not for an archive. ``name_filter`` is a regular expression on member names.
+    """
+    work_root(spark)
+    files = spark.read.format("binaryFile").option("pathGlobFilter", glob).option("recursiveFileLookup", "true").load(folder)
+    listed = files.select("path").mapInPandas(_list_members, "path string, position int, member_name string, size long, error string").checkpoint()
+    none = F.lit(None).cast("binary").alias("content")
+    status = listed.where("position is null").select("path", "position", "member_name", none, "size", F.lit(False).alias("is_member"), "error")
+    members = listed.where("position is not null")
+    if name_filter is not None:
+        members = members.where(F.col("member_name").rlike(name_filter))
+    dealt = members.select("path", "position", "member_name").repartition("path", "position")
+    return status.union(dealt.mapInPandas(_read_members, EXPANDED_SCHEMA))
+
+
 def archive_members(archives: DataFrame, name_filter=None) -> DataFrame:
     """One row per member of every archive that opens: path, position, member_name,
     content, size."""

@@ -78,3 +78,35 @@ def test_xml_probe_takes_first_element_with_text(spark):
     rows = {r.member_name: r for r in code.inspect_xml_members(df).collect()}
     assert set(rows) == {"project.xml"}
     assert rows["project.xml"].tag == "{urn:x}Title" and rows["project.xml"].sample == "Flow one"
+
+
+def test_archive_files_are_expanded_member_by_member(spark, tmp_path):
+    for name, content in {"good one.egp": GOOD, "no_code.egp": NO_CODE, "corrupt.egp": CORRUPT}.items():
+        (tmp_path / name).write_bytes(content)
+    whole = zips.expand_archives(zips.read_archive_files(spark, str(tmp_path)))
+    parts = zips.expand_archive_files(spark, str(tmp_path))
+    assert parts.schema == whole.schema and sorted(map(str, parts.collect())) == sorted(map(str, whole.collect()))
+    some = zips.expand_archive_files(spark, str(tmp_path), name_filter=r"code\.sas$").where("is_member").collect()
+    assert len(some) == 3
+
+
+def test_copied_code_ignores_case_spaces_and_numbers(spark):
+    def lines(*names):
+        return "\n".join(f"run {n};" for n in names)
+
+    # Made-up projects: each shares lines a to g with an older one, in other clothes.
+    first = lines(*"abcdefg")
+    items = [
+        ("b.egp", [("code.sas", first)], 1),
+        ("a.egp", [("code.sas", "x;\n" + first.upper().replace(" ", " \t") + "\n\n  \ny;")], 2),
+        ("c.egp", [("1/code.sas", lines(*"abcd") + "\n"), ("2/code.sas", lines(*"efg"))], 3),  # four and three lines: no passage
+        ("d.egp", [("code.sas", "z 12;\n" + lines(*"cdefg") + "\nz 3;\n" * 9)], 4),
+        ("e.egp", [("code.sas", "z 7;\n" * 6)], 5),
+        ("f.egp", [("notes.txt", "a")], 6),
+    ]
+    rows = [(path, bytearray(make_zip(members)), T0 + dt.timedelta(days=day)) for path, members, day in items] + [("g.egp", bytearray(CORRUPT), T0)]
+    found = code.copied_code(spark.createDataFrame(rows, "path string, content binary, modified_at timestamp_ntz"))
+    assert {tuple(r) for r in found.collect()} == {
+        ("b.egp", 7, 0, None), ("a.egp", 9, 7, "b.egp"), ("c.egp", 7, 0, None), ("d.egp", 15, 5, "b.egp"),
+        ("e.egp", 6, 6, "d.egp"), ("f.egp", 0, 0, None),
+    }

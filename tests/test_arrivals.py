@@ -56,3 +56,18 @@ def test_suggested_patterns_find_the_mail_they_came_from(spark):
     assert {(r.suggested_pattern, r.days_seen, r.messages) for r in found} == {("night  batch done", 4, 4), ("finished (ok)", 4, 4)}
     suggested = spark.createDataFrame([(i, r.mailbox, r.suggested_pattern) for i, r in enumerate(found)], schema)
     assert {r.status for r in arrivals.arrival_check(messages, suggested, day + dt.timedelta(days=2), "today").collect()} == {"Found"}
+
+
+def test_many_patterns_are_found_as_few_are(spark, monkeypatch):
+    names = ["Daily", "report", "É_100%", "ab", "x", "", "İstanbul", "daily report", "aaaa"]
+    expected = [(i, "Box" if i % 3 else "Other", names[i % len(names)]) for i in range(40)]
+    subjects = ["Re: DAILY REPORT", "é_100%", "ab", "", "aaaaaa", "istanbul İSTANBUL", None]
+    day = dt.datetime(2024, 3, 1, 12)
+    messages = [(i, "Box" if i % 2 else "Other", "s", subjects[i % len(subjects)], day + dt.timedelta(minutes=i)) for i in range(28)]
+    args = (
+        spark.createDataFrame(messages, "message_id long, mailbox string, sender string, subject string, received_at timestamp_ntz"),
+        spark.createDataFrame(expected, "expectation_id long, mailbox string, pattern string"), day,
+    )
+    plain = sorted(map(str, arrivals.arrival_check(*args).collect()))
+    monkeypatch.setattr(arrivals, "FEW_PATTERNS", 0)
+    assert sorted(map(str, arrivals.arrival_check(*args).collect())) == plain
