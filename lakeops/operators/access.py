@@ -11,7 +11,7 @@ The operators report on access; they do not grant or enforce it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakeops.functions import modes, paths
@@ -546,3 +546,72 @@ def last_file_changes(inventory: DataFrame, events: DataFrame, sessions: DataFra
         "path", F.coalesce("changes", F.lit(0)).alias("changes"), F.col("last.ts").alias("changed_at"), "last.account",
         "last.user_name", "last.allowed", F.coalesce("unauthorized_changes", F.lit(0)).alias("unauthorized_changes"),
     )
+
+
+def _accounts_by_right(inventory: DataFrame, accounts: DataFrame, user_groups: DataFrame) -> DataFrame:
+    """The inventory with the accounts that can read, write and enter each entry, as arrays.
+
+    Each distinct owner, group and mode is judged once; a mode that is NULL or not octal permits nothing.
+    """
+    key = ["owner", "group_name", "mode"]
+    everyone = accounts.agg(F.collect_set("account").alias("_accounts")).withColumn("_all", F.lit(1))
+    kinds = inventory.where(F.col("mode").rlike(r"\A[0-7]+\z")).select(*key).distinct().withColumn("_all", F.lit(1))
+    grid = kinds.join(F.broadcast(everyone), "_all").select(*key, F.explode("_accounts").alias("account"))
+    member = sized_broadcast(user_groups.select(F.col("user_name").alias("_user"), F.col("group_name").alias("_group")).distinct())
+    judged = grid.join(member, (F.col("account") == F.col("_user")) & (F.col("group_name") == F.col("_group")), "left")
+    bits = modes.class_bits(F.col("mode"), modes.access_class(F.col("account"), F.col("owner"), F.col("_user").isNotNull()))
+
+    def holders(bit: int) -> Column:
+        return F.collect_set(F.when(bits.bitwiseAND(bit) != 0, F.col("account")))
+
+    rights = judged.groupBy(*key).agg(
+        holders(modes.READ).alias("readers"), holders(modes.WRITE).alias("writers"), holders(modes.EXEC).alias("enterers")
+    )
+    rights = sized_broadcast(rights.toDF("_owner", "_group", "_mode", "readers", "writers", "enterers"))
+    same = F.col("owner").eqNullSafe(F.col("_owner")) & F.col("group_name").eqNullSafe(F.col("_group")) & (F.col("mode") == F.col("_mode"))
+    return inventory.join(rights, same).drop("_owner", "_group", "_mode")
+
+
+def person_data_reach(inventory: DataFrame, teams: DataFrame, memberships: DataFrame, group_parents: DataFrame) -> DataFrame:
+    """Per person and team area, the files that the person can read or change through any service account.
+
+    Files are summed up by team and the accounts that reach them before persons come in, and
+    persons with the same accounts are treated as one, so no person is ever paired with files.
+    """
+    work_root(inventory.sparkSession)
+    reach = reachable_accounts(memberships, group_parents, teams)
+    persons = reach.groupBy("user_name").agg(F.array_sort(F.collect_set("account")).alias("accounts")).checkpoint()
+    entries = _accounts_by_right(inventory, reach.select("account").distinct(), effective_groups(memberships, group_parents))
+
+    # A directory is open to the accounts that can enter it and every listed directory above it.
+    segments = paths.segments(F.col("path"))
+    above = F.transform(F.sequence(F.lit(1), F.size(segments)), lambda n: paths.join_segments(F.slice(segments, F.lit(1), n)))
+    folders = entries.where("kind = 'dir'")
+    steps = folders.select(F.col("path").alias("_folder"), F.size(segments).alias("_depth"), F.explode(above).alias("_step"))
+    steps = steps.join(folders.select("path", "enterers"), F.col("_step") == F.col("path"))
+    opened = steps.groupBy("_folder", "_depth").agg(F.collect_list("enterers").alias("_all")).where(F.size("_all") == F.col("_depth"))
+    opened = opened.select("_folder", F.reduce("_all", F.col("_all")[0], F.array_intersect).alias("_open"))
+
+    files = entries.where("kind = 'file'").withColumn("_parent", paths.parent_path(F.col("path"))).withColumn("_area", paths.team_area_key(F.col("path")))
+    files = files.where(paths.strictly_below_team_area(F.col("path"))).join(sized_broadcast(owner_team_key(teams)), "_area")
+    found = lookup_join(files, opened, "_parent", "_folder", "inner", scanned=inventory.select(paths.parent_path(F.col("path")).alias("_parent")))
+    alike = found.groupBy(
+        F.col("owner_team").alias("team"), F.array_sort(F.array_intersect("readers", "_open")).alias("readers"),
+        F.array_sort(F.array_intersect("writers", "_open")).alias("writers"),
+    ).agg(F.count(F.lit(1)).alias("files"), F.sum(F.coalesce("size_bytes", F.lit(0))).alias("bytes"))
+    alike = alike.withColumn("_kind", F.monotonically_increasing_id()).checkpoint()
+
+    users = persons.select("accounts").distinct().select("accounts", F.explode("accounts").alias("account"))
+    able = alike.select("*", F.explode(F.array_union("readers", "writers")).alias("account"))
+    able = able.join(sized_broadcast(users), "account").groupBy("accounts", "team", "_kind", "files", "bytes").agg(
+        F.max(F.array_contains("readers", F.col("account"))).alias("reads"), F.max(F.array_contains("writers", F.col("account"))).alias("writes")
+    )
+
+    def total(column: str, flag: str) -> Column:
+        return F.sum(F.when(F.col(flag), F.col(column)).otherwise(F.lit(0)))
+
+    totals = able.groupBy("accounts", "team").agg(
+        total("files", "reads").alias("readable_files"), total("bytes", "reads").alias("readable_bytes"),
+        total("files", "writes").alias("changeable_files"),
+    )
+    return persons.join(totals, "accounts").select("user_name", "team", "readable_files", "readable_bytes", "changeable_files")

@@ -1,0 +1,49 @@
+WITH RECURSIVE direct AS (
+    SELECT DISTINCT user_name, user_kind, trim(g) AS grp FROM memberships, unnest(string_split(member_of, ',')) AS s(g) WHERE trim(g) <> ''
+),
+nested AS (
+    SELECT grp AS start, grp FROM direct
+    UNION
+    SELECT n.start, p.parent FROM nested n JOIN group_parents p ON p.group_name = n.grp WHERE p.parent IS NOT NULL
+),
+allowed AS (SELECT DISTINCT account, g AS grp FROM teams, unnest(account_groups) AS s(g)),
+takes AS (
+    SELECT DISTINCT d.user_name, d.user_kind, a.account FROM direct d JOIN nested n ON n.start = d.grp JOIN allowed a ON a.grp = n.grp
+),
+walk AS (
+    SELECT user_name, account FROM takes WHERE user_kind = 'person'
+    UNION
+    SELECT w.user_name, t.account FROM walk w JOIN takes t ON t.user_name = w.account
+),
+holds AS (SELECT DISTINCT d.user_name AS account, n.grp FROM direct d JOIN nested n ON n.start = d.grp),
+bits AS MATERIALIZED (
+    SELECT i.path, i.kind, i.size_bytes, a.account,
+        CAST(substr(i.mode, length(i.mode) - CASE
+            WHEN a.account = i.owner THEN 2
+            WHEN EXISTS (SELECT 1 FROM holds h WHERE h.account = a.account AND h.grp = i.group_name) THEN 1
+            ELSE 0 END, 1) AS INTEGER) AS bits
+    FROM path_inventory i, (SELECT DISTINCT account FROM walk) a
+    WHERE regexp_full_match(i.mode, '[0-7]{3,}')
+),
+files AS MATERIALIZED (
+    SELECT *, string_split(path, '/')[2:] AS parts FROM bits WHERE kind = 'file' AND bits >= 2
+),
+steps AS MATERIALIZED (
+    SELECT path, account, len(parts) - 1 AS depth, '/' || array_to_string(parts[1:n], '/') AS step
+    FROM files, unnest(range(1, len(parts))) AS s(n)
+),
+entered AS MATERIALIZED (
+    SELECT s.path, s.account FROM steps s
+    JOIN bits b ON b.path = s.step AND b.account = s.account AND b.kind = 'dir' AND b.bits % 2 = 1
+    GROUP BY s.path, s.account, s.depth HAVING count(*) = s.depth
+),
+reached AS (
+    SELECT w.user_name, t.team, f.path, coalesce(max(f.size_bytes), 0) AS size, bool_or(f.bits >= 4) AS reads, bool_or(f.bits & 2 <> 0) AS writes
+    FROM files f JOIN entered e ON e.path = f.path AND e.account = f.account
+    JOIN teams t ON starts_with(f.path, '/lake/' || t.division || '/' || t.team || '/')
+    JOIN walk w ON w.account = f.account
+    GROUP BY w.user_name, t.team, f.path
+)
+SELECT user_name, team, count(*) FILTER (WHERE reads) AS readable_files,
+    coalesce(sum(size) FILTER (WHERE reads), 0)::BIGINT AS readable_bytes, count(*) FILTER (WHERE writes) AS changeable_files
+FROM reached GROUP BY user_name, team

@@ -504,3 +504,8 @@ def last_file_changes(spark: SparkSession, folder: str) -> DataFrame:
 def project_copied_code(spark: SparkSession, folder: str) -> DataFrame:
     """How much of each archived project's code was copied from older projects."""
     return code.copied_code(_t(spark, folder, "project_archives"))
+
+
+def person_data_reach(spark: SparkSession, folder: str) -> DataFrame:
+    """Files of each team area that each person can read or change through service accounts."""
+    return access.person_data_reach(*(_t(spark, folder, t) for t in ("path_inventory", "teams", "memberships", "group_parents")))
