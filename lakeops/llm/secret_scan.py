@@ -32,7 +32,7 @@ class Rule(NamedTuple):
     length: int = 1
 
 
-_GAP = r"(?:\\[nr]|(?!-----)[^A-Za-z0-9+/=]){1,16}"  # between lines of a key, also written as \n in a string
+_GAP = r"(?:\\[nr]|(?!-----)[^A-Za-z0-9+/=])++"  # between lines of a key at any indentation, also written as \n in a string
 # From the BEGIN line to the END line. Without one: header fields, lines of key characters and a
 # shorter last line, for which a word right after the key may be taken.
 _PRIVATE_KEY = (
