@@ -1,9 +1,13 @@
-"""Near-duplicate documents by Jaccard similarity of word n-grams, through fixed MinHash bands.
+"""Near-duplicate documents by Jaccard similarity of word n-grams, through a MinHash forest.
 
-Each distinct text gets one key for every band: a hash of a fixed number of MinHash values.
-Texts that share a key are candidates. The number of values is the largest at which pairs at
-the similarity threshold meet with the wanted recall; it follows from these two settings, not
-from the data. Every candidate pair is then verified with its exact n-gram sets.
+Each distinct text has a label in every trie: a few MinHash values, packed into one long so that
+the order of labels is the order of the trie, and a node of the trie is a prefix. Texts below
+one node are candidates, and each pair of candidates is verified with its exact n-gram sets.
+
+Labels begin at the longest length that promises the wanted recall at the similarity
+threshold. How often verified links meet then tells how many never met: if too many are
+missing, prefixes are shortened by one value and the pairs that newly meet are verified, until
+the data reach the recall too.
 """
 
 from __future__ import annotations
@@ -34,17 +38,39 @@ def prefix_length(similarity: float, recall: float, tries: int = TRIES, longest:
     return length
 
 
-def trie_prefixes(grams: np.ndarray, first: np.ndarray, length: int, tries: int = TRIES) -> np.ndarray:
-    """Hashed label prefix of each text (rows) in each trie (columns); texts need at least one gram."""
+def value_bits(length: int) -> int:
+    """Bits of each value of a label."""
+    return 60 // length
+
+
+def trie_labels(grams: np.ndarray, first: np.ndarray, length: int, tries: int = TRIES) -> np.ndarray:
+    """Label of each text (rows) in each trie (columns), first value in front; texts need at least one gram."""
     rng = np.random.default_rng(20)
-    keys = np.zeros((len(first) - 1, tries), dtype=np.uint64)
+    bits = value_bits(length)
+    labels = np.zeros((len(first) - 1, tries), dtype=np.uint64)
     for t in range(tries):
         for _ in range(length):
             flip, factor = rng.integers(1, 2**63, 2, dtype=np.uint64)
             least = np.minimum.reduceat((grams ^ flip) * (factor | np.uint64(1)), first[:-1])
-            keys[:, t] = mix(keys[:, t] * np.uint64(31) + least)
-        keys[:, t] = mix(keys[:, t] + np.uint64(t))
-    return keys
+            labels[:, t] = labels[:, t] << np.uint64(bits) | mix(least) >> np.uint64(64 - bits)
+    return labels.view(np.int64)
+
+
+def meetings(labels: np.ndarray, pairs: np.ndarray, length: int) -> np.ndarray:
+    """How many of ``pairs`` (a matrix) meet in exactly one trie, in exactly two and in any, by prefix length (rows, from 1)."""
+    one, other = np.nonzero(np.triu(pairs))
+    differ = labels[one] ^ labels[other]
+    found = np.zeros((length, 3), dtype=np.int64)
+    for kept in range(1, length + 1):
+        tries = (differ >> value_bits(length) * (length - kept) == 0).sum(axis=1)
+        found[kept - 1] = (tries == 1).sum(), (tries == 2).sum(), (tries > 0).sum()
+    return found
+
+
+def reached_recall(once: int, twice: int, met: int) -> float:
+    """The part of all links that met, judged by those that met in one trie only and in two (Chao's estimate)."""
+    missing = once * (once - 1) / (2 * (twice + 1))
+    return met / (met + missing) if met else 1.0
 
 
 def _signatures(n: int, length: int):
@@ -59,7 +85,7 @@ def _signatures(n: int, length: int):
                 keys = np.zeros((len(texts), TRIES), dtype=np.int64)
                 if full.any():
                     bounds = np.searchsorted(starts, np.append(words.first[:-1][full], words.first[-1]))
-                    keys[full] = trie_prefixes(grams, bounds, length).view(np.int64)
+                    keys[full] = trie_labels(grams, bounds, length)
                 lists = pa.ListArray.from_arrays(
                     np.arange(0, keys.size + 1, TRIES, dtype=np.int32), keys.ravel(), mask=pa.array(~full)
                 )
@@ -88,23 +114,33 @@ def _gram_sets(n: int):
     return run
 
 
-def _verify(similarity: float):
+def _verify(similarity: float, length: int, kept: int):
+    """Links between texts that meet at prefixes of ``kept`` values, but at no longer ones."""
+    bits = value_bits(length)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in buckets.whole_groups(batches):
             block = group.column("block").to_numpy()
             pairs = buckets.comparable(block)
-            keys = group.column("tries").combine_chunks().flatten().to_numpy().reshape(len(block), -1)
-            for t in range(int(group.column("trie")[0].as_py())):  # pairs that meet in an earlier trie are counted there
-                pairs &= keys[:, t][:, None] != keys[:, t][None, :]
+            labels = group.column("tries").combine_chunks().flatten().to_numpy().reshape(len(block), -1)
+            earlier = labels[:, : int(group.column("trie")[0].as_py())] >> bits * (length - kept)
+            longer = labels >> bits * (length - kept - 1) if kept < length else labels[:, :0]
+            for known in (*earlier.T, *longer.T):  # pairs that meet there are counted there
+                pairs &= known[:, None] != known[None, :]
             if not pairs.any():
                 continue
             sets = [np.frombuffer(x.as_buffer(), dtype=np.uint64) for x in group.column("grams")]
             sizes = np.array([len(s) for s in sets])
             common = buckets.shared_items(sets)
-            linked = pairs & (common / (sizes[:, None] + sizes[None, :] - common) >= similarity)
+            likeness = common / (sizes[:, None] + sizes[None, :] - common)
+            linked = pairs & (likeness >= similarity)
             if linked.any():
                 found = buckets.group_result(group.column("node").to_numpy(), group.column("copies").to_numpy(), linked)
-                yield pa.RecordBatch.from_arrays([pa.array(x) for x in found], ["node", "links", "other"])
+                weak = meetings(labels, linked & (likeness < (1 + similarity) / 2), length)
+                met = [weak.ravel().tolist()] + [None] * (len(found[0]) - 1)
+                yield pa.RecordBatch.from_arrays(
+                    [*(pa.array(x) for x in found), pa.array(met, pa.list_(pa.int64()))], ["node", "links", "other", "met"]
+                )
 
     return run
 
@@ -176,7 +212,24 @@ def _classified(documents: DataFrame, id_column: str, text_column: str, similari
         .withColumn("node", F.monotonically_increasing_id())
         .checkpoint()
     )
-    members = distinct.select("node", F.posexplode("tries").alias("trie", "bucket"))
+    linked = _linked(texts, distinct, similarity, words, length, length)
+    kept = length
+    while kept > 1 and _recall(linked, kept) < recall:
+        kept -= 1
+        linked = linked.union(_linked(texts, distinct, similarity, words, length, kept))
+    return buckets.with_classes(rows.drop("tries"), ["words_1", "words_2"], distinct, linked)
+
+
+def _linked(texts: DataFrame, distinct: DataFrame, similarity: float, words: int, length: int, kept: int) -> DataFrame:
+    """Links between distinct texts whose longest common prefix in any trie has ``kept`` values."""
+    bits = value_bits(length)
+    labels = distinct.select("node", F.posexplode("tries").alias("trie", "label"))
+    members = labels.select("node", "trie", F.xxhash64("trie", F.shiftright("label", bits * (length - kept))).alias("bucket"))
+    if kept < length:  # only where the trie branches do texts newly meet
+        below = F.shiftright("label", bits * (length - kept - 1))
+        branches = labels.select(F.xxhash64("trie", F.shiftright("label", bits * (length - kept))).alias("bucket"), below.alias("below"))
+        branches = branches.groupBy("bucket").agg(F.min("below").alias("low"), F.max("below").alias("high")).where("low <> high")
+        members = members.join(branches.select("bucket"), "bucket", "left_semi").select("node", "trie", "bucket")
     members = buckets.crowded_buckets(members, "trie").checkpoint()
 
     wanted = distinct.join(members.select("node").distinct(), "node", "left_semi")
@@ -189,12 +242,18 @@ def _classified(documents: DataFrame, id_column: str, text_column: str, similari
         .mapInArrow(_gram_sets(words), "node long, grams binary")
         .dropDuplicates(["node"])
     )
-    linked = (
+    return (
         buckets.deal_blocks(members, BLOCK_ROWS)
         .join(wanted.select("node", "copies", "tries").join(sets, "node"), "node")
         .repartition(*buckets.GROUP)
         .sortWithinPartitions(*buckets.GROUP)
-        .mapInArrow(_verify(similarity), "node long, links long, other long")
+        .mapInArrow(_verify(similarity, length, kept), "node long, links long, other long, met array<long>")
         .checkpoint()
     )
-    return buckets.with_classes(rows.drop("tries"), ["words_1", "words_2"], distinct, linked)
+
+
+def _recall(linked: DataFrame, kept: int) -> float:
+    """Recall among the weaker half of the links, which meet least often, at prefixes of ``kept`` values."""
+    at = 3 * (kept - 1)
+    sums = linked.where("met is not null").agg(*(F.sum(F.col("met")[at + i]) for i in range(3))).first()
+    return reached_recall(*(x or 0 for x in sums))
