@@ -2,8 +2,12 @@
 
 Domains are soft: a classifier learned from labelled documents gives each document a
 posterior for every domain. Rates, how often a document is to appear, are fitted by
-projected descent until the domains' shares of expected tokens match their targets. No rate
+projected gradient steps until the domains' shares of expected tokens match their targets. No rate
 falls below a floor, and the corpus grows as far as the targets need.
+
+The fit is a least-squares problem: of all rates that give the domains their shares, those
+nearest to 1. Each pass sums the gradient over all documents, takes the step that the curvature
+along it allows, and projects every rate to the floor.
 """
 
 from __future__ import annotations
@@ -100,11 +104,12 @@ def _fit_rates(known: DataFrame, weights: np.ndarray, least: float) -> tuple[np.
         while np.abs(tokens / tokens.sum() - wanted).sum() > TOLERANCE:
             if value > MOST_EXTRA**2 / 2 * total:  # the dual value bounds the extra copies of any solution from below
                 return None
-            slope = across.T @ tokens
-            step = -np.linalg.solve(across.T @ overlap @ across + 1e-9 * total * np.eye(len(slope)), slope)
-            while (now := expected(moved + across @ step))[0] < value - 1e-4 * float(slope @ step):
+            gradient = across @ (across.T @ tokens)
+            size = float(gradient @ gradient)
+            step = size / (float(gradient @ overlap @ gradient) + 1e-9 * total * size)
+            while (now := expected(moved - step * gradient))[0] < value + 1e-4 * step * size:
                 step = step / 2  # too far
-            moved, (value, tokens, overlap) = moved + across @ step, now
+            moved, (value, tokens, overlap) = moved - step * gradient, now
         return moved, tokens / tokens.sum()
 
     if found := fit(weights):
