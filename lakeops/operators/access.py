@@ -548,28 +548,37 @@ def last_file_changes(inventory: DataFrame, events: DataFrame, sessions: DataFra
     )
 
 
-def _accounts_by_right(inventory: DataFrame, accounts: DataFrame, user_groups: DataFrame) -> DataFrame:
-    """The inventory with the accounts that can read, write and enter each entry, as arrays.
+def _numbered_rights(inventory: DataFrame, accounts: DataFrame, user_groups: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The inventory with the number of each entry's rights (``right``) and of who may enter it (``gate``), and
+    the accounts behind these numbers: ``readers``, ``writers`` and ``enterers`` of each ``right``.
 
-    Each distinct owner, group and mode is judged once; a mode that is NULL or not octal permits nothing.
+    An owner that is none of the accounts counts like no owner, and a group without any of them like no group, so there are
+    few rights however many people own files. A mode that is NULL or not octal permits nothing.
     """
-    key = ["owner", "group_name", "mode"]
-    everyone = accounts.agg(F.collect_set("account").alias("_accounts")).withColumn("_all", F.lit(1))
-    kinds = inventory.where(F.col("mode").rlike(r"\A[0-7]+\z")).select(*key).distinct().withColumn("_all", F.lit(1))
-    grid = kinds.join(F.broadcast(everyone), "_all").select(*key, F.explode("_accounts").alias("account"))
-    member = sized_broadcast(user_groups.select(F.col("user_name").alias("_user"), F.col("group_name").alias("_group")).distinct())
-    judged = grid.join(member, (F.col("account") == F.col("_user")) & (F.col("group_name") == F.col("_group")), "left")
-    bits = modes.class_bits(F.col("mode"), modes.access_class(F.col("account"), F.col("owner"), F.col("_user").isNotNull()))
+    member = user_groups.join(sized_broadcast(accounts), F.col("user_name") == F.col("account"), "left_semi")
+    member = member.select(F.col("user_name").alias("_user"), F.col("group_name").alias("_member_of")).distinct().checkpoint()
+    entries = inventory.where(F.col("mode").rlike(r"\A[0-7]+\z"))
+    entries = entries.join(sized_broadcast(accounts.select(F.col("account").alias("_owner"))), F.col("owner") == F.col("_owner"), "left")
+    groups = member.select(F.col("_member_of").alias("_group")).distinct()
+    entries = entries.join(sized_broadcast(groups), F.col("group_name") == F.col("_group"), "left")
+
+    key = ["_owner", "_group", "mode"]
+    grid = entries.select(*key).distinct().crossJoin(sized_broadcast(accounts))
+    judged = grid.join(sized_broadcast(member), (F.col("account") == F.col("_user")) & (F.col("_group") == F.col("_member_of")), "left")
+    bits = modes.class_bits(F.col("mode"), modes.access_class(F.col("account"), F.col("_owner"), F.col("_user").isNotNull()))
 
     def holders(bit: int) -> Column:
-        return F.collect_set(F.when(bits.bitwiseAND(bit) != 0, F.col("account")))
+        return F.array_sort(F.collect_set(F.when(bits.bitwiseAND(bit) != 0, F.col("account"))))
 
     rights = judged.groupBy(*key).agg(
         holders(modes.READ).alias("readers"), holders(modes.WRITE).alias("writers"), holders(modes.EXEC).alias("enterers")
     )
-    rights = sized_broadcast(rights.toDF("_owner", "_group", "_mode", "readers", "writers", "enterers"))
-    same = F.col("owner").eqNullSafe(F.col("_owner")) & F.col("group_name").eqNullSafe(F.col("_group")) & (F.col("mode") == F.col("_mode"))
-    return inventory.join(rights, same).drop("_owner", "_group", "_mode")
+    rights = rights.withColumn("right", F.monotonically_increasing_id()).checkpoint()
+    numbers = rights.withColumn("gate", F.min("right").over(Window.partitionBy("enterers")))
+    numbers = sized_broadcast(numbers.select(*(F.col(c).alias(f"{c}_of_right") for c in key), "right", "gate"))
+    same = [F.col(c).eqNullSafe(F.col(f"{c}_of_right")) for c in key]
+    numbered = entries.join(numbers, same).drop(*key, *(f"{c}_of_right" for c in key))
+    return numbered, rights.select("right", "readers", "writers", "enterers")
 
 
 def person_data_reach(inventory: DataFrame, teams: DataFrame, memberships: DataFrame, group_parents: DataFrame) -> DataFrame:
@@ -577,28 +586,39 @@ def person_data_reach(inventory: DataFrame, teams: DataFrame, memberships: DataF
 
     Files are summed up by team and the accounts that reach them before persons come in, and
     persons with the same accounts are treated as one, so no person is ever paired with files.
+    Until then, entries carry the numbers of their rights instead of lists of accounts.
     """
     work_root(inventory.sparkSession)
     reach = reachable_accounts(memberships, group_parents, teams)
     persons = reach.groupBy("user_name").agg(F.array_sort(F.collect_set("account")).alias("accounts")).checkpoint()
-    entries = _accounts_by_right(inventory, reach.select("account").distinct(), effective_groups(memberships, group_parents))
+    accounts = persons.select(F.explode("accounts").alias("account")).distinct().checkpoint()
+    holders = memberships.join(sized_broadcast(accounts), F.col("user_name") == F.col("account"), "left_semi")
+    entries, rights = _numbered_rights(inventory, accounts, effective_groups(holders, group_parents))
 
     # A directory is open to the accounts that can enter it and every listed directory above it.
     segments = paths.segments(F.col("path"))
     above = F.transform(F.sequence(F.lit(1), F.size(segments)), lambda n: paths.join_segments(F.slice(segments, F.lit(1), n)))
     folders = entries.where("kind = 'dir'")
     steps = folders.select(F.col("path").alias("_folder"), F.size(segments).alias("_depth"), F.explode(above).alias("_step"))
-    steps = steps.join(folders.select("path", "enterers"), F.col("_step") == F.col("path"))
-    opened = steps.groupBy("_folder", "_depth").agg(F.collect_list("enterers").alias("_all")).where(F.size("_all") == F.col("_depth"))
-    opened = opened.select("_folder", F.reduce("_all", F.col("_all")[0], F.array_intersect).alias("_open"))
+    steps = steps.join(folders.select("path", "gate"), F.col("_step") == F.col("path"))
+    opened = steps.groupBy("_folder", "_depth").agg(F.count(F.lit(1)).alias("_listed"), F.array_sort(F.collect_set("gate")).alias("_gates"))
+    opened = opened.where(F.col("_listed") == F.col("_depth")).select("_folder", "_gates").checkpoint()
 
     files = entries.where("kind = 'file'").withColumn("_parent", paths.parent_path(F.col("path"))).withColumn("_area", paths.team_area_key(F.col("path")))
     files = files.where(paths.strictly_below_team_area(F.col("path"))).join(sized_broadcast(owner_team_key(teams)), "_area")
+    files = files.select(F.col("owner_team").alias("team"), "right", "size_bytes", "_parent")
     found = lookup_join(files, opened, "_parent", "_folder", "inner", scanned=inventory.select(paths.parent_path(F.col("path")).alias("_parent")))
-    alike = found.groupBy(
-        F.col("owner_team").alias("team"), F.array_sort(F.array_intersect("readers", "_open")).alias("readers"),
+    found = found.groupBy("team", "right", "_gates").agg(
+        F.count(F.lit(1)).alias("files"), F.sum(F.coalesce("size_bytes", F.lit(0))).alias("bytes")
+    ).checkpoint()
+
+    ways = found.select("_gates").distinct().select("_gates", F.explode("_gates").alias("right"))
+    ways = ways.join(sized_broadcast(rights.select("right", "enterers")), "right").groupBy("_gates").agg(F.collect_list("enterers").alias("_all"))
+    ways = ways.select("_gates", F.reduce("_all", F.col("_all")[0], F.array_intersect).alias("_open"))
+    alike = found.join(sized_broadcast(rights.drop("enterers")), "right").join(ways, "_gates").groupBy(
+        "team", F.array_sort(F.array_intersect("readers", "_open")).alias("readers"),
         F.array_sort(F.array_intersect("writers", "_open")).alias("writers"),
-    ).agg(F.count(F.lit(1)).alias("files"), F.sum(F.coalesce("size_bytes", F.lit(0))).alias("bytes"))
+    ).agg(F.sum("files").alias("files"), F.sum("bytes").alias("bytes"))
     alike = alike.withColumn("_kind", F.monotonically_increasing_id()).checkpoint()
 
     users = persons.select("accounts").distinct().select("accounts", F.explode("accounts").alias("account"))

@@ -30,3 +30,21 @@ def test_reach_needs_every_directory_on_the_way(spark):
         # svc_two owns c and may also enter shut, where e is open to all.
         ("bob", "one", 1, 10, 2), ("bob", "two", 2, 14, 3),
     }
+
+
+def test_rights_do_not_grow_with_the_people_who_own_files(spark):
+    inventory = spark.range(600).selectExpr(
+        "concat('/lake/d/one/f', id) AS path", "'file' AS kind", "id AS size_bytes",
+        "CASE WHEN id % 3 = 0 THEN 'svc_one' WHEN id % 3 = 1 THEN concat('person', id) END AS owner",
+        "CASE WHEN id % 2 = 0 THEN 'g_one' ELSE concat('g', id) END AS group_name", "'0640' AS mode",
+    )
+    accounts = spark.createDataFrame([("svc_one",), ("svc_two",)], "account string")
+    user_groups = spark.createDataFrame([("svc_two", "g_one"), ("ann", "g7")], "user_name string, group_name string")
+    entries, rights = access._numbered_rights(inventory, accounts, user_groups)
+    assert rights.count() == 4
+    found = entries.join(rights, "right").selectExpr("size_bytes % 6 AS k", "readers", "writers").distinct().collect()
+    one, two = ["svc_one"], ["svc_two"]
+    assert {r.k: (r.readers, r.writers) for r in found} == {
+        0: (one + two, one), 3: (one, one), 2: (two, []), 4: (two, []), 1: ([], []), 5: ([], []),
+    }
+    assert len(found) == 6 and entries.count() == 600
