@@ -15,7 +15,7 @@ from __future__ import annotations
 import warnings
 
 import numpy as np
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
@@ -59,6 +59,10 @@ def _posteriors(documents: DataFrame, labels: DataFrame, label: str, domains: in
     model = LogisticRegression(maxIter=30, regParam=1e-4, family="multinomial").fit(
         vectors.transform(labelled.select("label", *_style())).select("label", "features")
     )
+    # A fitted model holds the session, which tasks cannot always receive; a loaded one does not.
+    saved = new_work_dir(documents.sparkSession, "domain_model")
+    model.save(saved)
+    model = LogisticRegressionModel.load(saved)
     found = vector_to_array(F.col("probability"))  # labels above the highest one seen have no entry
     padded = F.array(*(F.coalesce(F.get(found, F.lit(k)), F.lit(0.0)) for k in range(domains)))
     return model.transform(vectors.transform(every)).select("document", "tokens", padded.alias("posterior"))
