@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeops.llm import jaccard_join, jobs, mixing, packing, secret_scan, toxicity
-from lakeops.session import new_work_dir, read_table
+from lakeops.session import new_work_dir, read_table, small_text_batches
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -32,6 +32,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 def remove_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Replace credentials in the texts by a mark; every document stays."""
+    small_text_batches(spark)
     cleaned = docs.withColumn("text", secret_scan.without_secrets(docs["text"]))
     return cleaned.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else cleaned
 

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from lakeops.functions.dims import sized_broadcast
 from lakeops.llm import buckets
 from lakeops.llm.words import mix, sequence_hashes, split_words, text_slices, word_grams, word_hashes
-from lakeops.session import work_root
+from lakeops.session import small_text_batches, work_root
 
 TRIES = 12
 LABEL_LENGTH = 8
@@ -197,6 +197,7 @@ def _text_key(text: Column) -> Column:
 def _classified(documents: DataFrame, id_column: str, text_column: str, similarity: float, words: int, recall: float) -> DataFrame:
     """``id`` and ``text_key`` of every row, with its ``component``, ``class_id`` and ``n_links``."""
     work_root(documents.sparkSession)
+    small_text_batches(documents.sparkSession)
     texts = documents.select(documents[id_column].cast("long").alias("id"), documents[text_column].alias("text"))
     texts = texts.withColumn("text_key", _text_key(F.col("text")))
     length = prefix_length(similarity, recall)

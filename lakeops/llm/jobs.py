@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeops.llm import embedding_dedup, fewest_sequences, jaccard_join, mixing, packing, passages, secret_scan, toxicity, whitening
-from lakeops.session import read_table
+from lakeops.session import read_table, small_text_batches
 
 # Wanted shares of tokens of documents labelled as of low (0) and of high quality (1).
 QUALITY_TARGETS = [0.15, 0.85]
@@ -24,6 +24,7 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     """Credentials in every document: counts by kind and where they stand."""
+    small_text_batches(spark)
     documents = read_table(spark, folder, "documents")
     found = documents.select("doc_id", secret_scan.secret_spans(F.col("text")).alias("found"))
 

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from lakeops.llm.labelled import TRAINING_ROWS, labelled_texts
 from lakeops.llm.token_rollups import token_count
-from lakeops.session import new_work_dir, work_root
+from lakeops.session import new_work_dir, small_text_batches, work_root
 
 # Largest part of all tokens by which the domains' expected tokens may be off.
 TOLERANCE = 0.001
@@ -147,6 +147,7 @@ def mix_to_targets(
     and an empty table gives an empty result.
     """
     work_root(documents.sparkSession)
+    small_text_batches(documents.sparkSession)
     weights = np.array(targets, dtype=float) / sum(targets)
     judged = _posteriors(documents, labels, label, len(weights), rows)
     stored = new_work_dir(documents.sparkSession, "judged_documents")  # tokens are counted once

@@ -11,6 +11,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from lakeops.llm.tokens import END_OF_DOCUMENT, token_ids, vocabulary_path
+from lakeops.session import small_text_batches
 
 SEQUENCE_TOKENS = 2048
 # Pieces whose sizes a task holds before it packs them.
@@ -126,6 +127,7 @@ def pack_documents(
     ignored; an empty table gives an empty result.
     """
     path = vocabulary_path(vocabulary_folder)
+    small_text_batches(documents.sparkSession)
     return documents.select(
         documents[id_column].cast("long").alias("doc_id"), documents[text_column].alias("text")
     ).mapInArrow(_pack(path, capacity), PIECES)

@@ -17,6 +17,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 _SAFE = re.compile(r"[^0-9A-Za-z_]")
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def work_root(spark: SparkSession) -> str:
@@ -54,6 +55,17 @@ def new_work_dir(spark: SparkSession, label: str) -> str:
     return path
 
 
+def small_text_batches(spark: SparkSession) -> None:
+    """Send whole texts to Python about a megabyte at a time, unless the session has a limit of its own.
+
+    Spark's default lets a batch grow to 64 MB. Each running task then holds several copies of it,
+    in the executor's memory outside the heap and in its Python worker. The setting stays with the
+    session, since Spark reads it only when a query runs.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, "1m")
+
+
 def unique_name(label: str) -> str:
     """A unique identifier safe to use as a database or table name."""
     return f"{_SAFE.sub('_', label).lower()}_{uuid.uuid4().hex[:10]}"
