@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -18,11 +18,15 @@ _DEFINITIONS = (
 )
 
 
-def _content(rows: DataFrame) -> tuple[int, str]:
+def _totals(rows: DataFrame) -> list[Column]:
     """Number of rows and a sum that changes with any of them; their order does not matter."""
     row = F.xxhash64(*rows.columns, *(F.col(c).isNull() for c in rows.columns))
-    found = rows.agg(F.count(F.lit(1)), F.sum(row.cast("decimal(38,0)"))).first()
-    return found[0], str(found[1] or 0)
+    total = F.coalesce(F.sum(row.cast("decimal(38,0)")), F.lit(0))
+    return [F.count(F.lit(1)).alias("n_rows"), total.cast("string").alias("content")]
+
+
+def _content(rows: DataFrame) -> tuple[int, str]:
+    return tuple(rows.agg(*_totals(rows)).first())
 
 
 def _files(spark: SparkSession, folder: str) -> list[tuple[str, int]]:
@@ -35,7 +39,8 @@ def export_database(spark: SparkSession, database: str, folder: str) -> None:
     """Write every table of ``database`` with its definition below ``folder``, which must be new.
 
     Views and temporary tables are left out. The definitions are written last, so an export that
-    was stopped cannot be rebuilt by mistake.
+    was stopped cannot be rebuilt by mistake. They hold the totals of each table's own rows, taken while
+    these are written; the files are read again only by the rebuild, which compares them.
     """
     found = []
     for table in spark.catalog.listTables(database):
@@ -43,8 +48,9 @@ def export_database(spark: SparkSession, database: str, folder: str) -> None:
             continue
         name = f"{database}.{table.name}"
         rows, path = spark.table(name), f"{folder}/tables/{table.name}"
-        rows.write.parquet(path)
-        n_rows, content = _content(spark.read.schema(rows.schema).parquet(path))
+        totals = Observation()
+        rows.observe(totals, *_totals(rows)).write.parquet(path)
+        n_rows, content = totals.get["n_rows"], totals.get["content"]
         found.append((table.name, table.tableType, partition_columns(spark, name), rows.schema.json(), n_rows, content, _files(spark, path)))
     spark.createDataFrame(found, _DEFINITIONS).coalesce(1).write.parquet(f"{folder}/definitions")
 

@@ -7,6 +7,7 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import DataFrameReader
 from pyspark.sql import functions as F
 
 from lakeops.operators import feeds, history, tables, transfer
@@ -91,3 +92,17 @@ def test_transfer_keeps_tables_and_refuses_a_damaged_export(spark):
     with pytest.raises(ValueError, match="parted is not as it was written"):
         transfer.rebuild_database(spark, export, refused, new_work_dir(spark, refused))
     assert not spark.catalog.databaseExists(refused)
+
+
+def test_export_takes_totals_without_reading_its_files_again(spark, monkeypatch):
+    old, export = scratch_database(spark, "once"), new_work_dir(spark, "export")
+    rows = spark.createDataFrame([(1, None), (1, None), (None, "a"), (2, "")], "id int, note string")
+    tables.save_as_table(rows, f"{old}.notes")
+    tables.save_as_table(rows.where("id > 2"), f"{old}.nothing")
+    read, parquet = [], DataFrameReader.parquet
+    monkeypatch.setattr(DataFrameReader, "parquet", lambda self, *paths, **kw: read.extend(paths) or parquet(self, *paths, **kw))
+    transfer.export_database(spark, old, export)
+    assert read == []
+    stored = {d.table_name: (d.n_rows, d.content) for d in spark.read.parquet(f"{export}/definitions").collect()}
+    assert stored == {t: transfer._content(spark.read.parquet(f"{export}/tables/{t}")) for t in ("notes", "nothing")}
+    assert stored["notes"][0] == 4 and stored["nothing"] == (0, "0")
