check_report_publish: shuffle and store only the log columns the reports use

Symptom: Publishing the reports shuffled many times the size of the check log.
Evidence: The checkpoint of the deduplicated log kept every column, so names, messages and details went through the shuffle though no report reads them: 95 MB for 1,152,075 lines.
Fix: Select run_id, seq, category, status and ts before the checkpoint; Spark then reads and shuffles no others. All four reports are still written in full as tables and CSV.
Effect: at 1 GB of input CPU 476 -> 456 s, shuffle 0.99 -> 0.69 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.17 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 302 -> 134 MB; at 6 GB of input CPU 1648 -> 1272 s, shuffle 6.65 -> 4.56 GB, spill 1.76 -> 0.00 GB, read 1.01 -> 1.00 GB, longest task 27 -> 14 s, peak JVM execution memory of a task 940 -> 470 MB; with hot keys, at 1 GB of input CPU 503 -> 467 s, shuffle 0.99 -> 0.69 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.17 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 302 -> 134 MB.

@@ -157,8 +157,9 @@ def check_report_publish(spark: SparkSession, folder: str, run_ts: dt.datetime =
     per-run summary table."""
     db = scratch_database(spark, "check_reports")
     out_dir = new_work_dir(spark, "check_reports_csv")
-    # Deduplicate and normalize once, checkpointed, and build every report from it.
-    log = checks.normalized_log(_t(spark, folder, "check_log")).checkpoint()
+    # Deduplicate and normalize once, checkpointed, and build every report from it. A checkpoint stores
+    # every column it is given, so only those that the reports use are shuffled and stored.
+    log = checks.normalized_log(_t(spark, folder, "check_log")).select("run_id", "seq", "category", "status", "ts").checkpoint()
     reports = {
         "Check Summary": checks.run_summary(log, normalized=True),
         "Category Status": checks.check_status_pivot(log, normalized=True),

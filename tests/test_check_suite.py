@@ -4,8 +4,10 @@ and existing tables left alone."""
 from __future__ import annotations
 
 import datetime as dt
+from collections import Counter
 
 from lakeops.operators import checks
+from lakeops.plans import warehouse_jobs
 from lakeops.plans.check_suite import run_check_suite
 from lakeops.session import scratch_database, unique_name
 
@@ -72,3 +74,24 @@ def test_failed_first_step_skips_the_rest_of_its_category(spark, monkeypatch):
     assert spark.sql(f"SHOW TABLES IN {db}").count() == 0
     summary = checks.run_summary(checks.log_frame(spark, [tuple(r) for r in rows])).first()
     assert summary.verdict == "FAIL" and summary.failed == 5
+
+
+def test_published_reports_store_only_the_columns_they_use(spark, tmp_path, monkeypatch):
+    at = dt.datetime(2024, 3, 1, 8)
+    lines = [  # made up, with a repeated line, unknown and missing values
+        (1, 1, "Database Access", " pass "), (1, 1, "Database Access", " pass "), (1, 2, "Read Permissions", "Fail"), (1, 3, None, "FAIL"),
+        (2, 1, "Read Permissions", None), (2, 2, "", "odd"), (None, 1, "Write Permissions", "WARNING"), (None, None, "Write Permissions", "fail"),
+    ]
+    rows = [(run, seq, "n", category, "o", status, None, "d", at + dt.timedelta(minutes=seq or 0)) for run, seq, category, status in lines]
+    spark.createDataFrame(rows, checks.log_schema().replace("TIMESTAMP", "TIMESTAMP_NTZ")).write.parquet(f"{tmp_path}/check_log.parquet")
+    stored, checkpoint = [], type(spark.range(1)).checkpoint
+    monkeypatch.setattr(type(spark.range(1)), "checkpoint", lambda self, *a: stored.append(self.columns) or checkpoint(self, *a))
+    summary = warehouse_jobs.check_report_publish(spark, str(tmp_path))
+    assert stored == [["run_id", "seq", "category", "status", "ts"]]
+    tables = summary.inputFiles()[0].rsplit("/", 2)[0]
+    log = spark.read.parquet(f"{tmp_path}/check_log.parquet")
+    for table, report in {
+        "check_summary": checks.run_summary, "category_status": checks.check_status_pivot,
+        "manager_checklist": checks.check_checklist, "failed_categories": checks.check_failed_categories,
+    }.items():
+        assert Counter(map(str, spark.read.parquet(f"{tables}/{table}").collect())) == Counter(map(str, report(log).collect()))
